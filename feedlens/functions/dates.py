@@ -87,6 +87,9 @@ def flag_period(day: Column | str, first: dt.date | str, last: dt.date | str) ->
     return F.when(col.between(F.lit(as_date(first)), F.lit(as_date(last))), 1).otherwise(0)
 
 
-def date_spine(first: Column, last: Column) -> Column:
-    """Every date from ``first`` to ``last`` as an array, for ``explode``."""
-    return F.sequence(first, last, F.expr("INTERVAL 1 DAY"))
+def date_spine(first: Column, last: Column, step_days: int = 1) -> Column:
+    """Every date from ``first`` to ``last`` (every ``step_days``) as an array, for
+    ``explode``; empty when ``last`` is before ``first``."""
+    return F.when(first <= last,
+                  F.sequence(first, last, F.expr(f"INTERVAL {step_days} DAY"))
+                  ).otherwise(F.array().cast("array<date>"))
