@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -28,8 +29,14 @@ def _norm(value):
         if math.isnan(value):
             return None
         return round(value, 6)
-    if hasattr(value, "isoformat"):
-        return str(value)[:10] if len(str(value)) >= 10 and " " not in str(value)[:10] else str(value)
+    if isinstance(value, pd.Timestamp):
+        value = value.to_pydatetime()
+    if isinstance(value, dt.datetime):
+        if value.tzinfo is not None:
+            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return value.isoformat(sep=" ")
+    if isinstance(value, dt.date):
+        return value.isoformat()
     try:
         if pd.isna(value):
             return None
