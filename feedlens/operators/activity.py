@@ -73,8 +73,12 @@ def user_day_messages(messages: DataFrame, first: dt.date | None = None,
     The full outer join on both keys keeps the ids of send-only and receive-only
     users (``join(on=[...], how="full")`` coalesces the keys).
     """
-    sent = messages_sent_daily(messages, first, last)
-    received = messages_received_daily(messages, first, last)
+    return join_message_sides(messages_sent_daily(messages, first, last),
+                              messages_received_daily(messages, first, last))
+
+
+def join_message_sides(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """Full outer join of per-user-day sent and received measures on both keys."""
     return (sent.join(received, ["user_id", "event_date"], "full")
             .select("user_id", "event_date", *MESSAGE_MEASURES))
 
@@ -94,9 +98,15 @@ def user_day_activity(feed: DataFrame, messages: DataFrame, first: dt.date | Non
     A user-day with messages but no feed rows is one row with NULL attributes,
     views and likes.
     """
-    feed_days = (user_day_feed(feed, first, last)
-                 .withColumn("_first", F.row_number().over(_first_attribute_row()) == 1))
-    msg_days = user_day_messages(messages, first, last)
+    return merge_user_days(user_day_feed(feed, first, last),
+                           user_day_messages(messages, first, last))
+
+
+def merge_user_days(feed_days: DataFrame, msg_days: DataFrame) -> DataFrame:
+    """Attach per-user-day message measures to the first feed user-day by gender,
+    os, age (NULLs last); message-only user-days become rows of their own."""
+    feed_days = feed_days.withColumn("_first",
+                                     F.row_number().over(_first_attribute_row()) == 1)
     f, m = feed_days.alias("f"), msg_days.alias("m")
     joined = f.join(
         m,
