@@ -47,10 +47,14 @@ def _norm(value):
     return value
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
+def rows_of(pdf: pd.DataFrame, columns: list[str], date_columns: set[str] = frozenset()) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
+        row = []
+        for name, v in zip(columns, rec):
+            v = _norm(v)
+            row.append(v[:10] if name in date_columns and isinstance(v, str) else v)
+        out.append(tuple(row))
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
@@ -60,7 +64,9 @@ def assert_same(spark_df, data_dir: str, sql: str, tol: float = 1e-6) -> None:
     columns = list(got_pdf.columns)
     want_pdf = duckdb_frame(data_dir, sql)
     assert list(want_pdf.columns) == columns, (list(want_pdf.columns), columns)
-    got, want = rows_of(got_pdf, columns), rows_of(want_pdf, columns)
+    date_columns = {f.name for f in spark_df.schema.fields if f.dataType.typeName() == "date"}
+    got = rows_of(got_pdf, columns, date_columns)
+    want = rows_of(want_pdf, columns, date_columns)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         for a, b in zip(g, w):
