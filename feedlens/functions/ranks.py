@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens import session
+
 
 def counts_below(values: DataFrame, keys: list[str], value: str, weight: str,
                  ranges: int | None = None) -> DataFrame:
@@ -24,6 +26,7 @@ def counts_below(values: DataFrame, keys: list[str], value: str, weight: str,
     falls in is fixed before local sums and range totals are taken from it.
     """
     spark = values.sparkSession
+    session.checkpoint_dir(spark)
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (values.repartitionByRange(ranges, *keys, value)
               .withColumn("_range", F.spark_partition_id())

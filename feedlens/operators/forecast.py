@@ -76,6 +76,21 @@ _OUT_FIELDS = [
 ]
 
 
+def spread_groups(frame: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``frame`` by ``keys`` into one partition per available core.
+
+    Model groups are small in bytes but heavy in CPU; adaptive execution would
+    coalesce their shuffle into a single task.  An explicit partition count is
+    kept as is, and the grouped step that follows reuses this partitioning.
+    """
+    if not keys:
+        return frame
+    spark = frame.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(parts, *keys)
+
+
 def _group_seed(seed: int, key: tuple) -> int:
     return (seed + zlib.crc32(repr(tuple(key)).encode("utf-8"))) % (2 ** 32)
 
@@ -149,7 +164,7 @@ def fit_and_forecast(frame: DataFrame, keys: list[str], spec: ModelSpec | None =
         chosen = specs[key[model_index]] if specs else spec
         return _fit_one(key, pdf, keys, chosen)
 
-    grouped = frame.groupBy(*keys) if keys else frame.groupBy()
+    grouped = spread_groups(frame, keys).groupBy(*keys) if keys else frame.groupBy()
     return grouped.applyInPandas(per_group, schema)
 
 
@@ -312,7 +327,9 @@ def damping_tuning(series: DataFrame, grid: list[float] = DAMPING_GRID, initial:
     scored = tests.groupBy("damping").agg(
         F.avg(F.when((a != 0) & (p != 0), 2 * F.abs(a - p) / (F.abs(a) + F.abs(p))))
         .alias("smape"))
-    winner = scored.select(F.min_by("damping", F.struct("smape", "damping"))).scalar()
+    # One row per grid value, so a window over all rows stays small; it also
+    # avoids running the backtest a second time for a subquery.
+    winner = F.min(F.struct("smape", "damping")).over(Window.partitionBy())["damping"]
     return scored.withColumn("best", F.col("damping") == winner).orderBy("damping")
 
 
@@ -361,7 +378,7 @@ def mcmc_trend_draws(series: DataFrame, warmup: int = 2000, draws: int = 1000,
             res[name] = value
         return res[[f.name for f in schema.fields]]
 
-    return rows.groupBy(*keys).applyInPandas(per_chain, schema)
+    return spread_groups(rows, keys).groupBy(*keys).applyInPandas(per_chain, schema)
 
 
 def posterior_trace_summary(draws: DataFrame, param: str = "obs_sigma") -> DataFrame:

@@ -96,7 +96,7 @@ def load_slices(spark: SparkSession, data_dir: str, first: dt.date, last: dt.dat
     ensure_slice_table(spark, location)
     rows = slices.daily_slices(*_logs(spark, data_dir), first, last)
     in_scope = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    sinks.replace_partitions(rows, location, "event_date", in_scope)
+    sinks.replace_partitions(rows, location, "event_date", in_scope, compact=True)
     return (read_slice_table(spark, location)
             .where(F.col("event_date").between(F.lit(first), F.lit(last))))
 

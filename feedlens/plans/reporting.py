@@ -75,8 +75,8 @@ def kpi_daily_report(spark: SparkSession, data_dir: str,
     trend = (kpi.kpi_trend_panels(kpi.kpi_last_days(feed, run_date, 7))
              .withColumn("run_date", F.lit(run_date)))
 
-    sinks.replace_partitions(report, f"{output_dir}/report", "run_date", [run_date])
-    sinks.replace_partitions(trend, f"{output_dir}/trend", "run_date", [run_date])
+    sinks.replace_partitions(report, f"{output_dir}/report", "run_date", [run_date], compact=True)
+    sinks.replace_partitions(trend, f"{output_dir}/trend", "run_date", [run_date], compact=True)
     stored = sinks.read_partitioned(spark, f"{output_dir}/report")
     return (stored.where(F.col("run_date") == F.lit(run_date))
             .select("run_date", "report_date", "dau", "views", "likes", "ctr", "text"))

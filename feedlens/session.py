@@ -80,8 +80,3 @@ def source_tag(*sources: str) -> str:
 def default_output_dir(spark: SparkSession, job: str, *sources: str) -> str:
     """Default output folder of ``job`` for the given inputs, under the warehouse."""
     return _join(warehouse_dir(spark), "feedlens", source_tag(*sources), job)
-
-
-def default_checkpoint_dir(spark: SparkSession, job: str, *sources: str) -> str:
-    """Default stream checkpoint folder of ``job`` for the given inputs."""
-    return _join(checkpoint_dir(spark), "feedlens", source_tag(*sources), job)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedlens import schemas, session
 from feedlens.functions import dates
-from feedlens.sources import tables
+from feedlens.sources import sinks, tables
 
 #: One row per run: its batch name and the epoch microseconds it landed up to.
 MARK_SCHEMA = "batch string, loaded_until_micros bigint"
@@ -50,7 +50,8 @@ def land_new_rows(spark: SparkSession, feed: DataFrame, location: str) -> int:
     rows = (pending.where(~after(upper))
             .withColumn("event_date", dates.utc_date("time"))
             .withColumn("batch", F.lit(batch)))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (sinks.clustered_for_write(rows, "event_date", "user_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "batch").parquet(f"{location}/rows"))
     store_mark(spark, location, batch, upper)
     return 1

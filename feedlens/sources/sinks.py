@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _existing_partitions(spark: SparkSession, location: str, column: str) -> set[str]:
-    """Partition values present at ``location`` (file listing only, no data read)."""
+def _existing_partitions(spark: SparkSession, location: str, column: str,
+                         schema) -> set[str]:
+    """Partition values present at ``location``.
+
+    The schema is given, so only the file listing is read: no footers, no data.
+    """
     try:
-        files = spark.read.parquet(location).inputFiles()
+        files = spark.read.schema(schema).parquet(location).inputFiles()
     except Exception:
         # No table at the location yet.
         return set()
@@ -28,19 +32,24 @@ def _existing_partitions(spark: SparkSession, location: str, column: str) -> set
 
 
 def replace_partitions(df: DataFrame, location: str, column: str,
-                       in_scope: list | None = None) -> None:
+                       in_scope: list | None = None, compact: bool = False) -> None:
     """Write ``df`` partitioned by ``column``, replacing only its partitions.
 
     ``in_scope`` lists partition values this load is responsible for; those that
     exist in the table but have no rows in ``df`` are emptied.  The values of
     ``df``'s partitions are collected to the driver, so ``column`` must be a
     low-cardinality key such as a date.
+
+    ``compact`` writes each partition from a single task, one file per
+    partition; use it only for tables whose partitions are small (a few
+    hundred rows per date, such as slice or KPI tables).
     """
     spark = df.sparkSession
     if in_scope:
         # Computed once for the write and once for the list of written values.
         df = df.persist()
-    (df.write.mode("overwrite")
+    out = df.repartition(column) if compact else clustered_for_write(df, column)
+    (out.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(column)
        .parquet(location))
@@ -48,7 +57,7 @@ def replace_partitions(df: DataFrame, location: str, column: str,
         return
     written = {str(r[0]) for r in df.select(column).distinct().collect()}
     df.unpersist()
-    stale = (_existing_partitions(spark, location, column)
+    stale = (_existing_partitions(spark, location, column, df.schema)
              & {str(v) for v in in_scope}) - written
     if stale:
         empty = spark.createDataFrame([], df.drop(column).schema)
@@ -56,6 +65,18 @@ def replace_partitions(df: DataFrame, location: str, column: str,
             empty.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{column}={value}")
 
 
+def clustered_for_write(df: DataFrame, column: str, *tiebreak: str) -> DataFrame:
+    """Range-partition rows by (``column``, ``tiebreak``...) before a write
+    partitioned by ``column``.
+
+    Each task then holds one or two partition values and writes about one file,
+    instead of every task writing a file for every value; a value with many rows
+    still spans several tasks.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(tasks, column, *tiebreak)
+
+
 def read_partitioned(spark: SparkSession, location: str) -> DataFrame:
     """Read a table written by :func:`replace_partitions`."""
     return spark.read.parquet(location)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedlens import schemas, session
 from feedlens.functions import dates
-from feedlens.sources import tables
+from feedlens.sources import sinks, tables
 
 
 def _launched(ts: str) -> Column:
@@ -53,8 +53,9 @@ def store_split(checked: DataFrame, clean_location: str, quarantine_location: st
     Both tables are replaced as a whole: the validated read covers the whole log.
     """
     checked = checked.persist()
-    (checked.where(F.col("reason").isNull()).drop("reason")
-     .withColumn("event_date", dates.utc_date("time"))
+    clean = (checked.where(F.col("reason").isNull()).drop("reason")
+             .withColumn("event_date", dates.utc_date("time")))
+    (sinks.clustered_for_write(clean, "event_date", "user_id")
      .write.mode("overwrite").partitionBy("event_date").parquet(clean_location))
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_location)
     checked.unpersist()

@@ -1,9 +1,8 @@
 """Streaming jobs: KPIs, message counts, the slice table and export parsing.
 
 Each job reads its logs from ``data_dir`` as streams, processes what is
-available, and returns the maintained table.  Checkpoints default to a folder
-per job and input under the session's checkpoint directory; outputs to a
-folder per job and input under the warehouse.
+available, and returns the maintained table.  Outputs default to a folder per
+job and input under the warehouse, with the stream checkpoint inside it.
 """
 
 from __future__ import annotations
@@ -23,8 +22,10 @@ MESSAGE_COUNTS_SCHEMA = ("event_date date, user_id bigint, messages_sent bigint,
 
 
 def _locations(spark, job, data_dir, output_dir, checkpoint):
-    return (output_dir or session.default_output_dir(spark, job, data_dir),
-            checkpoint or session.default_checkpoint_dir(spark, job, data_dir))
+    # The checkpoint lives beside the tables it describes, so the record of
+    # consumed input and the rows it produced are created and removed together.
+    out = output_dir or session.default_output_dir(spark, job, data_dir)
+    return out, checkpoint or f"{out}/_checkpoint"
 
 
 # Daily KPIs ------------------------------------------------------------------
@@ -46,7 +47,8 @@ def streaming_kpi_daily(spark: SparkSession, data_dir: str, output_dir: str | No
     """Daily feed KPIs kept up to date from the feed log read as a stream."""
     out, ckpt = _locations(spark, "streaming_kpi_daily", data_dir, output_dir, checkpoint)
     stream = read_stream(spark, data_dir, "feed_actions", schemas.FEED_ACTIONS)
-    run_to_end(stream, date_keyed_writer(out, "date", _kpi_contribution, _kpi_result), ckpt)
+    run_to_end(stream, date_keyed_writer(out, "date", _kpi_contribution, _kpi_result,
+                                             small_result=True), ckpt)
     return read_result(spark, out, KPI_SCHEMA).select("date", "dau", "views", "likes", "ctr")
 
 
@@ -139,7 +141,8 @@ def streaming_daily_slices(spark: SparkSession, data_dir: str, output_dir: str |
     out, ckpt = _locations(spark, "streaming_daily_slices", data_dir, output_dir, checkpoint)
     stream = _unified(read_stream(spark, data_dir, "feed_actions", schemas.FEED_ACTIONS),
                       read_stream(spark, data_dir, "message_actions", schemas.MESSAGE_ACTIONS))
-    run_to_end(stream, date_keyed_writer(out, "event_date", _slice_contribution, _slice_result),
+    run_to_end(stream, date_keyed_writer(out, "event_date", _slice_contribution, _slice_result,
+                                 small_result=True),
                ckpt)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.DAILY_SLICES.fields)
     return read_result(spark, out, schema).select(*slices.SLICE_COLUMNS)

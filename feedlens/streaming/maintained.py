@@ -47,12 +47,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, declared: T.Struc
 
 def date_keyed_writer(location: str, date_col: str,
                       contribute: Callable[[DataFrame], DataFrame],
-                      recompute: Callable[[DataFrame], DataFrame]):
+                      recompute: Callable[[DataFrame], DataFrame],
+                      small_result: bool = False):
     """A ``foreachBatch`` function maintaining ``<location>/result`` by ``date_col``.
 
     ``contribute`` turns a micro-batch into partial aggregates carrying
     ``date_col``; ``recompute`` turns all contributions of some dates into their
-    result rows.
+    result rows.  ``small_result`` writes each result date from one task (for
+    results of a few hundred rows per date).
     """
     contributions = f"{location}/contributions"
     result = f"{location}/result"
@@ -62,10 +64,18 @@ def date_keyed_writer(location: str, date_col: str,
         part = contribute(batch).withColumn("batch", F.lit(batch_id).cast("long")).persist()
         touched = [r[0] for r in part.select(date_col).distinct().collect()]
         if touched:
-            (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # Ranges of (date, user) give each task one or two dates to write, so a
+            # batch writes about one file per task instead of one per task and date,
+            # while a busy date is still split over several tasks.
+            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            order = [date_col] + (["user_id"] if "user_id" in part.columns else [])
+            (part.repartitionByRange(tasks, *order)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(date_col, "batch").parquet(contributions))
-            stored = spark.read.parquet(contributions).where(F.col(date_col).isin(touched))
-            sinks.replace_partitions(recompute(stored.drop("batch")), result, date_col, touched)
+            stored = (spark.read.schema(part.schema).parquet(contributions)
+                      .where(F.col(date_col).isin(touched)))
+            sinks.replace_partitions(recompute(stored.drop("batch")), result, date_col, touched,
+                                     compact=small_result)
         part.unpersist()
 
     return handle
@@ -82,4 +92,8 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def read_result(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """The maintained result table (no rows before the first batch)."""
-    return spark.read.schema(schema).parquet(f"{location}/result")
+    try:
+        return spark.read.schema(schema).parquet(f"{location}/result")
+    except Exception:
+        # No batch has produced rows yet.
+        return spark.createDataFrame([], schema)
