@@ -186,26 +186,45 @@ def mann_whitney_test(df: DataFrame, value: str, group: str, a, b,
                       res["p_value"].alias("p_value"))
 
 
-def equal_width_histogram(df: DataFrame, value: str, group: str, bins: int,
+def auto_bins(values: DataFrame, value: str) -> Column:
+    """Bin count from the narrower of the Sturges and Freedman-Diaconis widths.
+
+    Sturges: range / (log2(n) + 1); Freedman-Diaconis: 2 * IQR / n^(1/3), used
+    only when the IQR is positive.  Returned as a scalar subquery.
+    """
+    v = F.col(value)
+    n = F.count(v)
+    spread = F.max(v) - F.min(v)
+    quartiles = F.percentile_approx(v, [0.25, 0.75], 10000)
+    sturges = spread / (F.log2(n) + 1)
+    fd = 2 * (quartiles[1] - quartiles[0]) / F.pow(n, F.lit(1.0 / 3))
+    width = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
+    bins = F.when(spread > 0, F.ceil(spread / width)).otherwise(F.lit(1))
+    return values.where(v.isNotNull()).select(F.greatest(bins, F.lit(1)).cast("int")).scalar()
+
+
+def equal_width_histogram(df: DataFrame, value: str, group: str, bins: int | None,
                           count_name: str, groups: DataFrame | None = None) -> DataFrame:
     """Equal-width histogram of ``value`` per ``group`` with edges shared by all groups.
 
     ``lo`` and ``hi`` are the min and max of all non-NULL values, ``w = (hi - lo) /
     bins``; a value falls in bin ``floor((v - lo) / w) + 1`` capped at ``bins`` (all in
     bin 1 when hi = lo).  Every group of ``groups`` (default: groups of ``df``) gets
-    bins 1..``bins``, empty ones with 0; no rows when there is no value.  The edges
+    bins 1..``bins``, empty ones with 0; no rows when there is no value.  Without
+    ``bins`` the count comes from :func:`auto_bins`.  The edges
     are scalar subqueries, evaluated once, not joined to every row.
     """
     vals = df.where(F.col(value).isNotNull())
     lo = vals.select(F.min(value)).scalar()
     hi = vals.select(F.max(value)).scalar()
-    width = (hi - lo) / bins
+    nbins = F.lit(bins) if bins is not None else auto_bins(vals, value)
+    width = (hi - lo) / nbins
     bin_of = F.when(hi == lo, F.lit(1)).otherwise(
-        F.least(F.floor((F.col(value) - lo) / width) + 1, F.lit(bins))).cast("int")
+        F.least(F.floor((F.col(value) - lo) / width) + 1, nbins)).cast("int")
     counts = vals.groupBy(group, bin_of.alias("bin")).agg(F.count("*").alias("_count"))
     groups = groups if groups is not None else df.select(group).distinct()
     grid = (groups.select(group).distinct()
-            .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))))
+            .withColumn("bin", F.explode(F.sequence(F.lit(1), nbins))))
     return (grid.join(counts, [group, "bin"], "left")
             .where(lo.isNotNull())
             .select(group, "bin",

@@ -74,6 +74,20 @@ def scan_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "experiments")
 
 
+def read_tsv(spark: SparkSession, path: str, declared: T.StructType,
+             null_value: str = "\\N", strict: bool = True) -> DataFrame:
+    """Tab-separated files with a header row, typed by ``declared``; times are UTC.
+
+    ``strict`` fails the read on a malformed row instead of silently turning it
+    into NULLs; use :mod:`feedlens.sources.dumps` to quarantine bad lines instead.
+    """
+    return (spark.read.schema(declared)
+            .option("sep", "\t").option("header", True).option("nullValue", null_value)
+            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").option("timeZone", "UTC")
+            .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+            .csv(path))
+
+
 def run_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame] | None = None,
               **params) -> DataFrame:
     """Run parameterised SQL over named frames.

@@ -229,3 +229,15 @@ def test_segment_ttests_brute_force(spark, sf001):
             assert r.t == pytest.approx(_welch_np(a, b)[0])
         else:
             assert r.t is None
+
+
+def test_auto_bins_rule(spark):
+    rng = np.random.default_rng(5)
+    values = rng.normal(0, 1, 500)
+    df = spark.createDataFrame([(1, float(v)) for v in values], "g int, v double")
+    rows = ex.equal_width_histogram(df, "v", "g", None, "n").collect()
+    n, spread = len(values), values.max() - values.min()
+    q1, q3 = np.percentile(values, [25, 75])
+    width = min(spread / (math.log2(n) + 1), 2 * (q3 - q1) / n ** (1 / 3))
+    assert abs(len(rows) - math.ceil(spread / width)) <= 1
+    assert sum(r.n for r in rows) == n

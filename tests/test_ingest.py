@@ -138,3 +138,30 @@ def test_landing_is_exactly_once(spark, odd_dir, scratch, monkeypatch):
     assert table.select(*cols).exceptAll(feed).count() == 0
     assert feed.exceptAll(table.select(*cols)).count() == 0
     assert table.where(F.col("event_date") != F.to_date("time")).count() == 0
+
+
+def test_read_tsv(spark, scratch):
+    path = f"{scratch}/tsv_export"
+    rows = ["user_id\treceiver_id\ttime\tinserted_at",
+            "1\t2\t2026-01-05 10:00:00\t2026-01-05 10:00:05",
+            "3\t\\N\t2026-01-06 11:00:00\t2026-01-06 11:00:01"]
+    spark.createDataFrame([(r,) for r in rows], "value string").coalesce(1).write.text(path)
+    got = tables.read_tsv(spark, path, schemas.MESSAGE_ACTIONS).orderBy("user_id").collect()
+    assert [(r.user_id, r.receiver_id) for r in got] == [(1, 2), (3, None)]
+    assert got[0].time == dt.datetime(2026, 1, 5, 10, 0, 0)
+    bad = f"{scratch}/tsv_bad"
+    spark.createDataFrame([(rows[0],), ("x\t2\t2026-01-05 10:00:00\t2026-01-05 10:00:05",)],
+                          "value string").coalesce(1).write.text(bad)
+    with pytest.raises(Exception):
+        tables.read_tsv(spark, bad, schemas.MESSAGE_ACTIONS).collect()
+
+
+def test_run_query_binds_parameters(spark, odd_dir):
+    feed = tables.scan_feed(spark, odd_dir)
+    sql = ("SELECT count(*) AS n FROM feed WHERE exp_group = :g "
+           "AND time >= :since")
+    got = tables.run_query(spark, sql, {"feed": feed}, g=1,
+                           since=dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)).first().n
+    want = feed.where((F.col("exp_group") == 1)
+                      & (F.col("time") >= F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)))).count()
+    assert got == want > 0
