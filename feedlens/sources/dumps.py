@@ -125,8 +125,10 @@ def ingest_dumps(spark: SparkSession, lines: DataFrame, output_dir: str) -> Data
             F.col("exported_at").alias("inserted_at"), "export_date")
         bad = parsed.where(F.col("reason").isNotNull()).select(
             "dump_id", "line_no", "line", "reason", "export_date")
-        sinks.replace_partitions(good, f"{output_dir}/feed_log", "export_date", touched)
-        sinks.replace_partitions(bad, f"{output_dir}/quarantine", "export_date", touched)
+        sinks.replace_partitions(good, f"{output_dir}/feed_log", "export_date", touched,
+                                 spread_by=("dump_id", "line_no"))
+        sinks.replace_partitions(bad, f"{output_dir}/quarantine", "export_date", touched,
+                                 spread_by=("dump_id", "line_no"))
         new.select("dump_id").write.mode("append").parquet(f"{output_dir}/loaded")
         parsed.unpersist()
     new.unpersist()

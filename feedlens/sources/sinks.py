@@ -10,29 +10,29 @@ whose input disappeared do not linger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def _existing_partitions(spark: SparkSession, location: str, column: str,
-                         schema) -> set[str]:
-    """Partition values present at ``location``.
+def _existing_partitions(spark: SparkSession, location: str, column: str, schema,
+                         candidates: set[str]) -> set[str]:
+    """Which of ``candidates`` are partitions with rows at ``location``.
 
-    The schema is given, so only the file listing is read: no footers, no data.
+    The filter on the partition column prunes the scan to those partitions, so
+    the work is bounded by the load's own dates, not by the table's size.
     """
     try:
-        files = spark.read.schema(schema).parquet(location).inputFiles()
+        table = spark.read.schema(schema).parquet(location)
+        rows = (table.where(F.col(column).cast("string").isin(sorted(candidates)))
+                .select(column).distinct().collect())
     except Exception:
         # No table at the location yet.
         return set()
-    values = set()
-    for path in files:
-        for part in path.split("/"):
-            if part.startswith(column + "="):
-                values.add(part.split("=", 1)[1])
-    return values
+    return {str(r[0]) for r in rows}
 
 
 def replace_partitions(df: DataFrame, location: str, column: str,
-                       in_scope: list | None = None, compact: bool = False) -> None:
+                       in_scope: list | None = None, compact: bool = False,
+                       spread_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` partitioned by ``column``, replacing only its partitions.
 
     ``in_scope`` lists partition values this load is responsible for; those that
@@ -42,13 +42,20 @@ def replace_partitions(df: DataFrame, location: str, column: str,
 
     ``compact`` writes each partition from a single task, one file per
     partition; use it only for tables whose partitions are small (a few
-    hundred rows per date, such as slice or KPI tables).
+    hundred rows per date, such as slice or KPI tables).  ``spread_by`` names
+    columns that split a large partition over several tasks (see
+    :func:`clustered_for_write`).
     """
     spark = df.sparkSession
     if in_scope:
         # Computed once for the write and once for the list of written values.
         df = df.persist()
-    out = df.repartition(column) if compact else clustered_for_write(df, column)
+    if compact:
+        out = df.repartition(column)
+    elif spread_by:
+        out = clustered_for_write(df, column, *spread_by)
+    else:
+        out = df
     (out.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(column)
@@ -57,14 +64,16 @@ def replace_partitions(df: DataFrame, location: str, column: str,
         return
     written = {str(r[0]) for r in df.select(column).distinct().collect()}
     df.unpersist()
-    stale = (_existing_partitions(spark, location, column, df.schema)
-             & {str(v) for v in in_scope}) - written
+    stale = _existing_partitions(spark, location, column, df.schema,
+                                 {str(v) for v in in_scope} - written)
     if stale:
         empty = spark.createDataFrame([], df.drop(column).schema)
         for value in sorted(stale):
             empty.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{column}={value}")
 
 
+
+
 def clustered_for_write(df: DataFrame, column: str, *tiebreak: str) -> DataFrame:
     """Range-partition rows by (``column``, ``tiebreak``...) before a write
     partitioned by ``column``.

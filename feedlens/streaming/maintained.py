@@ -74,8 +74,10 @@ def date_keyed_writer(location: str, date_col: str,
              .partitionBy(date_col, "batch").parquet(contributions))
             stored = (spark.read.schema(part.schema).parquet(contributions)
                       .where(F.col(date_col).isin(touched)))
-            sinks.replace_partitions(recompute(stored.drop("batch")), result, date_col, touched,
-                                     compact=small_result)
+            rows = recompute(stored.drop("batch"))
+            spread = ("user_id",) if not small_result and "user_id" in rows.columns else ()
+            sinks.replace_partitions(rows, result, date_col, touched, compact=small_result,
+                                     spread_by=spread)
         part.unpersist()
 
     return handle
