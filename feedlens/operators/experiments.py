@@ -345,14 +345,14 @@ def ctr_experiment_analysis(units: DataFrame, a: int = CONTROL, b: int = TREATME
     return out
 
 
-def all_experiments_analysis(feed: DataFrame, experiments: DataFrame) -> DataFrame:
-    """Every registered experiment tested in one job.
+def experiment_units_all(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Units of every registered experiment: ``exp_id, role, user_id, likes,
+    views, ctr`` with role ``a`` (control) or ``b`` (treatment).
 
     Each experiment's window (an open end meaning the last event date of the log)
     is expanded into (experiment, group, date) rows; the feed, pre-aggregated per
     (group, date, user), joins them on (group, date), so a user can be a unit of
-    several experiments.  Pooled CTRs, Welch and Mann-Whitney are then grouped by
-    experiment.
+    several experiments and the join key is finer than the handful of groups.
     """
     last_date = feed.select(F.max(dates.utc_date("time"))).scalar()
     roles = F.array(F.struct(F.col("control_group").alias("exp_group"), F.lit("a").alias("role")),
@@ -366,10 +366,16 @@ def all_experiments_analysis(feed: DataFrame, experiments: DataFrame) -> DataFra
     feed_days = (feed.where(F.col("exp_group").isNotNull())
                  .groupBy("exp_group", dates.utc_date("time").alias("event_date"), "user_id")
                  .agg(measures.likes().alias("likes"), measures.views().alias("views")))
-    units = (feed_days.join(exp_days, ["exp_group", "event_date"])
-             .groupBy("exp_id", "role", "user_id")
-             .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
-             .withColumn("ctr", measures.ratio("likes", "views")))
+    return (feed_days.join(exp_days, ["exp_group", "event_date"])
+            .groupBy("exp_id", "role", "user_id")
+            .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+            .withColumn("ctr", measures.ratio("likes", "views")))
+
+
+def all_experiments_analysis(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Every registered experiment tested in one job: pooled CTRs, Welch and
+    Mann-Whitney on user CTR, grouped by experiment."""
+    units = experiment_units_all(feed, experiments)
     pooled = units.groupBy("exp_id").agg(
         measures.ratio(F.sum(F.when(F.col("role") == "a", F.col("likes"))),
                        F.sum(F.when(F.col("role") == "a", F.col("views")))).alias("pooled_a"),
@@ -390,6 +396,32 @@ def all_experiments_analysis(feed: DataFrame, experiments: DataFrame) -> DataFra
                     "mw_u", "mw_z", "mw_p"))
 
 
+def sample_ratio_check(feed: DataFrame, experiments: DataFrame,
+                       threshold: float = 0.001) -> DataFrame:
+    """Sample-ratio check of every registered experiment.
+
+    Counts each experiment's units (users with any feed row in its window) in
+    control and treatment and tests them against an even split: chi-square with
+    one degree of freedom, ``(n_a - n_b)^2 / (n_a + n_b)``, p-value
+    ``erfc(sqrt(chi2 / 2))``.  ``mismatch`` flags p below ``threshold``: the
+    split itself is broken and the experiment's test results are not to be
+    trusted.
+    """
+    units = experiment_units_all(feed, experiments)
+    counts = units.groupBy("exp_id").agg(F.count_if(F.col("role") == "a").alias("n_control"),
+                                         F.count_if(F.col("role") == "b").alias("n_treatment"))
+    n_a, n_b = F.col("n_control").cast("double"), F.col("n_treatment").cast("double")
+    chi2 = F.when(n_a + n_b > 0, (n_a - n_b) * (n_a - n_b) / (n_a + n_b))
+    p = stats.erfc(F.sqrt(chi2 / 2))
+    return (experiments.select("exp_id", "control_group", "treatment_group")
+            .join(counts, "exp_id", "left")
+            .select("exp_id", "control_group", "treatment_group",
+                    F.coalesce("n_control", F.lit(0)).cast("long").alias("n_control"),
+                    F.coalesce("n_treatment", F.lit(0)).cast("long").alias("n_treatment"),
+                    chi2.alias("chi2"), F.when(chi2.isNotNull(), p).alias("p_value"))
+            .withColumn("mismatch", F.coalesce(F.col("p_value") < threshold, F.lit(False))))
+
+
 def segment_ctr_ttests(feed: DataFrame, first: dt.date = DEFAULT_WINDOW[0],
                        last: dt.date = DEFAULT_WINDOW[1], a: int = CONTROL,
                        b: int = TREATMENT) -> DataFrame:

@@ -134,6 +134,12 @@ def all_experiments_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
                                        tables.scan_experiments(spark, data_dir))
 
 
+def experiment_srm_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample-ratio check of every registered experiment's split."""
+    return ex.sample_ratio_check(tables.scan_feed(spark, data_dir),
+                                 tables.scan_experiments(spark, data_dir))
+
+
 def segment_ctr_ttests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main experiment's Welch test within every OS and source segment."""
     return ex.segment_ctr_ttests(tables.scan_feed(spark, data_dir))

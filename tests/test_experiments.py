@@ -241,3 +241,24 @@ def test_auto_bins_rule(spark):
     width = min(spread / (math.log2(n) + 1), 2 * (q3 - q1) / n ** (1 / 3))
     assert abs(len(rows) - math.ceil(spread / width)) <= 1
     assert sum(r.n for r in rows) == n
+
+
+def test_sample_ratio_check_brute_force(spark, sf001):
+    feed = spark.read.parquet(f"{sf001}/feed_actions.parquet").toPandas()
+    exps = spark.read.parquet(f"{sf001}/experiments.parquet").toPandas()
+    feed["day"] = feed["time"].dt.tz_convert("UTC").dt.date if feed["time"].dt.tz is not None \
+        else feed["time"].dt.date
+    last = feed["day"].max()
+    got = {r.exp_id: r for r in jobs.experiment_srm_check(spark, sf001).collect()}
+    assert set(got) == set(exps.exp_id)
+    for e in exps.itertuples():
+        end = e.end_date if e.end_date is not None and e.end_date == e.end_date else last
+        window = feed[(feed.day >= e.start_date) & (feed.day <= end)]
+        n_a = window[window.exp_group == e.control_group].user_id.nunique()
+        n_b = window[window.exp_group == e.treatment_group].user_id.nunique()
+        r = got[e.exp_id]
+        assert (r.n_control, r.n_treatment) == (n_a, n_b)
+        chi2 = (n_a - n_b) ** 2 / (n_a + n_b)
+        assert r.chi2 == pytest.approx(chi2)
+        assert r.p_value == pytest.approx(math.erfc(math.sqrt(chi2 / 2)))
+        assert r.mismatch == (r.p_value < 0.001)
