@@ -41,10 +41,6 @@ class ExperimentSplitError(ValueError):
     """An experiment group that the analysis compares has no units."""
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def experiment_units(feed: DataFrame, first: dt.date = DEFAULT_WINDOW[0],
                      last: dt.date = DEFAULT_WINDOW[1], a: int = CONTROL, b: int = TREATMENT,
                      by: list[str] | tuple = ()) -> DataFrame:

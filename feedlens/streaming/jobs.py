@@ -90,9 +90,6 @@ def streaming_message_counts(spark: SparkSession, data_dir: str, output_dir: str
 
 # Daily slice table -----------------------------------------------------------
 
-_UNIFIED = ["kind", "user_id", "other_id", "time", "action", "gender", "os", "age"]
-
-
 def _unified(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both logs as one stream: feed rows and message rows with a ``kind``."""
     f = feed.select(F.lit("feed").alias("kind"), "user_id",
