@@ -262,3 +262,61 @@ def test_sample_ratio_check_brute_force(spark, sf001):
         assert r.chi2 == pytest.approx(chi2)
         assert r.p_value == pytest.approx(math.erfc(math.sqrt(chi2 / 2)))
         assert r.mismatch == (r.p_value < 0.001)
+
+
+def _bucket_table(units):
+    units = units.copy()
+    units["bucket"] = [_xxh64_bucket(int(u)) for u in units.user_id]
+    rows = []
+    for (g, b), part in units.groupby(["exp_group", "bucket"]):
+        views = part.views.sum()
+        vals = np.sort(part.ctr.dropna().to_numpy())
+        ctr9 = vals[min(math.floor(0.9 * len(vals)), len(vals) - 1)] if len(vals) else np.nan
+        rows.append((g, b, part.likes.sum() / views if views else np.nan, ctr9))
+    return rows
+
+
+def test_bucket_level_tests_brute_force(spark, sf001):
+    table = _bucket_table(_units_pdf(spark, sf001))
+    for column, idx in (("bucket_ctr", 2), ("ctr9", 3)):
+        a = np.array([r[idx] for r in table if r[0] == 1 and not np.isnan(r[idx])])
+        b = np.array([r[idx] for r in table if r[0] == 2 and not np.isnan(r[idx])])
+        mw = (jobs.bucket_ctr_mann_whitney if column == "bucket_ctr"
+              else jobs.bucket_quantile_mann_whitney)(spark, sf001).collect()[0]
+        u, z, p = _mw_np(a, b)
+        assert (mw.n_a, mw.n_b) == (len(a), len(b))
+        assert mw.u == pytest.approx(u) and mw.z == pytest.approx(z) and mw.p_value == pytest.approx(p)
+    a = np.array([r[2] for r in table if r[0] == 1 and not np.isnan(r[2])])
+    b = np.array([r[2] for r in table if r[0] == 2 and not np.isnan(r[2])])
+    w = jobs.bucket_ctr_ttest(spark, sf001).collect()[0]
+    t, dof = _welch_np(a, b)
+    assert w.t == pytest.approx(t) and w.dof == pytest.approx(dof)
+
+
+def test_smoothed_ttest_brute_force(spark, sf001):
+    units = _units_pdf(spark, sf001)
+    pooled = units.groupby("exp_group")[["likes", "views"]].sum()
+    g = units.exp_group.map(pooled.likes / pooled.views)
+    smoothed = (units.likes + 5 * g) / (units.views + 5)
+    a = smoothed[units.exp_group == 1].dropna().to_numpy()
+    b = smoothed[units.exp_group == 2].dropna().to_numpy()
+    w = jobs.smoothed_ctr_ttest(spark, sf001).collect()[0]
+    t, dof = _welch_np(a, b)
+    assert (w.n_a, w.n_b) == (len(a), len(b))
+    assert w.t == pytest.approx(t) and w.dof == pytest.approx(dof)
+
+
+def test_bucket_histogram_brute_force(spark, sf001):
+    table = [r for r in _bucket_table(_units_pdf(spark, sf001)) if not np.isnan(r[2])]
+    values = np.array([r[2] for r in table])
+    lo, hi = values.min(), values.max()
+    w = (hi - lo) / 20
+    want = {}
+    for g, _, v, _ in table:
+        k = 1 if hi == lo else min(math.floor((v - lo) / w) + 1, 20)
+        want[(g, k)] = want.get((g, k), 0) + 1
+    rows = jobs.bucket_ctr_histogram(spark, sf001).collect()
+    assert len(rows) == 20 * len({r[0] for r in table})
+    for r in rows:
+        assert r.buckets == want.get((r.exp_group, r.bin), 0)
+        assert r.bin_low == pytest.approx(lo + (r.bin - 1) * w)

@@ -141,3 +141,55 @@ def test_sampler_chains_agree(spark, sf001):
     assert {(r.model, r.chain) for r in summary} == {(m, c) for m in ("plain", "regressor")
                                                      for c in range(1, 5)}
     assert all(r.draws == 1000 and r.rhat < 1.1 for r in summary)
+
+
+def _series_values(spark, sf001):
+    rows = jobs.daily_action_series(spark, sf001).collect()
+    return [r.day for r in rows], np.array([r.actions for r in rows], dtype=float)
+
+
+def test_fixed_backtest_scores_brute_force(spark, sf001):
+    days, y = _series_values(spark, sf001)
+    n = len(y)
+    splits = (n - 14 - 30) // 1 + 1
+    actual, predicted, diffs = [], [], []
+    for s in range(splits):
+        train = y[:14 + s]
+        fit = damped_trend.fixed(train, 0.5, 0.2, 0.6)
+        predicted.extend(damped_trend.forecast(fit.level, fit.slope, 0.6, 30))
+        actual.extend(y[14 + s:44 + s])
+        diffs.extend(np.diff(train) ** 2)
+    a, p = np.array(actual), np.array(predicted)
+    e = a - p
+    keep = (a != 0) & (p != 0)
+    mse = np.mean(e ** 2)
+    want = {"smape": np.mean(2 * np.abs(e[keep]) / (np.abs(a[keep]) + np.abs(p[keep]))),
+            "mape": np.mean(np.abs(e[a != 0] / a[a != 0])),
+            "wmape": np.abs(e).sum() / np.abs(a).sum(), "mae": np.mean(np.abs(e)), "mse": mse,
+            "rmse": np.sqrt(mse), "rmsse": np.sqrt(mse / np.mean(diffs))}
+    got = {r.metric: r.value for r in jobs.backtest_scores_fixed(spark, sf001).collect()}
+    assert got == pytest.approx(want, rel=1e-9)
+
+
+def test_actual_vs_forecast_brute_force(spark, sf001):
+    days, y = _series_values(spark, sf001)
+    fit = damped_trend.fixed(y, 0.5, 0.2, 0.6)
+    rows = jobs.actual_vs_forecast(spark, sf001).orderBy("day").collect()
+    assert len(rows) == len(y) + 30
+    assert rows[0].prediction is None and rows[0].actual == y[0]
+    assert [r.prediction for r in rows[1:len(y)]] == pytest.approx(list(fit.fitted[1:]))
+    future = damped_trend.forecast(fit.level, fit.slope, 0.6, 30)
+    assert [r.prediction for r in rows[len(y):]] == pytest.approx(list(future))
+    assert all(r.actual is None for r in rows[len(y):])
+
+
+def test_model_comparison_and_intervals(spark, sf001):
+    scores = jobs.forecast_model_comparison(spark, sf001).collect()
+    assert {(r.model, r.metric) for r in scores} == {
+        (m, k) for m in fc.COMPARED_MODELS
+        for k in ("smape", "mape", "wmape", "mae", "mse", "rmse", "rmsse")}
+    assert all(r.value is not None and np.isfinite(r.value) for r in scores)
+    bands = jobs.forecast_intervals(spark, sf001).collect()
+    assert bands and all(r.lower <= r.prediction <= r.upper for r in bands)
+    keys = {(r.os, r.source) for r in jobs.segment_daily_series(spark, sf001).collect()}
+    assert {(r.os, r.source) for r in bands} == keys

@@ -91,3 +91,11 @@ def test_report_job_is_rerunnable(spark, sf001, scratch):
     assert stored.count() == 2
     trend = spark.read.parquet(f"{out}/trend").where(F.col("run_date") == dt.date(2026, 3, 1))
     assert trend.count() == 4 * reporting.kpi_last_7_days(spark, sf001).count()
+
+
+def test_report_row_matches_kpis(spark, sf001, scratch):
+    row = reporting.kpi_daily_report(spark, sf001, dt.date(2026, 3, 1), f"{scratch}/report2").first()
+    k = reporting.kpi_yesterday(spark, sf001).first()
+    text = reporting.kpi_report_text(spark, sf001).first()
+    assert (row.report_date, row.dau, row.views, row.likes) == (k.date, k.dau, k.views, k.likes)
+    assert row.text == text.text
