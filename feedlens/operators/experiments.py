@@ -346,9 +346,9 @@ def experiment_units_all(feed: DataFrame, experiments: DataFrame) -> DataFrame:
     views, ctr`` with role ``a`` (control) or ``b`` (treatment).
 
     Each experiment's window (an open end meaning the last event date of the log)
-    is expanded into (experiment, group, date) rows; the feed, pre-aggregated per
-    (group, date, user), joins them on (group, date), so a user can be a unit of
-    several experiments and the join key is finer than the handful of groups.
+    is expanded into (experiment, group, date) rows, and feed rows join them on
+    (group, date), so a user can be a unit of several experiments and the join
+    key is finer than the handful of groups.
     """
     last_date = feed.select(F.max(dates.utc_date("time"))).scalar()
     roles = F.array(F.struct(F.col("control_group").alias("exp_group"), F.lit("a").alias("role")),
@@ -359,12 +359,14 @@ def experiment_units_all(feed: DataFrame, experiments: DataFrame) -> DataFrame:
                             F.col("start_date"),
                             F.coalesce(F.col("end_date"), last_date))).alias("event_date"))
                 .select("exp_id", "_g.exp_group", "_g.role", "event_date"))
-    feed_days = (feed.where(F.col("exp_group").isNotNull())
-                 .groupBy("exp_group", dates.utc_date("time").alias("event_date"), "user_id")
-                 .agg(measures.likes().alias("likes"), measures.views().alias("views")))
-    return (feed_days.join(exp_days, ["exp_group", "event_date"])
+    rows = (feed.where(F.col("exp_group").isNotNull())
+            .select("exp_group", dates.utc_date("time").alias("event_date"), "user_id", "action"))
+    # The calendar is tiny next to the log, so this join is normally planned as a
+    # broadcast: rows outside every window are dropped map-side and the only
+    # shuffle is the (partially aggregated) one by experiment, role and user.
+    return (rows.join(exp_days, ["exp_group", "event_date"])
             .groupBy("exp_id", "role", "user_id")
-            .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
+            .agg(measures.likes().alias("likes"), measures.views().alias("views"))
             .withColumn("ctr", measures.ratio("likes", "views")))
 
 
