@@ -126,7 +126,7 @@ def merge_user_days(feed_days: DataFrame, msg_days: DataFrame) -> DataFrame:
 
 _UTC_DATE = "CAST(timezone('UTC', time) AS DATE)"
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Expected-result SQL (DuckDB dialect) over views named after the tables.
 
 USER_DAY_FEED_SQL = f"""
 SELECT user_id, {_UTC_DATE} AS event_date, gender, os, age,

@@ -187,7 +187,7 @@ def service_overlap(feed: DataFrame, messages: DataFrame, grain: str = "day") ->
                  measures.zero_if_null(F.sum("_sent")).alias("messages_sent")))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Expected-result SQL (DuckDB dialect) over views named after the tables.
 
 _ACTIVE_SQL = """
 WITH r AS (SELECT user_id, time, source, CAST(timezone('UTC', time) AS DATE) AS d

@@ -428,7 +428,7 @@ def segment_ctr_ttests(feed: DataFrame, first: dt.date = DEFAULT_WINDOW[0],
     return welch_test(units, "ctr", "exp_group", a, b, by=["os", "source"])
 
 
-# Reference SQL (DuckDB dialect) at the default window and groups.
+# Expected-result SQL (DuckDB dialect) at the default window and groups.
 
 _UNITS_SQL = """
 SELECT exp_group, user_id,

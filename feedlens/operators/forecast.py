@@ -400,7 +400,7 @@ def posterior_trace_summary(draws: DataFrame, param: str = "obs_sigma") -> DataF
                     "q05", "q95", "rhat"))
 
 
-# Reference SQL (DuckDB dialect): the fixed-weight recursion over the daily series.
+# Expected-result SQL (DuckDB dialect): the fixed-weight recursion over the daily series.
 
 DAMPED_TREND_FIXED_FORECAST_SQL = f"""
 WITH RECURSIVE s AS (

@@ -121,7 +121,7 @@ def approx_dau_daily(feed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
                  measures.likes().alias("likes")))
 
 
-# Reference SQL (DuckDB dialect) of the KPI queries at their default parameters,
+# Expected-result SQL (DuckDB dialect) of the KPI queries at their default parameters,
 # over views named after the tables.  Tests compare the operators with these.
 
 _UTC_DATE = "CAST(timezone('UTC', time) AS DATE)"

@@ -117,7 +117,7 @@ def split_days(series: DataFrame, initial: int, step: int, horizon: int,
             .select("split", "day", "role").orderBy("split", "day"))
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Expected-result SQL (DuckDB dialect) over views named after the tables.
 
 DAILY_ACTION_SERIES_SQL = """
 WITH spine AS (SELECT CAST(unnest(generate_series(DATE '2025-12-01', DATE '2026-02-28',

@@ -130,7 +130,7 @@ FROM ({activity.USER_DAY_ACTIVITY_SQL}) GROUP BY ALL
 """
 
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Expected-result SQL (DuckDB dialect) over views named after the tables.
 
 GENDER_SLICE_SQL = _slice_sql(
     "CASE gender WHEN 0 THEN 'Man' WHEN 1 THEN 'Woman' ELSE 'Unknown' END", "gender")

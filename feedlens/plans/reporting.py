@@ -3,7 +3,7 @@
 Each function reads the logs from ``data_dir`` and returns a DataFrame; the
 report job also stores its rows per run date.  Jobs take the run date as a
 parameter and never read the clock, so a catch-up run for an old date gives the
-same report as the original run.
+same report as the first run for that date.
 """
 
 from __future__ import annotations

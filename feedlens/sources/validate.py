@@ -87,7 +87,7 @@ def message_log_read_validated(spark: SparkSession, data_dir: str,
 
 _LAUNCH = "TIMESTAMPTZ '2025-12-01 00:00:00+00'"
 
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Expected-result SQL (DuckDB dialect) over views named after the tables.
 
 FEED_LOG_READ_VALIDATED_SQL = f"""
 SELECT *, CASE WHEN user_id IS NULL OR post_id IS NULL OR time IS NULL THEN 'missing_key'

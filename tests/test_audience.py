@@ -1,4 +1,4 @@
-"""Audience tables against reference SQL, plus small hand-built cases."""
+"""Audience tables against expected-result SQL, plus small hand-built cases."""
 
 from __future__ import annotations
 

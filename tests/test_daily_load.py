@@ -1,4 +1,4 @@
-"""Daily slice load: building blocks against reference SQL, fixtures, idempotent writes."""
+"""Daily slice load: building blocks against expected-result SQL, fixtures, idempotent writes."""
 
 from __future__ import annotations
 

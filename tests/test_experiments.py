@@ -1,4 +1,4 @@
-"""A/B statistics: reference SQL, brute-force checks and a hand-computed fixture."""
+"""A/B statistics: expected-result SQL, brute-force checks and a hand-computed fixture."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Forecasting: series and splits against reference SQL, model laws on built series."""
+"""Forecasting: series and splits against expected-result SQL, model laws on built series."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""KPI queries against their reference SQL, plus small hand-built cases."""
+"""KPI queries against their expected-result SQL, plus small hand-built cases."""
 
 from __future__ import annotations
 
