@@ -31,9 +31,17 @@ def _earliest_row() -> Column:
 
 
 def active_days(feed: DataFrame) -> DataFrame:
-    """Distinct (user_id, event_date) since launch, with the day's earliest row."""
-    return (feed.where(dates.since_launch("time"))
-            .groupBy("user_id", dates.utc_date("time").alias("event_date"))
+    """Distinct (user_id, event_date) since launch, with the day's earliest row.
+
+    The raw rows first go through a hash aggregate to one row per (user, date,
+    source) with its earliest time -- cheap, and partially aggregated before the
+    shuffle.  The struct minimum, which Spark evaluates by sorting, then runs on
+    those few rows per user-day instead of on the raw log.
+    """
+    per_source = (feed.where(dates.since_launch("time"))
+                  .groupBy("user_id", dates.utc_date("time").alias("event_date"), "source")
+                  .agg(F.min("time").alias("time")))
+    return (per_source.groupBy("user_id", "event_date")
             .agg(F.min(_earliest_row()).alias("_earliest")))
 
 
