@@ -16,6 +16,15 @@ from pyspark.sql import functions as F
 from feedlens import session
 
 
+def counts_below_small(values: DataFrame, keys: list[str], value: str,
+                       weight: str) -> DataFrame:
+    """:func:`counts_below` for inputs whose size is fixed by parameters (such as
+    a few hundred hash buckets): a plain running sum per key."""
+    by_key = Window.partitionBy(*keys) if keys else Window
+    below = F.sum(weight).over(by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, -1))
+    return values.withColumn("below", F.coalesce(below, F.lit(0)))
+
+
 def counts_below(values: DataFrame, keys: list[str], value: str, weight: str,
                  ranges: int | None = None) -> DataFrame:
     """Add ``below``: the total ``weight`` of rows with the same ``keys`` and a

@@ -156,20 +156,22 @@ def welch_test(df: DataFrame, value: str, group: str, a, b,
 
 
 def mann_whitney_test(df: DataFrame, value: str, group: str, a, b,
-                      by: list[str] | tuple = ()) -> DataFrame:
+                      by: list[str] | tuple = (), bounded: bool = False) -> DataFrame:
     """Two-sided Mann-Whitney test of ``value`` between groups ``a`` and ``b``:
     ``n_a, n_b, u, z, p_value`` per ``by`` key.
 
     Equal values share their mid-rank.  The pooled values are first reduced to
     one row per distinct value with its count in each group, then ranked by
-    distributed cumulative counts.
+    distributed cumulative counts.  ``bounded`` ranks with a plain window instead,
+    for inputs whose size is fixed by parameters, such as hash buckets.
     """
     v, g = F.col(value), F.col(group)
     by = list(by)
     counts = (df.where(v.isNotNull() & g.isin(a, b))
               .groupBy(*by, value)
               .agg(F.count_if(g == a).alias("_na"), F.count("*").alias("_n")))
-    ranked = ranks.counts_below(counts, by, value, "_n")
+    rank = ranks.counts_below_small if bounded else ranks.counts_below
+    ranked = rank(counts, by, value, "_n")
     mid_rank = F.col("below") + (F.col("_n") + 1) / 2
     agg = ranked.groupBy(*by).agg(
         F.coalesce(F.sum("_na"), F.lit(0)).alias("n_a"),
@@ -331,9 +333,10 @@ def ctr_experiment_analysis(units: DataFrame, a: int = CONTROL, b: int = TREATME
         _test_row("welch_bucket_ctr",
                   welch_test(bucket_rows, "bucket_ctr", "exp_group", a, b), "t"),
         _test_row("mann_whitney_bucket_ctr",
-                  mann_whitney_test(bucket_rows, "bucket_ctr", "exp_group", a, b), "u"),
+                  mann_whitney_test(bucket_rows, "bucket_ctr", "exp_group", a, b,
+                                    bounded=True), "u"),
         _test_row("mann_whitney_bucket_ctr9",
-                  mann_whitney_test(bucket_rows, "ctr9", "exp_group", a, b), "u"),
+                  mann_whitney_test(bucket_rows, "ctr9", "exp_group", a, b, bounded=True), "u"),
     ]
     out = rows[0]
     for r in rows[1:]:

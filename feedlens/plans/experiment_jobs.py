@@ -93,13 +93,13 @@ def bucket_ctr_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 def bucket_ctr_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Whitney test on bucket CTR over 50 hash buckets."""
     return ex.mann_whitney_test(ex.bucket_ctr(_units(spark, data_dir)), "bucket_ctr",
-                                "exp_group", ex.CONTROL, ex.TREATMENT)
+                                "exp_group", ex.CONTROL, ex.TREATMENT, bounded=True)
 
 
 def bucket_quantile_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Whitney test on each bucket's exact 0.9 quantile of user CTR."""
     return ex.mann_whitney_test(ex.bucket_ctr(_units(spark, data_dir)), "ctr9",
-                                "exp_group", ex.CONTROL, ex.TREATMENT)
+                                "exp_group", ex.CONTROL, ex.TREATMENT, bounded=True)
 
 
 def poisson_bootstrap_ctr(spark: SparkSession, data_dir: str,

@@ -320,3 +320,11 @@ def test_bucket_histogram_brute_force(spark, sf001):
     for r in rows:
         assert r.buckets == want.get((r.exp_group, r.bin), 0)
         assert r.bin_low == pytest.approx(lo + (r.bin - 1) * w)
+
+
+def test_bounded_and_distributed_ranks_agree(spark, sf001):
+    buckets = jobs.bucket_ctr(spark, sf001)
+    for column in ("bucket_ctr", "ctr9"):
+        small = ex.mann_whitney_test(buckets, column, "exp_group", 1, 2, bounded=True).first()
+        wide = ex.mann_whitney_test(buckets, column, "exp_group", 1, 2).first()
+        assert small.asDict() == pytest.approx(wide.asDict())
