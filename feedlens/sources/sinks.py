@@ -75,15 +75,20 @@ def replace_partitions(df: DataFrame, location: str, column: str,
 
 
 def clustered_for_write(df: DataFrame, column: str, *tiebreak: str) -> DataFrame:
-    """Range-partition rows by (``column``, ``tiebreak``...) before a write
-    partitioned by ``column``.
-
-    Each task then holds one or two partition values and writes about one file,
-    instead of every task writing a file for every value; a value with many rows
-    still spans several tasks.
+    """Prepare rows for a write partitioned by ``column``.
+
+    Input that already arrives in at least one partition per core (a large log,
+    read split by split in roughly time order, so each split holds few dates)
+    is written as it is: shuffling it only to save files would cost more than
+    it saves.  Smaller input is range-partitioned by (``column``,
+    ``tiebreak``...) over the cores, so the write runs in parallel and each task
+    holds one or two partition values -- about one file each -- while a value
+    with many rows still spans several tasks.
     """
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(tasks, column, *tiebreak)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartitionByRange(cores, column, *tiebreak)
 
 
 def read_partitioned(spark: SparkSession, location: str) -> DataFrame:

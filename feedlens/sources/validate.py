@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens import schemas, session
 from feedlens.functions import dates
@@ -69,7 +70,19 @@ def _validated(spark: SparkSession, data_dir: str, name: str, rules, output_dir:
     checked = with_reason(raw.select([f.name for f in declared.fields]), rules)
     output_dir = output_dir or session.default_output_dir(spark, job, data_dir)
     store_split(checked, f"{output_dir}/clean", f"{output_dir}/quarantine")
-    return checked
+    return read_split(spark, f"{output_dir}/clean", f"{output_dir}/quarantine", declared)
+
+
+def read_split(spark: SparkSession, clean_location: str, quarantine_location: str,
+               declared) -> DataFrame:
+    """Valid and quarantined rows read back as one table with ``reason``."""
+    columns = [f.name for f in declared.fields]
+    clean_schema = T.StructType(list(declared.fields)).add("event_date", "date")
+    clean = (spark.read.schema(clean_schema).parquet(clean_location)
+             .select(*columns, F.lit(None).cast("string").alias("reason")))
+    bad = (spark.read.schema(T.StructType(list(declared.fields)).add("reason", "string"))
+           .parquet(quarantine_location))
+    return clean.unionByName(bad.select(*columns, "reason"))
 
 
 def feed_log_read_validated(spark: SparkSession, data_dir: str,
