@@ -83,6 +83,27 @@ def join_message_sides(sent: DataFrame, received: DataFrame) -> DataFrame:
             .select("user_id", "event_date", *MESSAGE_MEASURES))
 
 
+def message_graph_daily(messages: DataFrame) -> DataFrame:
+    """Per date: distinct directed sender-receiver pairs and the share of them
+    answered the same day (the receiver also wrote to the sender).
+
+    Each pair is keyed by (lower id, higher id) with its direction, so whether a
+    pair goes both ways is an aggregate over that key: no self-join, and a busy
+    account's pairs spread over many keys.  Messages without a receiver or to
+    oneself are not pairs.
+    """
+    lo, hi = F.least("user_id", "receiver_id"), F.greatest("user_id", "receiver_id")
+    directed = (messages
+                .where(F.col("receiver_id").isNotNull() & (F.col("receiver_id") != F.col("user_id")))
+                .groupBy(dates.utc_date("time").alias("event_date"), lo.alias("_lo"), hi.alias("_hi"))
+                .agg(F.count_distinct(F.col("user_id") == lo).alias("_directions")))
+    return (directed.groupBy("event_date")
+            .agg(F.sum("_directions").alias("directed_pairs"),
+                 F.sum(F.when(F.col("_directions") == 2, 2).otherwise(0)).alias("reciprocated_pairs"))
+            .withColumn("reciprocated_share",
+                        measures.ratio("reciprocated_pairs", "directed_pairs")))
+
+
 def _first_attribute_row() -> Window:
     return (Window.partitionBy("user_id", "event_date")
             .orderBy(*[F.col(a).asc_nulls_last() for a in ATTRIBUTES]))
@@ -156,6 +177,20 @@ FULL OUTER JOIN ({MESSAGES_RECEIVED_DAILY_SQL}) r
   ON s.user_id = r.user_id AND s.event_date = r.event_date
 """
 
+MESSAGE_GRAPH_DAILY_SQL = f"""
+WITH d AS (SELECT DISTINCT {_UTC_DATE} AS event_date, user_id, receiver_id FROM message_actions
+           WHERE receiver_id IS NOT NULL AND receiver_id <> user_id)
+SELECT a.event_date, COUNT(*) AS directed_pairs,
+       COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM d b WHERE b.event_date = a.event_date
+                                       AND b.user_id = a.receiver_id
+                                       AND b.receiver_id = a.user_id)) AS reciprocated_pairs,
+       CAST(COUNT(*) FILTER (WHERE EXISTS (SELECT 1 FROM d b WHERE b.event_date = a.event_date
+                                            AND b.user_id = a.receiver_id
+                                            AND b.receiver_id = a.user_id)) AS DOUBLE)
+         / COUNT(*) AS reciprocated_share
+FROM d a GROUP BY a.event_date
+"""
+
 USER_DAY_ACTIVITY_SQL = f"""
 WITH f AS (
   SELECT *, row_number() OVER (PARTITION BY user_id, event_date

@@ -47,6 +47,11 @@ def user_day_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.user_day_messages(tables.scan_messages(spark, data_dir))
 
 
+def message_graph_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sender-receiver pairs per day and the share answered the same day."""
+    return activity.message_graph_daily(tables.scan_messages(spark, data_dir))
+
+
 def user_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed and message measures per user-day, the merged input of the slices."""
     return activity.user_day_activity(*_logs(spark, data_dir))

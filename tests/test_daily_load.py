@@ -21,6 +21,7 @@ UTC = dt.timezone.utc
     (daily_load.messages_received_daily, activity.MESSAGES_RECEIVED_DAILY_SQL),
     (daily_load.user_day_messages, activity.USER_DAY_MESSAGES_SQL),
     (daily_load.user_day_activity, activity.USER_DAY_ACTIVITY_SQL),
+    (daily_load.message_graph_daily, activity.MESSAGE_GRAPH_DAILY_SQL),
     (daily_load.gender_slice, slices.GENDER_SLICE_SQL),
     (daily_load.os_slice, slices.OS_SLICE_SQL),
     (daily_load.age_slice, slices.AGE_SLICE_SQL),
@@ -109,3 +110,13 @@ def test_rerun_and_stale_dates(spark, sf001, scratch):
     left = daily_load.read_slice_table(spark, out)
     assert left.where(F.col("event_date") == dt.date(2026, 1, 2)).count() == 0
     assert left.where(F.col("event_date") == dt.date(2026, 1, 1)).count() > 0
+
+
+def test_message_graph_small(spark):
+    # Made-up messages: 1<->2 answered, 1->3 not, 3->3 to oneself, 4->None without receiver.
+    msgs = [(1, 2, DAY, DAY), (1, 2, DAY, DAY), (2, 1, DAY, DAY), (1, 3, DAY, DAY),
+            (3, 3, DAY, DAY), (4, None, DAY, DAY)]
+    df = spark.createDataFrame(msgs, schemas.MESSAGE_ACTIONS)
+    r = activity.message_graph_daily(df).first()
+    assert (r.directed_pairs, r.reciprocated_pairs) == (3, 2)
+    assert r.reciprocated_share == pytest.approx(2 / 3)
