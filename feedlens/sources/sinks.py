@@ -72,8 +72,6 @@ def replace_partitions(df: DataFrame, location: str, column: str,
             empty.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{column}={value}")
 
 
-
-
 def clustered_for_write(df: DataFrame, column: str, *tiebreak: str) -> DataFrame:
     """Prepare rows for a write partitioned by ``column``.
 
@@ -84,6 +82,9 @@ def clustered_for_write(df: DataFrame, column: str, *tiebreak: str) -> DataFrame
     ``tiebreak``...) over the cores, so the write runs in parallel and each task
     holds one or two partition values -- about one file each -- while a value
     with many rows still spans several tasks.
+
+    Pass a scan or a cached frame: counting its partitions plans it, and on a
+    plan with shuffles adaptive execution would run them to answer.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
