@@ -148,6 +148,39 @@ def retention_by_campaign(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
             .withColumn("d7_retention", F.col("d7_active") / F.col("cohort_users")))
 
 
+def campaign_retention_by_day(feed: DataFrame, campaigns: DataFrame,
+                              horizon: int = 28) -> DataFrame:
+    """Retention curve, days 0 to ``horizon``, of every campaign's cohort by source.
+
+    A campaign's cohort is the users first seen during its run (an open end runs
+    to the last active date), split by acquisition source.  ``active_users`` at
+    day k counts cohort users active on their first date + k; days with no
+    active user are 0.  Users and their active days are both partitioned by user,
+    so attaching each day to its campaigns needs no further shuffle of the days.
+    """
+    days = user_days_with_cohort(feed)
+    last_active = days.select(F.max("event_date")).scalar()
+    run_days = campaigns.select(
+        "campaign_id",
+        F.explode(dates.date_spine(F.col("start_date"),
+                                   F.coalesce(F.col("end_date"), last_active)))
+        .alias("first_date"))
+    members = (days.select("user_id", "first_date", "source").distinct()
+               .join(run_days, "first_date"))
+    offsets = (days.where(F.datediff("event_date", "first_date") <= horizon)
+               .select("user_id", F.datediff("event_date", "first_date").alias("day_offset")))
+    counts = (members.join(offsets, "user_id")
+              .groupBy("campaign_id", "source", "day_offset")
+              .agg(F.count("*").alias("active_users")))
+    sizes = members.groupBy("campaign_id", "source").agg(F.count("*").alias("cohort_users"))
+    grid = sizes.withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(horizon))))
+    return (_null_safe_join(grid, counts, ["campaign_id", "source", "day_offset"], "left")
+            .withColumn("active_users", measures.zero_if_null("active_users"))
+            .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
+            .select("campaign_id", "source", "day_offset", "cohort_users", "active_users",
+                    "retention"))
+
+
 def weekly_lifecycle(feed: DataFrame) -> DataFrame:
     """New, returning and gone users for every Monday-start week from the first to
     the last week with activity (weeks without activity included).
@@ -260,6 +293,25 @@ WHERE u.first_date BETWEEN c.start_date AND COALESCE(c.end_date, l.last_active)
 GROUP BY ALL
 """
 
+CAMPAIGN_RETENTION_BY_DAY_SQL = _ACTIVE_SQL + """,
+members AS (SELECT DISTINCT c.campaign_id, u.user_id, u.source, u.first_date
+            FROM campaigns c, last_day l,
+                 (SELECT DISTINCT user_id, first_date, source FROM ud) u
+            WHERE u.first_date BETWEEN c.start_date AND COALESCE(c.end_date, l.last_active)),
+sizes AS (SELECT campaign_id, source, COUNT(*) AS cohort_users FROM members GROUP BY ALL),
+counts AS (SELECT m.campaign_id, m.source,
+                  CAST(datediff('day', m.first_date, ud.event_date) AS INTEGER) AS day_offset,
+                  COUNT(*) AS active_users
+           FROM members m JOIN ud ON m.user_id = ud.user_id
+           WHERE datediff('day', m.first_date, ud.event_date) <= 28 GROUP BY ALL),
+grid AS (SELECT s.*, CAST(unnest(range(0, 29)) AS INTEGER) AS day_offset FROM sizes s)
+SELECT g.campaign_id, g.source, g.day_offset, g.cohort_users,
+       COALESCE(c.active_users, 0) AS active_users,
+       COALESCE(c.active_users, 0) / g.cohort_users AS retention
+FROM grid g LEFT JOIN counts c ON g.campaign_id = c.campaign_id
+  AND g.source IS NOT DISTINCT FROM c.source AND g.day_offset = c.day_offset
+"""
+
 WEEKLY_LIFECYCLE_SQL = """
 WITH w AS (SELECT DISTINCT user_id,
                   CAST(date_trunc('week', CAST(timezone('UTC', time) AS DATE)) AS DATE) AS week

@@ -29,6 +29,12 @@ def retention_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
                                           tables.scan_campaigns(spark, data_dir))
 
 
+def campaign_retention_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention curve (days 0 to 28) of every campaign's cohort by source."""
+    return audience.campaign_retention_by_day(tables.scan_feed(spark, data_dir),
+                                              tables.scan_campaigns(spark, data_dir))
+
+
 def weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, returning and gone users for every week since launch."""
     return audience.weekly_lifecycle(tables.scan_feed(spark, data_dir))

@@ -19,6 +19,7 @@ UTC = dt.timezone.utc
     (jobs.cohort_retention, audience.COHORT_RETENTION_SQL),
     (jobs.campaign_retention, audience.CAMPAIGN_RETENTION_SQL),
     (jobs.retention_by_campaign, audience.RETENTION_BY_CAMPAIGN_SQL),
+    (jobs.campaign_retention_by_day, audience.CAMPAIGN_RETENTION_BY_DAY_SQL),
     (jobs.weekly_lifecycle, audience.WEEKLY_LIFECYCLE_SQL),
     (jobs.service_overlap, audience.SERVICE_OVERLAP_SQL),
     (jobs.service_overlap_weekly, audience.SERVICE_OVERLAP_WEEKLY_SQL),
