@@ -61,6 +61,12 @@ def user_first_seen(feed: DataFrame) -> DataFrame:
                  F.min("_earliest")["source"].alias("source")))
 
 
+def last_active_date(feed: DataFrame) -> Column:
+    """The latest active date, as a scalar subquery: one pruned scan and a global
+    maximum, without re-deriving the user-days."""
+    return feed.where(dates.since_launch("time")).select(F.max(dates.utc_date("time"))).scalar()
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
     lt, rt = left.alias("_l"), right.alias("_r")
     cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
@@ -86,7 +92,7 @@ def cohort_retention(feed: DataFrame) -> DataFrame:
     """Share of each (first date, source) cohort active exactly k days later, for
     k = 0 up to the last active date in the log; offsets without activity are 0."""
     days = user_days_with_cohort(feed)
-    last_active = days.select(F.max("event_date")).scalar()
+    last_active = last_active_date(feed)
     counts = (days.groupBy(F.col("first_date").alias("cohort_date"), "source",
                            F.datediff("event_date", "first_date").alias("day_offset"))
               .agg(F.count("*").alias("active_users")))
@@ -101,7 +107,7 @@ def campaign_retention(feed: DataFrame, campaign_day: dt.date = CAMPAIGN_DAY,
     day, against all users first seen on an ordinary baseline day."""
     campaign_day, baseline_day = dates.as_date(campaign_day), dates.as_date(baseline_day)
     days = user_days_with_cohort(feed)
-    last_active = days.select(F.max("event_date")).scalar()
+    last_active = last_active_date(feed)
     on_campaign = F.col("first_date") == F.lit(campaign_day)
     cohorts = F.filter(F.array(
         F.when(on_campaign & (F.col("source") == "ads"),
@@ -130,7 +136,7 @@ def retention_by_campaign(feed: DataFrame, campaigns: DataFrame) -> DataFrame:
     count for several campaigns.
     """
     days = user_days_with_cohort(feed)
-    last_active = days.select(F.max("event_date")).scalar()
+    last_active = last_active_date(feed)
     users = (days.groupBy("user_id", "first_date", "source")
              .agg(F.max(F.col("event_date") == F.date_add("first_date", 1)).alias("_d1"),
                   F.max(F.col("event_date") == F.date_add("first_date", 7)).alias("_d7")))
@@ -159,7 +165,7 @@ def campaign_retention_by_day(feed: DataFrame, campaigns: DataFrame,
     so attaching each day to its campaigns needs no further shuffle of the days.
     """
     days = user_days_with_cohort(feed)
-    last_active = days.select(F.max("event_date")).scalar()
+    last_active = last_active_date(feed)
     run_days = campaigns.select(
         "campaign_id",
         F.explode(dates.date_spine(F.col("start_date"),
