@@ -199,8 +199,9 @@ def weekly_lifecycle(feed: DataFrame) -> DataFrame:
     by_user = Window.partitionBy("user_id")
     marked = (weeks.withColumn("_first_week", F.min("week").over(by_user))
               .withColumn("_next_week", F.lead("week").over(by_user.orderBy("week"))))
-    bounds = weeks.agg(F.min("week").alias("lo"), F.max("week").alias("hi"))
-    first_week, last_week = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    launched = feed.where(dates.since_launch("time"))
+    first_week = launched.select(F.min(dates.utc_week("time"))).scalar()
+    last_week = launched.select(F.max(dates.utc_week("time"))).scalar()
     active = (marked.groupBy("week")
               .agg(F.count_if(F.col("week") == F.col("_first_week")).alias("new_users"),
                    F.count_if(F.col("week") > F.col("_first_week")).alias("old_users")))
