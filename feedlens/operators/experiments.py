@@ -213,8 +213,9 @@ def equal_width_histogram(df: DataFrame, value: str, group: str, bins: int | Non
     are scalar subqueries, evaluated once, not joined to every row.
     """
     vals = df.where(F.col(value).isNotNull())
-    lo = vals.select(F.min(value)).scalar()
-    hi = vals.select(F.max(value)).scalar()
+    # One subquery for both edges, so the input is aggregated once for them.
+    edges = vals.select(F.struct(F.min(value).alias("lo"), F.max(value).alias("hi"))).scalar()
+    lo, hi = edges["lo"], edges["hi"]
     nbins = F.lit(bins) if bins is not None else auto_bins(vals, value)
     width = (hi - lo) / nbins
     bin_of = F.when(hi == lo, F.lit(1)).otherwise(
