@@ -12,9 +12,9 @@ Tests:
 * Mann-Whitney on user CTR, on bucket CTR and on each bucket's 0.9 quantile.
   Ranks come from :func:`feedlens.functions.ranks.counts_below`, which never
   sorts a whole group in one task.
-* A Poisson bootstrap of each group's pooled CTR, with weights derived from a
-  hash of (seed, group, user, replicate), so a seed gives the same replicates
-  under any partitioning.
+* A Poisson bootstrap of each group's pooled CTR.  Units with equal (likes,
+  views) share one Poisson(m) draw per replicate, exact in law and seeded per
+  bin, so a seed gives the same replicates under any partitioning.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -272,13 +274,49 @@ def poisson_weight(seed: int, *keys: Column) -> Column:
 
 
 def poisson_bootstrap(units: DataFrame, replicates: int = REPLICATES,
-                      seed: int = DEFAULT_SEED) -> DataFrame:
+                      seed: int = DEFAULT_SEED, per_unit: bool = False) -> DataFrame:
     """Per (group, replicate): Poisson-weighted likes and views and their ratio.
 
-    Each unit is expanded into ``replicates`` weighted copies and summed per
-    (group, replicate) in the same stage, so only partial sums (at most groups x
-    replicates rows per task) are shuffled.
+    Units with the same (likes, views) are interchangeable, and the sum of m
+    independent Poisson(1) weights is Poisson(m).  So units are first counted per
+    (group, likes, views) bin, and each bin draws one Poisson(m) weight per
+    replicate: the replicates have exactly the law of per-unit weights, at a cost
+    proportional to the distinct bins rather than to the units.  Draws are
+    seeded by (seed, group, likes, views), so a seed gives the same replicates
+    under any partitioning; each task sums its bins per group before the
+    shuffle, which then carries at most groups x replicates rows per task.
+
+    ``per_unit`` instead gives every unit its own hash-derived weight per
+    replicate (units x replicates rows, all on the JVM).
     """
+    if per_unit:
+        return _poisson_bootstrap_per_unit(units, replicates, seed)
+    bins = units.groupBy("exp_group", "likes", "views").agg(F.count("*").alias("units"))
+
+    def draw(batches):
+        sums: dict = {}
+        for pdf in batches:
+            for group, likes, views, m in pdf[["exp_group", "likes", "views", "units"]].itertuples(
+                    index=False, name=None):
+                entropy = [seed & 0xFFFFFFFF, int(group) & 0xFFFFFFFF, int(likes), int(views)]
+                weights = np.random.default_rng(entropy).poisson(int(m), replicates)
+                acc = sums.setdefault(int(group), [np.zeros(replicates, np.int64),
+                                                   np.zeros(replicates, np.int64)])
+                acc[0] += weights * int(likes)
+                acc[1] += weights * int(views)
+        for group, (likes_w, views_w) in sums.items():
+            yield pd.DataFrame({"exp_group": np.full(replicates, group, np.int32),
+                                "replicate": np.arange(1, replicates + 1, dtype=np.int32),
+                                "likes_w": likes_w, "views_w": views_w})
+
+    partial = bins.mapInPandas(
+        draw, "exp_group int, replicate int, likes_w bigint, views_w bigint")
+    return (partial.groupBy("exp_group", "replicate")
+            .agg(F.sum("likes_w").alias("likes_w"), F.sum("views_w").alias("views_w"))
+            .withColumn("ctr", measures.ratio("likes_w", "views_w")))
+
+
+def _poisson_bootstrap_per_unit(units: DataFrame, replicates: int, seed: int) -> DataFrame:
     expanded = units.select("exp_group", "user_id", "likes", "views",
                             F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
     w = poisson_weight(seed, F.col("exp_group"), F.col("user_id"), F.col("replicate"))

@@ -162,10 +162,11 @@ def test_degenerate_tests_are_null(spark):
     assert (m0.n_a, m0.n_b, m0.u) == (0, 0, None)
 
 
-def test_bootstrap_bounds_and_repeatability(spark, sf001):
+@pytest.mark.parametrize("per_unit", [False, True])
+def test_bootstrap_bounds_and_repeatability(spark, sf001, per_unit):
     units = jobs.user_ctr(spark, sf001)
-    reps = ex.poisson_bootstrap(units, 2000, 7).toPandas()
-    again = ex.poisson_bootstrap(units.repartition(3, "likes"), 2000, 7).toPandas()
+    reps = ex.poisson_bootstrap(units, 2000, 7, per_unit).toPandas()
+    again = ex.poisson_bootstrap(units.repartition(3, "likes"), 2000, 7, per_unit).toPandas()
     key = ["exp_group", "replicate"]
     assert reps.sort_values(key).reset_index(drop=True).equals(
         again.sort_values(key).reset_index(drop=True))
