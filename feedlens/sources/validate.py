@@ -2,8 +2,9 @@
 
 Each row is checked against an ordered list of rules and tagged with the first
 rule it breaks (``reason`` is NULL for a valid row).  Valid rows go to a clean
-table partitioned by event date; failing rows, unchanged and with their reason,
-go to a quarantine table.  Valid plus quarantined rows are exactly the input.
+table and failing rows, unchanged and with their reason, to a quarantine table,
+both partitioned by event date and written in one pass.  Valid plus
+quarantined rows are exactly the input.
 """
 
 from __future__ import annotations
@@ -48,18 +49,20 @@ def with_reason(df: DataFrame, rules: list[tuple[str, Column]]) -> DataFrame:
     return df.withColumn("reason", reason)
 
 
-def store_split(checked: DataFrame, clean_location: str, quarantine_location: str) -> None:
-    """Write valid rows (partitioned by event date) and failing rows with reasons.
+def store_split(checked: DataFrame, location: str) -> None:
+    """Write every checked row once, into ``status=clean`` or ``status=quarantine``
+    under ``location``, each partitioned by event date.
 
-    Both tables are replaced as a whole: the validated read covers the whole log.
+    ``<location>/status=clean`` is the clean table and
+    ``<location>/status=quarantine`` the quarantine with reasons.  One scan of
+    the log and one write produce both, with nothing cached; the table is
+    replaced as a whole, since the validated read covers the whole log.
     """
-    checked = checked.persist()
-    clean = (checked.where(F.col("reason").isNull()).drop("reason")
-             .withColumn("event_date", dates.utc_date("time")))
-    (sinks.clustered_for_write(clean, "event_date", "user_id")
-     .write.mode("overwrite").partitionBy("event_date").parquet(clean_location))
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_location)
-    checked.unpersist()
+    rows = (checked
+            .withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+            .withColumn("event_date", dates.utc_date("time")))
+    (sinks.clustered_for_write(rows, "event_date", "user_id")
+     .write.mode("overwrite").partitionBy("status", "event_date").parquet(location))
 
 
 def _validated(spark: SparkSession, data_dir: str, name: str, rules, output_dir: str | None,
@@ -69,20 +72,16 @@ def _validated(spark: SparkSession, data_dir: str, name: str, rules, output_dir:
     tables.check_schema(raw, declared, name)
     checked = with_reason(raw.select([f.name for f in declared.fields]), rules)
     output_dir = output_dir or session.default_output_dir(spark, job, data_dir)
-    store_split(checked, f"{output_dir}/clean", f"{output_dir}/quarantine")
-    return read_split(spark, f"{output_dir}/clean", f"{output_dir}/quarantine", declared)
+    store_split(checked, output_dir)
+    return read_split(spark, output_dir, declared)
 
 
-def read_split(spark: SparkSession, clean_location: str, quarantine_location: str,
-               declared) -> DataFrame:
-    """Valid and quarantined rows read back as one table with ``reason``."""
+def read_split(spark: SparkSession, location: str, declared) -> DataFrame:
+    """Clean and quarantined rows read back as one table with ``reason``."""
     columns = [f.name for f in declared.fields]
-    clean_schema = T.StructType(list(declared.fields)).add("event_date", "date")
-    clean = (spark.read.schema(clean_schema).parquet(clean_location)
-             .select(*columns, F.lit(None).cast("string").alias("reason")))
-    bad = (spark.read.schema(T.StructType(list(declared.fields)).add("reason", "string"))
-           .parquet(quarantine_location))
-    return clean.unionByName(bad.select(*columns, "reason"))
+    stored = T.StructType(list(declared.fields)).add("reason", "string") \
+        .add("status", "string").add("event_date", "date")
+    return spark.read.schema(stored).parquet(location).select(*columns, "reason")
 
 
 def feed_log_read_validated(spark: SparkSession, data_dir: str,

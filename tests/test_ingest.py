@@ -23,10 +23,12 @@ def test_validated_matches_sql(spark, data_root, scratch, job, sql, which):
     out = f"{scratch}/validated_{job.__name__}_{which}"
     got = job(spark, data_dir, out)
     assert_same(got, data_dir, sql)
-    clean = spark.read.parquet(f"{out}/clean").count()
-    quarantined = spark.read.parquet(f"{out}/quarantine")
-    assert clean + quarantined.count() == got.count()
+    clean = spark.read.parquet(f"{out}/status=clean")
+    quarantined = spark.read.parquet(f"{out}/status=quarantine")
+    assert clean.count() + quarantined.count() == got.count()
+    assert clean.where(F.col("reason").isNotNull()).count() == 0
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+    assert "event_date" in clean.columns
 
 
 def test_type_change_fails(spark, scratch):
