@@ -49,6 +49,11 @@ def kpi_trend_panels(spark: SparkSession, data_dir: str,
     return kpi.kpi_trend_panels(kpi.kpi_last_days(feed, run_date, 7))
 
 
+def stickiness_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DAU, WAU, MAU and DAU/MAU per event date of the feed log."""
+    return kpi.stickiness_daily(tables.scan_feed(spark, data_dir))
+
+
 def approx_dau_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based DAU per date with exact views and likes."""
     return kpi.approx_dau_daily(tables.scan_feed(spark, data_dir))

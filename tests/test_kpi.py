@@ -21,6 +21,7 @@ UTC = dt.timezone.utc
     (reporting.kpi_last_7_days, kpi.KPI_LAST_7_DAYS_SQL),
     (reporting.kpi_trend_panels, kpi.KPI_TREND_PANELS_SQL),
     (reporting.kpi_report_text, kpi.KPI_REPORT_TEXT_SQL),
+    (reporting.stickiness_daily, kpi.STICKINESS_DAILY_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_kpi_matches_sql(spark, data_root, job, sql, which):
