@@ -115,11 +115,12 @@ class PageTree(HTMLParser):
                 for tag, names, n, m in zip(self.tags, self.names, length, linked)]
 
 
-def marginals(parent: list[int], own: list[float], agree: tuple[float, float]) -> tuple[list[float], list[tuple]]:
-    """Log-odds of every element, and for each edge the chance that both ends are (main, other).
+def marginals(parent: list[int], own: list[float], agree: tuple[float, float]) -> tuple[list[float], ...]:
+    """Log-odds of every element, given all of the page.
 
-    ``own`` holds each element's log-odds by itself.  ``agree`` is what parent and child gain if both
-    are main text, and if neither is.
+    ``own`` holds each element's log-odds by itself; parents come before children.  ``agree`` is what
+    parent and child gain if both are main text, and if neither is.  Also returned are the log-odds
+    of each element without its parent, and of each parent without that child.
     """
     both, neither = math.exp(agree[0]), math.exp(agree[1])
 
@@ -127,18 +128,17 @@ def marginals(parent: list[int], own: list[float], agree: tuple[float, float]) -
         odds = math.exp(max(-500.0, min(500.0, odds)))
         return math.log((odds * both + 1) / (odds + neither))
 
-    up, inner = [0.0] * len(own), list(own)
-    for k in range(len(own) - 1, 0, -1):
-        up[k] = passed(inner[k])
-        inner[parent[k]] += up[k]
-    full, edges = list(inner), []
-    for k in range(1, len(own)):
-        above = full[parent[k]] - up[k]
-        full[k] = inner[k] + passed(above)
-        a, b = (math.exp(max(-200.0, min(200.0, x))) for x in (above, inner[k]))
-        total = a * b * both + a + b + neither
-        edges.append((a * b * both / total, neither / total))
-    return full, edges
+    up, inner, above = [0.0] * len(own), list(own), [0.0] * len(own)
+    for k in range(len(own) - 1, -1, -1):
+        if parent[k] >= 0:
+            up[k] = passed(inner[k])
+            inner[parent[k]] += up[k]
+    full = list(inner)
+    for k in range(len(own)):
+        if parent[k] >= 0:
+            above[k] = full[parent[k]] - up[k]
+            full[k] = inner[k] + passed(above[k])
+    return full, inner, above
 
 
 class TreeModel:
@@ -162,36 +162,39 @@ class TreeModel:
         return "\n".join(filter(None, lines))
 
 
-def train(pages: Iterable[str], steps: int = 150, rate: float = 0.4) -> TreeModel:
+def train(pages: Iterable[str], steps: int = 400, rate: float = 0.4) -> TreeModel:
     """Maximise the likelihood of marked pages.
 
     In a marked page, ``data-main="yes"`` or ``"no"`` on an element holds for all below it, up to
     the next mark.
     """
-    known = []
+    parent, label, row, feature = [], [], [], []
+    names: dict[str, int] = {}
     for html in pages:
-        tree = PageTree(html)
-        label = [0] * len(tree.tags)
-        for k in range(1, len(label)):
-            label[k] = label[tree.parent[k]] if tree.marks[k] is None else int(tree.marks[k] == "yes")
-        known.append((tree.parent, tree.features(), label))
-    names = {name: k for k, name in enumerate(sorted({n for _, f, _ in known for own in f for n in own}))}
-    weights, moved = np.zeros(len(names) + 2), np.full(len(names) + 2, 1e-6)
+        tree, first = PageTree(html), len(parent)
+        for above, mark, has in zip(tree.parent, tree.marks, tree.features()):
+            label.append(mark == "yes" if mark else above >= 0 and label[first + above])
+            row += [len(parent)] * len(has)
+            feature += [names.setdefault(name, len(names)) for name in has]
+            parent.append(first + above if above >= 0 else -1)
+    truth, up = np.array(label, dtype=float), np.array(parent)
+    child = np.flatnonzero(up >= 0)
+    met = np.array([(truth[child] * truth[up[child]]).sum(), ((1 - truth[child]) * (1 - truth[up[child]])).sum()])
+    weights, agree = np.zeros(len(names)), np.zeros(2)
+    moved, met_moved = np.full(len(names), 1e-6), np.full(2, 1e-6)
     for _ in range(steps):
-        slope = 0.02 * weights
-        for parent, features, label in known:
-            own = [sum(weights[names[n]] for n in has) for has in features]
-            odds, edges = marginals(parent, own, (weights[-2], weights[-1]))
-            for has, guess, truth in zip(features, odds, label):
-                error = 1 / (1 + math.exp(-max(-50.0, min(50.0, guess)))) - truth
-                for name in has:
-                    slope[names[name]] += error
-            for k, (both, neither) in enumerate(edges, start=1):
-                slope[-2] += both - (label[k] and label[parent[k]])
-                slope[-1] += neither - (not label[k] and not label[parent[k]])
+        own = np.bincount(row, weights[feature], len(parent))
+        full, inner, above = (np.clip(x, -200, 200) for x in marginals(parent, own.tolist(), tuple(agree)))
+        error = 1 / (1 + np.exp(-full)) - truth
+        slope = np.bincount(feature, error[row], len(names)) + 0.02 * weights
+        a, b = np.exp(above[child]), np.exp(inner[child])
+        joint = np.stack((a * b * np.exp(agree[0]), np.full(len(a), np.exp(agree[1]))))
+        met_slope = (joint / (joint.sum(axis=0) + a + b)).sum(axis=1) - met
         moved += slope ** 2
+        met_moved += met_slope ** 2
         weights -= rate * slope / np.sqrt(moved)
-    return TreeModel({name: float(weights[k]) for name, k in names.items()}, (float(weights[-2]), float(weights[-1])))
+        agree -= rate * met_slope / np.sqrt(met_moved)
+    return TreeModel({name: float(weights[k]) for name, k in names.items()}, (float(agree[0]), float(agree[1])))
 
 
 #: Parts around the main text of the marked pages, as opening tag and words of text; * is a link.
@@ -209,10 +212,10 @@ MAIN = ("<article>", "<main>", "<div class='content'>", "<div id='content' class
         "<section class='story text'>", "<td class='content'>")
 
 
-def marked_pages(count: int = 60, seed: int = 2) -> list[str]:
+def marked_pages(count: int = 200, seed: int = 2) -> list[str]:
     """Made-up pages of common layouts with their main text marked.
 
-    Each has a title and paragraphs of any length in one of the usual containers, some of them with
+    Each has paragraphs of any length, often with a title, in one of the usual containers, some of them with
     an advert, form or notice between the paragraphs, and a choice of other parts around it.
     """
     rng = np.random.default_rng(seed)
@@ -235,12 +238,12 @@ def marked_pages(count: int = 60, seed: int = 2) -> list[str]:
     for k in range(count):
         start = MAIN[k % len(MAIN)]
         tag = start[1:].split()[0].rstrip(">")
-        parts = [f"<h1>{words(1, 12)}</h1>"]
-        for _ in range(rng.integers(1, 9)):
-            kind = ("p", "p", "p", "h2", "blockquote", "li", "pre")[rng.integers(7)]
+        parts = [f"<h1>{words(1, 12)}</h1>"] if rng.random() < 0.6 else []
+        for _ in range(rng.choice((1, 1, 1, 1, 2, 3, 5, 8))):
+            kind = ("p", "p", "p", "p", "p", "p", "h2", "blockquote", "li", "pre")[rng.integers(10)]
             text = f"<{kind}>{words(1, 9) if rng.random() < 0.4 else words(9, 200)}</{kind}>"
             parts.append(f"<ul>{text * 3}</ul>" if kind == "li" else text)
-            if rng.random() < 0.1:
+            if rng.random() < 0.3:
                 parts.append(around(("advert", "form", "notice", "side")[rng.integers(4)]))
         before = [around(kind) for kind in ("notice", "head", "menu", "advert") if rng.random() < 0.6]
         after = [around(kind) for kind in ("side", "form", "comments", "foot") if rng.random() < 0.6]
