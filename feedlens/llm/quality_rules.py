@@ -72,13 +72,15 @@ def fit(texts: list[str], labels: np.ndarray, steps: int = 120, rate: float = 2.
         data, offsets = text_bytes(part.column("text"))
         for kind, (row, bucket) in zip(kinds, features(data, offsets, find_words(data, offsets))):
             pair, count = np.unique((row + first) * BUCKETS + bucket, return_counts=True)
-            kind.append((pair // BUCKETS, pair % BUCKETS, count))
+            kind.append(((pair // BUCKETS).astype(np.int32), (pair % BUCKETS).astype(np.int32), count.astype(np.float32)))
         first += part.num_rows
     rows = len(texts)
     shares = []
     for kind in kinds:
         row, bucket, count = (np.concatenate(x) for x in zip(*kind))
-        shares.append((row, bucket, count / np.maximum(np.bincount(row, count, rows), 1)[row]))
+        kind.clear()
+        count /= np.maximum(np.bincount(row, count, rows), 1)[row].astype(np.float32)
+        shares.append((row, bucket, count))
     learn = np.arange(rows) % 5 != 0
     weights, moved = np.zeros((KINDS, BUCKETS)), np.zeros((KINDS, BUCKETS))
     bias = 0.0
