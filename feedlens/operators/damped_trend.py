@@ -197,12 +197,15 @@ def sample_posterior(y, theta: float, x=None, warmup: int = 2000, draws: int = 1
     """
     y = np.asarray(y, dtype=float)
     x_arr = None if x is None else np.asarray(x, dtype=float)
+    # One prior for series of any size: the chain runs on the series in units of its own scale.
+    unit = float(np.sqrt(np.mean(y ** 2))) or 1.0
+    y = y / unit
     use_beta = x_arr is not None and np.any(x_arr)
     start = fit_map(y, theta, x_arr)
     rng = np.random.default_rng(seed)
     state = np.array([start.alpha, start.gamma, start.beta if use_beta else 0.0,
                       math.log(max(start.sigma, 1e-6))])
-    scale_y = max(float(np.std(y)), 1.0)
+    scale_y = max(float(np.std(y)), 1e-3)
     steps = np.array([0.05, 0.05, 0.1 * scale_y if use_beta else 0.0, 0.1])
     # Spread chains: jitter the start within the prior's support.
     state[:2] = np.clip(state[:2] + rng.normal(0, 0.05, 2), 0.01, 0.99)
@@ -223,8 +226,8 @@ def sample_posterior(y, theta: float, x=None, warmup: int = 2000, draws: int = 1
             accepted = 0
         if it >= warmup:
             kept[it - warmup] = state
-    return {"alpha": kept[:, 0], "gamma": kept[:, 1], "beta": kept[:, 2],
-            "obs_sigma": np.exp(kept[:, 3])}
+    return {"alpha": kept[:, 0], "gamma": kept[:, 1], "beta": kept[:, 2] * unit,
+            "obs_sigma": np.exp(kept[:, 3]) * unit}
 
 
 def draw_forecasts(y, theta: float, samples: dict[str, np.ndarray], horizon: int,

@@ -39,10 +39,6 @@ REPLICATES = 2000
 DEFAULT_SEED = 20260102
 
 
-class ExperimentSplitError(ValueError):
-    """An experiment group that the analysis compares has no units."""
-
-
 def experiment_units(feed: DataFrame, first: dt.date = DEFAULT_WINDOW[0],
                      last: dt.date = DEFAULT_WINDOW[1], a: int = CONTROL, b: int = TREATMENT,
                      by: list[str] | tuple = ()) -> DataFrame:
@@ -66,14 +62,6 @@ def group_sizes(units: DataFrame) -> DataFrame:
                  F.sum("likes").alias("likes"), F.sum("views").alias("views")))
 
 
-def check_split(sizes: DataFrame, a: int = CONTROL, b: int = TREATMENT) -> None:
-    """Raise :class:`ExperimentSplitError` unless both compared groups have units."""
-    present = {r.exp_group for r in sizes.where(F.col("units") > 0).select("exp_group").collect()}
-    missing = [g for g in (a, b) if g not in present]
-    if missing:
-        raise ExperimentSplitError(f"groups without units: {missing}")
-
-
 def pooled_ctr(units: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Per group: total likes over total views (not the mean of user CTRs)."""
     return (units.groupBy(*by, "exp_group")
@@ -111,16 +99,19 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float = QUANTI
             .select(*keys, F.col(value).alias("quantile")))
 
 
+def pooled_bucket_ctr(units: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Per (group, bucket): units and pooled bucket CTR."""
+    return (with_buckets(units, buckets).groupBy("exp_group", "bucket")
+            .agg(F.count("*").alias("units"), F.sum("likes").alias("_likes"),
+                 F.sum("views").alias("_views"))
+            .select("exp_group", "bucket", "units",
+                    measures.ratio("_likes", "_views").alias("bucket_ctr")))
+
+
 def bucket_ctr(units: DataFrame, buckets: int = BUCKETS, q: float = QUANTILE) -> DataFrame:
-    """Per (group, bucket): units, pooled bucket CTR and the exact ``q`` quantile of
-    user CTR (``ctr9``)."""
-    bucketed = with_buckets(units, buckets)
-    pooled = (bucketed.groupBy("exp_group", "bucket")
-              .agg(F.count("*").alias("units"), F.sum("likes").alias("_likes"),
-                   F.sum("views").alias("_views"))
-              .withColumn("bucket_ctr", measures.ratio("_likes", "_views")))
-    quantiles = exact_quantile(bucketed, ["exp_group", "bucket"], "ctr", q)
-    return (pooled.join(quantiles, ["exp_group", "bucket"], "left")
+    """:func:`pooled_bucket_ctr` with the exact ``q`` quantile of user CTR (``ctr9``)."""
+    quantiles = exact_quantile(with_buckets(units, buckets), ["exp_group", "bucket"], "ctr", q)
+    return (pooled_bucket_ctr(units, buckets).join(quantiles, ["exp_group", "bucket"], "left")
             .select("exp_group", "bucket", "units", "bucket_ctr",
                     F.col("quantile").alias("ctr9")))
 
@@ -245,36 +236,8 @@ def bucket_ctr_histogram(buckets: DataFrame, bins: int = 20) -> DataFrame:
     return equal_width_histogram(present, "bucket_ctr", "exp_group", bins, "buckets")
 
 
-def _poisson1_cdf(limit: float = 2.0 ** -53) -> list[float]:
-    """Cumulative Poisson(1) probabilities P(W <= k), k = 0, 1, ... until the tail
-    falls below ``limit``."""
-    cdf, term, k = [], math.exp(-1.0), 0
-    total = 0.0
-    while True:
-        total += term
-        cdf.append(total)
-        if 1.0 - total < limit or k > 40:
-            return cdf
-        k += 1
-        term /= k
-
-
-def poisson_weight(seed: int, *keys: Column) -> Column:
-    """A Poisson(1) draw that is a pure function of ``seed`` and ``keys``.
-
-    A 64-bit hash gives a uniform u in [0, 1) from its top 53 bits; the weight is
-    the number of CDF steps at or below u (inversion sampling).
-    """
-    h = F.xxhash64(F.lit(seed).cast("long"), *keys)
-    u = F.shiftrightunsigned(h, 11).cast("double") / float(2 ** 53)
-    weight = F.lit(0)
-    for threshold in _poisson1_cdf():
-        weight = weight + (u >= F.lit(threshold)).cast("int")
-    return weight
-
-
 def poisson_bootstrap(units: DataFrame, replicates: int = REPLICATES,
-                      seed: int = DEFAULT_SEED, per_unit: bool = False) -> DataFrame:
+                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Per (group, replicate): Poisson-weighted likes and views and their ratio.
 
     Units with the same (likes, views) are interchangeable, and the sum of m
@@ -285,13 +248,11 @@ def poisson_bootstrap(units: DataFrame, replicates: int = REPLICATES,
     seeded by (seed, group, likes, views), so a seed gives the same replicates
     under any partitioning; each task sums its bins per group before the
     shuffle, which then carries at most groups x replicates rows per task.
-
-    ``per_unit`` instead gives every unit its own hash-derived weight per
-    replicate (units x replicates rows, all on the JVM).
     """
-    if per_unit:
-        return _poisson_bootstrap_per_unit(units, replicates, seed)
-    bins = units.groupBy("exp_group", "likes", "views").agg(F.count("*").alias("units"))
+    # The bins are few bytes but heavy work: an explicit count keeps them on all cores.
+    tasks = units.sparkSession.sparkContext.defaultParallelism
+    bins = (units.groupBy("exp_group", "likes", "views").agg(F.count("*").alias("units"))
+            .repartition(tasks, "exp_group", "likes", "views"))
 
     def draw(batches):
         sums: dict = {}
@@ -316,16 +277,6 @@ def poisson_bootstrap(units: DataFrame, replicates: int = REPLICATES,
             .withColumn("ctr", measures.ratio("likes_w", "views_w")))
 
 
-def _poisson_bootstrap_per_unit(units: DataFrame, replicates: int, seed: int) -> DataFrame:
-    expanded = units.select("exp_group", "user_id", "likes", "views",
-                            F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    w = poisson_weight(seed, F.col("exp_group"), F.col("user_id"), F.col("replicate"))
-    return (expanded.groupBy("exp_group", "replicate")
-            .agg(F.sum(w * F.col("likes")).cast("long").alias("likes_w"),
-                 F.sum(w * F.col("views")).cast("long").alias("views_w"))
-            .withColumn("ctr", measures.ratio("likes_w", "views_w")))
-
-
 def bootstrap_difference(replicates: DataFrame, a: int = CONTROL,
                          b: int = TREATMENT) -> DataFrame:
     """Treatment-minus-control pooled CTR over replicates: count, mean, 2.5% and
@@ -401,7 +352,9 @@ def experiment_units_all(feed: DataFrame, experiments: DataFrame) -> DataFrame:
                             F.col("start_date"),
                             F.coalesce(F.col("end_date"), last_date))).alias("event_date"))
                 .select("exp_id", "_g.exp_group", "_g.role", "event_date"))
-    rows = (feed.where(F.col("exp_group").isNotNull())
+    # One row from a small table: the start date reaches the scan as a plain time filter.
+    start = experiments.agg(F.min("start_date")).first()[0]
+    rows = (feed.where(F.col("exp_group").isNotNull() & dates.between_dates("time", start, None))
             .select("exp_group", dates.utc_date("time").alias("event_date"), "user_id", "action"))
     # The calendar is tiny next to the log, so this join is normally planned as a
     # broadcast: rows outside every window are dropped map-side and the only

@@ -44,6 +44,13 @@ def kpi_daily(feed: DataFrame, first: dt.date | None = None,
     return _with_ctr(daily).select(*KPI_COLUMNS)
 
 
+def kpi_daily_by_segment(feed: DataFrame) -> DataFrame:
+    """KPIs per UTC event date, OS and acquisition source, as stored (null is a value)."""
+    daily = (feed.groupBy(dates.utc_date("time").alias("date"), "os", "source")
+             .agg(*_kpi_aggs()))
+    return _with_ctr(daily).select("date", "os", "source", *KPI_COLUMNS[1:])
+
+
 def kpi_for_day(feed: DataFrame, day: dt.date) -> DataFrame:
     """Exactly one KPI row for ``day``; a day without rows gives zeros and NULL CTR."""
     day = dates.as_date(day)
@@ -161,6 +168,16 @@ SELECT {_UTC_DATE} AS date,
 FROM feed_actions GROUP BY 1
 """
 
+KPI_DAILY_BY_SEGMENT_SQL = f"""
+SELECT {_UTC_DATE} AS date, os, source,
+       COUNT(DISTINCT user_id) AS dau,
+       CAST(COUNT(*) FILTER (WHERE action = 'view') AS BIGINT) AS views,
+       CAST(COUNT(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
+       CAST(COUNT(*) FILTER (WHERE action = 'like') AS DOUBLE)
+         / NULLIF(COUNT(*) FILTER (WHERE action = 'view'), 0) AS ctr
+FROM feed_actions GROUP BY 1, 2, 3
+"""
+
 STICKINESS_DAILY_SQL = f"""
 WITH ud AS (SELECT DISTINCT user_id, {_UTC_DATE} AS d FROM feed_actions),
 dd AS (SELECT DISTINCT d FROM ud)

@@ -84,9 +84,11 @@ def read_slice_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def ensure_slice_table(spark: SparkSession, location: str) -> None:
-    """Create the slice table at ``location`` if absent (an empty, partitioned table)."""
-    (spark.createDataFrame([], schemas.DAILY_SLICES)
-     .write.mode("append").partitionBy("event_date").parquet(location))
+    """Create the folder of the slice table if absent; an empty folder is an empty table.
+
+    No write job runs, so loads of different dates may start at the same time.
+    """
+    session.make_folder(spark, location)
 
 
 def load_slices(spark: SparkSession, data_dir: str, first: dt.date, last: dt.date,

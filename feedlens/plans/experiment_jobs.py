@@ -64,7 +64,7 @@ def ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """20-bin histogram of bucket CTR per group with shared edges."""
-    return ex.bucket_ctr_histogram(ex.bucket_ctr(_units(spark, data_dir)))
+    return ex.bucket_ctr_histogram(ex.pooled_bucket_ctr(_units(spark, data_dir)))
 
 
 def welch_ttest_user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +86,13 @@ def smoothed_ctr_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_ctr_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t-test on bucket CTR over 50 hash buckets."""
-    return ex.welch_test(ex.bucket_ctr(_units(spark, data_dir)), "bucket_ctr", "exp_group",
+    return ex.welch_test(ex.pooled_bucket_ctr(_units(spark, data_dir)), "bucket_ctr", "exp_group",
                          ex.CONTROL, ex.TREATMENT)
 
 
 def bucket_ctr_mann_whitney(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Whitney test on bucket CTR over 50 hash buckets."""
-    return ex.mann_whitney_test(ex.bucket_ctr(_units(spark, data_dir)), "bucket_ctr",
+    return ex.mann_whitney_test(ex.pooled_bucket_ctr(_units(spark, data_dir)), "bucket_ctr",
                                 "exp_group", ex.CONTROL, ex.TREATMENT, bounded=True)
 
 
@@ -119,13 +119,17 @@ def ctr_experiment_analysis(spark: SparkSession, data_dir: str,
                             first: dt.date = WINDOW[0], last: dt.date = WINDOW[1],
                             a: int = ex.CONTROL, b: int = ex.TREATMENT,
                             seed: int = ex.DEFAULT_SEED) -> DataFrame:
-    """The A/B analysis job: checks the split, then one row per test with its verdict.
+    """The A/B analysis job: one row per test with its verdict.
 
-    Units are computed once and kept for the seven tests.
+    Units are computed once for the seven tests and released afterwards, so later
+    queries read the log anew.  If a group has no units, its tests have null results.
     """
     units = _units(spark, data_dir, first, last, a, b).persist()
-    ex.check_split(ex.group_sizes(units), a, b)
-    return ex.ctr_experiment_analysis(units, a, b, seed=seed)
+    try:
+        tests = ex.ctr_experiment_analysis(units, a, b, seed=seed)
+        return spark.createDataFrame(tests.collect(), tests.schema)
+    finally:
+        units.unpersist()
 
 
 def all_experiments_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

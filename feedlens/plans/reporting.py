@@ -24,6 +24,11 @@ def kpi_daily_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpi.kpi_daily(tables.scan_feed(spark, data_dir))
 
 
+def kpi_daily_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs per event date, OS and source: the breakdown behind the daily report."""
+    return kpi.kpi_daily_by_segment(tables.scan_feed(spark, data_dir))
+
+
 def kpi_yesterday(spark: SparkSession, data_dir: str,
                   run_date: dt.date = kpi.DEFAULT_RUN_DATE) -> DataFrame:
     """One KPI row for the day before the run date."""

@@ -46,6 +46,21 @@ def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads.
+
+    Other errors, such as a store that can't be reached, are raised.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, and those above it, unless it exists."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     """The session's table warehouse, the shared home of managed output tables."""
     return spark.conf.get("spark.sql.warehouse.dir")
@@ -63,6 +78,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         return configured
     fallback = _join(warehouse_dir(spark), "_checkpoints")
+    if fallback.startswith(("file:", "/")) and not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir() or fallback
 

@@ -31,12 +31,12 @@ PARSED_SCHEMA = ", ".join(["dump_id bigint", "line_no int", *[f"{c} {k}" for c,
                            "reason string"])
 BYTE_ORDER_MARK = "\ufeff"
 
-_INTEGER = r"^-?[0-9]+$"
-_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INTEGER = r"^-?[0-9]+\z"
+_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -92,74 +92,67 @@ def parse_lines(lines: DataFrame, header_rows: DataFrame | None = None) -> DataF
                               "reason")
 
 
-def _ledger(spark: SparkSession, location: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(location)
-    except Exception:
-        # No export has been loaded yet.
-        return None
+def _ledger(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Loaded exports, each with the batch that loaded it."""
+    return _stored(spark, f"{output_dir}/loaded", "dump_id bigint, batch bigint")
+
+
+def _stored(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The table at ``location``; no rows if it does not exist."""
+    if not session.path_exists(spark, location):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(location)
 
 
 def ingest_dumps(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
     """Append the exports not loaded before to the ingested feed log.
 
-    Valid rows go to ``<output_dir>/feed_log`` and failing lines, with their raw
-    text and reason, to ``<output_dir>/quarantine``; both are partitioned by the
-    export's UTC date.  A load rewrites whole export-date partitions (every
-    export of a touched date is parsed again), then records the new exports in
-    ``<output_dir>/loaded``.  A load stopped at any point and run again therefore
-    leaves each export in the tables exactly once.  Returns all stored rows.
+    Only new exports are parsed.  Valid rows go to ``<output_dir>/feed_log`` and failing
+    lines, with their raw text and reason, to ``<output_dir>/quarantine``; both are
+    partitioned by the export's UTC date and by batch, the number of exports loaded
+    before.  At last the new exports are recorded with their batch in
+    ``<output_dir>/loaded``.  Rows count as stored only if the record names their export and
+    batch, so a load stopped at any point and run again leaves each export in the
+    tables exactly once.  Returns all stored rows.
     """
-    ledger = _ledger(spark, f"{output_dir}/loaded")
-    exports = lines.select("dump_id", dates.utc_date("exported_at").alias("export_date")).distinct()
-    new = exports.join(ledger, "dump_id", "left_anti") if ledger is not None else exports
-    new = new.persist()
-    touched = [r.export_date for r in new.select("export_date").distinct().collect()]
-    if touched:
-        in_dates = lines.where(dates.utc_date("exported_at").isin(touched))
-        parsed = (parse_lines(in_dates)
-                  .withColumn("export_date", dates.utc_date("exported_at"))
-                  .persist())
-        good = parsed.where(F.col("reason").isNull()).select(
-            "dump_id", "line_no", *[c for c, _ in DUMP_COLUMNS],
-            F.col("exported_at").alias("inserted_at"), "export_date")
-        bad = parsed.where(F.col("reason").isNotNull()).select(
-            "dump_id", "line_no", "line", "reason", "export_date")
-        sinks.replace_partitions(good, f"{output_dir}/feed_log", "export_date", touched,
-                                 spread_by=("dump_id", "line_no"))
-        sinks.replace_partitions(bad, f"{output_dir}/quarantine", "export_date", touched,
-                                 spread_by=("dump_id", "line_no"))
-        new.select("dump_id").write.mode("append").parquet(f"{output_dir}/loaded")
-        parsed.unpersist()
-    new.unpersist()
-    return stored_dump_rows(spark, output_dir)
-
-
-def stored_dump_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The ingested rows and quarantined lines in the parsed-line layout."""
-    typed_cols = [c for c, _ in DUMP_COLUMNS]
-    parts = []
+    ledger = _ledger(spark, output_dir)
+    batch = ledger.count()
+    new = lines.select("dump_id").distinct().join(ledger, "dump_id", "left_anti").persist()
     try:
-        good = spark.read.parquet(f"{output_dir}/feed_log")
-        parts.append(good.select("dump_id", "line_no", *typed_cols,
-                                 F.lit(None).cast("string").alias("reason")))
-    except Exception:
-        # Nothing valid stored yet.
-        pass
-    try:
-        bad = spark.read.parquet(f"{output_dir}/quarantine")
-        parts.append(bad.select("dump_id", "line_no",
-                                *[F.lit(None).cast(k).alias(c) for c, k in DUMP_COLUMNS],
-                                "reason"))
-    except Exception:
-        # Nothing quarantined yet.
-        pass
-    if not parts:
-        return spark.createDataFrame([], PARSED_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*PARSED_COLUMNS)
+        if not new.isEmpty():
+            parsed = (parse_lines(lines.join(new, "dump_id", "left_semi"))
+                      .withColumn("export_date", dates.utc_date("exported_at"))
+                      .withColumn("batch", F.lit(batch).cast("long")))
+            good = parsed.where(F.col("reason").isNull()).select(
+                "dump_id", "line_no", *[c for c, _ in DUMP_COLUMNS],
+                F.col("exported_at").alias("inserted_at"), "export_date", "batch")
+            bad = parsed.where(F.col("reason").isNotNull()).select(
+                "dump_id", "line_no", "line", "reason", "export_date", "batch")
+            for name, rows in (("feed_log", good), ("quarantine", bad)):
+                (sinks.clustered_for_write(rows, "export_date")
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("export_date", "batch").parquet(f"{output_dir}/{name}"))
+            (new.select("dump_id", F.lit(batch).cast("long").alias("batch"))
+             .write.mode("append").parquet(f"{output_dir}/loaded"))
+    finally:
+        new.unpersist()
+    loaded = _ledger(spark, output_dir)
+    return stored_dump_rows(spark, output_dir, loaded)
+
+
+def stored_dump_rows(spark: SparkSession, output_dir: str,
+                     loaded: DataFrame | None = None) -> DataFrame:
+    """The ingested rows and quarantined lines in the parsed-line layout.
+
+    ``loaded`` (dump_id, batch) limits them to recorded exports.
+    """
+    typed = ", ".join(f"{c} {k}" for c, k in DUMP_COLUMNS)
+    good = _stored(spark, f"{output_dir}/feed_log", f"dump_id bigint, line_no int, {typed}, batch bigint")
+    bad = _stored(spark, f"{output_dir}/quarantine", "dump_id bigint, line_no int, reason string, batch bigint")
+    rows = good.unionByName(bad, allowMissingColumns=True)
+    if loaded is not None:
+        rows = rows.join(loaded, ["dump_id", "batch"], "left_semi")
+    return rows.select(*PARSED_COLUMNS)
 
 
 def feed_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -31,11 +31,9 @@ def _marks(spark: SparkSession, location: str) -> DataFrame:
 
 def last_mark(spark: SparkSession, location: str):
     """The ``inserted_at`` (epoch microseconds) up to which rows are landed, or None."""
-    try:
-        return _marks(spark, f"{location}/marks").agg(F.max("loaded_until_micros")).first()[0]
-    except Exception:
-        # No run has stored a mark yet.
+    if not session.path_exists(spark, f"{location}/marks"):
         return None
+    return _marks(spark, f"{location}/marks").agg(F.max("loaded_until_micros")).first()[0]
 
 
 def land_new_rows(spark: SparkSession, feed: DataFrame, location: str) -> int:
@@ -50,7 +48,7 @@ def land_new_rows(spark: SparkSession, feed: DataFrame, location: str) -> int:
     rows = (pending.where(~after(upper))
             .withColumn("event_date", dates.utc_date("time"))
             .withColumn("batch", F.lit(batch)))
-    (sinks.clustered_for_write(rows, "event_date", "user_id")
+    (sinks.clustered_for_write(rows, "event_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "batch").parquet(f"{location}/rows"))
     store_mark(spark, location, batch, upper)

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens import session
+
 
 def _existing_partitions(spark: SparkSession, location: str, column: str, schema,
                          candidates: set[str]) -> set[str]:
@@ -20,19 +22,16 @@ def _existing_partitions(spark: SparkSession, location: str, column: str, schema
     The filter on the partition column prunes the scan to those partitions, so
     the work is bounded by the load's own dates, not by the table's size.
     """
-    try:
-        table = spark.read.schema(schema).parquet(location)
-        rows = (table.where(F.col(column).cast("string").isin(sorted(candidates)))
-                .select(column).distinct().collect())
-    except Exception:
-        # No table at the location yet.
+    if not session.path_exists(spark, location):
         return set()
+    table = spark.read.schema(schema).parquet(location)
+    rows = (table.where(F.col(column).cast("string").isin(sorted(candidates)))
+            .select(column).distinct().collect())
     return {str(r[0]) for r in rows}
 
 
 def replace_partitions(df: DataFrame, location: str, column: str,
-                       in_scope: list | None = None, compact: bool = False,
-                       spread_by: tuple[str, ...] = ()) -> None:
+                       in_scope: list | None = None, compact: bool = False) -> None:
     """Write ``df`` partitioned by ``column``, replacing only its partitions.
 
     ``in_scope`` lists partition values this load is responsible for; those that
@@ -42,54 +41,40 @@ def replace_partitions(df: DataFrame, location: str, column: str,
 
     ``compact`` writes each partition from a single task, one file per
     partition; use it only for tables whose partitions are small (a few
-    hundred rows per date, such as slice or KPI tables).  ``spread_by`` names
-    columns that split a large partition over several tasks (see
-    :func:`clustered_for_write`).
+    hundred rows per date, such as slice or KPI tables).  Other tables are
+    written as :func:`clustered_for_write` lays them out.
     """
     spark = df.sparkSession
     if in_scope:
         # Computed once for the write and once for the list of written values.
         df = df.persist()
-    if compact:
-        out = df.repartition(column)
-    elif spread_by:
-        out = clustered_for_write(df, column, *spread_by)
-    else:
-        out = df
-    (out.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(column)
-       .parquet(location))
-    if not in_scope:
-        return
-    written = {str(r[0]) for r in df.select(column).distinct().collect()}
-    df.unpersist()
+    out = df.repartition(column) if compact else clustered_for_write(df, column)
+    try:
+        (out.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(location))
+        written = ({str(r[0]) for r in df.select(column).distinct().collect()}
+                   if in_scope else set())
+    finally:
+        if in_scope:
+            df.unpersist()
     stale = _existing_partitions(spark, location, column, df.schema,
-                                 {str(v) for v in in_scope} - written)
+                                 {str(v) for v in in_scope or ()} - written) if in_scope else set()
     if stale:
         empty = spark.createDataFrame([], df.drop(column).schema)
         for value in sorted(stale):
             empty.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{column}={value}")
 
 
-def clustered_for_write(df: DataFrame, column: str, *tiebreak: str) -> DataFrame:
-    """Prepare rows for a write partitioned by ``column``.
-
-    Input that already arrives in at least one partition per core (a large log,
-    read split by split in roughly time order, so each split holds few dates)
-    is written as it is: shuffling it only to save files would cost more than
-    it saves.  Smaller input is range-partitioned by (``column``,
-    ``tiebreak``...) over the cores, so the write runs in parallel and each task
-    holds one or two partition values -- about one file each -- while a value
-    with many rows still spans several tasks.
+def clustered_for_write(df: DataFrame, column: str) -> DataFrame:
+    """Lay rows out for a write partitioned by ``column``.
 
-    Pass a scan or a cached frame: counting its partitions plans it, and on a
-    plan with shuffles adaptive execution would run them to answer.
+    Rows of the same value come together, so a table gets few files per partition
+    however many tasks read the input.  Adaptive execution merges small
+    partitions and splits large ones, so a busy date is written by several tasks.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartitionByRange(cores, column, *tiebreak)
+    return df.hint("rebalance", column)
 
 
 def read_partitioned(spark: SparkSession, location: str) -> DataFrame:

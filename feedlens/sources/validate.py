@@ -61,8 +61,9 @@ def store_split(checked: DataFrame, location: str) -> None:
     rows = (checked
             .withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
             .withColumn("event_date", dates.utc_date("time")))
-    (sinks.clustered_for_write(rows, "event_date", "user_id")
-     .write.mode("overwrite").partitionBy("status", "event_date").parquet(location))
+    (sinks.clustered_for_write(rows, "event_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("status", "event_date").parquet(location))
 
 
 def _validated(spark: SparkSession, data_dir: str, name: str, rules, output_dir: str | None,

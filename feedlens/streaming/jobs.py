@@ -162,7 +162,8 @@ def _dump_writer(location: str):
         new_headers = dumps.headers(batch).withColumn("batch", F.lit(batch_id).cast("long"))
         (new_headers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{location}/headers"))
-        known = spark.read.parquet(f"{location}/headers").drop("batch").dropDuplicates(["dump_id"])
+        known = spark.read.schema(
+            "dump_id bigint, names array<string>, batch bigint").parquet(f"{location}/headers").drop("batch").dropDuplicates(["dump_id"])
         parsed = dumps.parse_lines(batch, known).withColumn("batch", F.lit(batch_id).cast("long"))
         parsed = parsed.persist()
         typed = [c for c, _ in dumps.DUMP_COLUMNS]

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens import session
 from feedlens.sources import sinks, tables
 
 
@@ -64,20 +65,13 @@ def date_keyed_writer(location: str, date_col: str,
         part = contribute(batch).withColumn("batch", F.lit(batch_id).cast("long")).persist()
         touched = [r[0] for r in part.select(date_col).distinct().collect()]
         if touched:
-            # Ranges of (date, user) give each task one or two dates to write, so a
-            # batch writes about one file per task instead of one per task and date,
-            # while a busy date is still split over several tasks.
-            tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            order = [date_col] + (["user_id"] if "user_id" in part.columns else [])
-            (part.repartitionByRange(tasks, *order)
+            (sinks.clustered_for_write(part, date_col)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(date_col, "batch").parquet(contributions))
             stored = (spark.read.schema(part.schema).parquet(contributions)
                       .where(F.col(date_col).isin(touched)))
             rows = recompute(stored.drop("batch"))
-            spread = ("user_id",) if not small_result and "user_id" in rows.columns else ()
-            sinks.replace_partitions(rows, result, date_col, touched, compact=small_result,
-                                     spread_by=spread)
+            sinks.replace_partitions(rows, result, date_col, touched, compact=small_result)
         part.unpersist()
 
     return handle
@@ -94,8 +88,6 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
 
 def read_result(spark: SparkSession, location: str, schema: str) -> DataFrame:
     """The maintained result table (no rows before the first batch)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{location}/result")
-    except Exception:
-        # No batch has produced rows yet.
+    if not session.path_exists(spark, f"{location}/result"):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{location}/result")

@@ -20,16 +20,16 @@ def _table(spark, location):
                   spark.read.schema("k string, n long, event_date date").parquet(location).collect())
 
 
-@pytest.mark.parametrize("compact, spread", [(False, ()), (True, ()), (False, ("k",))])
-def test_replace_partitions(spark, scratch, compact, spread):
-    loc = f"{scratch}/sink_{int(compact)}_{len(spread)}"
+@pytest.mark.parametrize("compact", [False, True])
+def test_replace_partitions(spark, scratch, compact):
+    loc = f"{scratch}/sink_{int(compact)}"
     sinks.replace_partitions(_frame(spark, [(D1, "a", 1), (D2, "b", 2), (D3, "c", 3)]), loc,
-                             "event_date", [D1, D2, D3], compact, spread)
+                             "event_date", [D1, D2, D3], compact)
     # Reload D1 and D2: D1 changes, D2 has no rows any more, D3 is out of scope.
     sinks.replace_partitions(_frame(spark, [(D1, "a", 10)]), loc, "event_date", [D1, D2],
-                             compact, spread)
+                             compact)
     assert _table(spark, loc) == [(D1, "a", 10), (D3, "c", 3)]
     # The same load again changes nothing.
     sinks.replace_partitions(_frame(spark, [(D1, "a", 10)]), loc, "event_date", [D1, D2],
-                             compact, spread)
+                             compact)
     assert _table(spark, loc) == [(D1, "a", 10), (D3, "c", 3)]
