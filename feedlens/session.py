@@ -55,6 +55,12 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a folder; raises if there is nothing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder, and those above it, unless it exists."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

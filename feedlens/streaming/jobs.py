@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens import schemas, session
 from feedlens.functions import dates, measures
@@ -47,8 +48,8 @@ def streaming_kpi_daily(spark: SparkSession, data_dir: str, output_dir: str | No
     """Daily feed KPIs kept up to date from the feed log read as a stream."""
     out, ckpt = _locations(spark, "streaming_kpi_daily", data_dir, output_dir, checkpoint)
     stream = read_stream(spark, data_dir, "feed_actions", schemas.FEED_ACTIONS)
-    run_to_end(stream, date_keyed_writer(out, "date", _kpi_contribution, _kpi_result,
-                                             small_result=True), ckpt)
+    run_to_end(stream, date_keyed_writer(out, "date", ("views", "likes"), _kpi_contribution, _kpi_result,
+                                         small_result=True), ckpt)
     return read_result(spark, out, KPI_SCHEMA).select("date", "dau", "views", "likes", "ctr")
 
 
@@ -82,7 +83,7 @@ def streaming_message_counts(spark: SparkSession, data_dir: str, output_dir: str
     """Sent and received counts per user and day, maintained from the message stream."""
     out, ckpt = _locations(spark, "streaming_message_counts", data_dir, output_dir, checkpoint)
     stream = read_stream(spark, data_dir, "message_actions", schemas.MESSAGE_ACTIONS)
-    handler = date_keyed_writer(out, "event_date", _message_sides, _message_days)
+    handler = date_keyed_writer(out, "event_date", ("n",), _message_sides, _message_days)
     run_to_end(stream, handler, ckpt)
     return read_result(spark, out, MESSAGE_COUNTS_SCHEMA).select(
         "user_id", "event_date", *activity.MESSAGE_MEASURES)
@@ -138,9 +139,8 @@ def streaming_daily_slices(spark: SparkSession, data_dir: str, output_dir: str |
     out, ckpt = _locations(spark, "streaming_daily_slices", data_dir, output_dir, checkpoint)
     stream = _unified(read_stream(spark, data_dir, "feed_actions", schemas.FEED_ACTIONS),
                       read_stream(spark, data_dir, "message_actions", schemas.MESSAGE_ACTIONS))
-    run_to_end(stream, date_keyed_writer(out, "event_date", _slice_contribution, _slice_result,
-                                 small_result=True),
-               ckpt)
+    run_to_end(stream, date_keyed_writer(out, "event_date", ("views", "likes", "n"), _slice_contribution,
+                                         _slice_result, small_result=True), ckpt)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.DAILY_SLICES.fields)
     return read_result(spark, out, schema).select(*slices.SLICE_COLUMNS)
 
@@ -150,33 +150,43 @@ def streaming_daily_slices(spark: SparkSession, data_dir: str, output_dir: str |
 def _dump_writer(location: str):
     """Parse each batch of export lines and store it under its batch id.
 
-    Headers seen in earlier batches are kept in ``<location>/headers``, so a line
-    whose header arrived before still parses.  Valid rows go to
-    ``<location>/feed_log`` and failing lines to ``<location>/quarantine``, both
-    partitioned by batch and written with dynamic overwrite, so a replayed batch
-    replaces its own rows.
+    ``<location>/headers`` keeps the headers of all batches.  Lines that arrive before
+    their header wait in ``<location>/waiting`` and are parsed in the batch that
+    brings it.  Valid rows go to ``<location>/feed_log`` and failing lines to
+    ``<location>/quarantine``.  All four are partitioned by batch and written with
+    dynamic overwrite, so a replayed batch replaces its own rows.
     """
+    def store(rows: DataFrame, name: str, batch_id: int) -> None:
+        (rows.withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(f"{location}/{name}"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        new_headers = dumps.headers(batch).withColumn("batch", F.lit(batch_id).cast("long"))
-        (new_headers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{location}/headers"))
-        known = spark.read.schema(
-            "dump_id bigint, names array<string>, batch bigint").parquet(f"{location}/headers").drop("batch").dropDuplicates(["dump_id"])
-        parsed = dumps.parse_lines(batch, known).withColumn("batch", F.lit(batch_id).cast("long"))
-        parsed = parsed.persist()
-        typed = [c for c, _ in dumps.DUMP_COLUMNS]
-        for name, rows in (
-                ("feed_log", parsed.where(F.col("reason").isNull())
-                 .select("dump_id", "line_no", *typed, F.col("exported_at").alias("inserted_at"),
-                         "batch")),
-                ("quarantine", parsed.where(F.col("reason").isNotNull())
-                 .select("dump_id", "line_no", "line", "reason", "batch"))):
-            (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(f"{location}/{name}"))
-        parsed.unpersist()
-        batch.unpersist()
+        try:
+            first, last = batch.agg(F.min("dump_id"), F.max("dump_id")).first()
+            if first is None:
+                return
+            store(dumps.headers(batch), "headers", batch_id)
+            # The bounds reach the scan, so headers of exports long done are not read.
+            known = (spark.read.schema("dump_id bigint, names array<string>, batch bigint")
+                     .parquet(f"{location}/headers").where(F.col("dump_id").between(first, last))
+                     .groupBy("dump_id").agg(F.min_by("names", "batch").alias("names"),
+                                             F.min("batch").alias("since")))
+            store(batch.where(F.col("line_no") > 1).join(known, "dump_id", "left_anti"), "waiting", batch_id)
+            ready = (spark.read.schema(T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())]))
+                     .parquet(f"{location}/waiting").where(F.col("batch") < batch_id)
+                     .join(known.where(F.col("since") == batch_id), "dump_id", "left_semi").drop("batch"))
+            parsed = dumps.parse_lines(batch.unionByName(ready), known.select("dump_id", "names"))
+            typed = [c for c, _ in dumps.DUMP_COLUMNS]
+            store(parsed.where(F.col("reason").isNull())
+                  .select("dump_id", "line_no", *typed, F.col("exported_at").alias("inserted_at")),
+                  "feed_log", batch_id)
+            store(parsed.where(F.col("reason").isNotNull()).select("dump_id", "line_no", "line", "reason"),
+                  "quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     return handle
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+
 from pyspark.sql import functions as F
 
 from feedlens.operators import activity, kpi, slices
 from feedlens.sources import dumps, tables
-from feedlens.streaming import jobs
+from feedlens.streaming import jobs, maintained
 
 
 def _same(a, b):
@@ -52,5 +54,33 @@ def test_batches_and_restart(spark, odd_dir, scratch):
     _same(again, slices.daily_slices(feed, messages))
     # A rerun with nothing new changes nothing.
     _same(jobs.streaming_daily_slices(spark, src, out, ckpt), again)
+    stored = [len(glob.glob(f"{day}/slot=*")) for day in glob.glob(f"{out}/aggregates/event_date=*")]
+    assert stored and max(stored) <= 2
     kpis = jobs.streaming_kpi_daily(spark, src, f"{scratch}/arriving_kpi", f"{scratch}/arriving_kc")
     _same(kpis, kpi.kpi_daily(feed))
+
+
+def test_many_batches_and_a_replay_keep_two_stored_partitions_a_date(spark, odd_dir, tmp_path):
+    feed = tables.scan_feed(spark, odd_dir)
+    handle = maintained.date_keyed_writer(str(tmp_path), "date", ("views", "likes"), jobs._kpi_contribution,
+                                          jobs._kpi_result, small_result=True)
+    part = F.pmod(F.xxhash64("user_id", "post_id", "inserted_at"), F.lit(4))
+    for number in (0, 1, 2, 2, 3, 3):
+        handle(feed.where(part == number), number)
+    _same(maintained.read_result(spark, str(tmp_path), jobs.KPI_SCHEMA).select("date", "dau", "views", "likes", "ctr"),
+          kpi.kpi_daily(feed))
+    days = glob.glob(f"{tmp_path}/aggregates/date=*")
+    assert days and all(len(glob.glob(f"{day}/slot=*")) <= 2 for day in days)
+
+
+def test_export_lines_wait_for_their_header(spark, sf001, tmp_path):
+    """The first batch has no header at all; the headers come in the second, the rest in the third."""
+    lines = tables.scan_dump_lines(spark, sf001)
+    handle = jobs._dump_writer(f"{tmp_path}/stream")
+    early = F.col("line_no") % 3 == 0
+    batches = [lines.where((F.col("line_no") > 1) & early), lines.where(F.col("line_no") == 1),
+               lines.where((F.col("line_no") > 1) & ~early)]
+    for number, batch in enumerate(batches):
+        handle(batch, number)
+        handle(batch, number)
+    _same(dumps.stored_dump_rows(spark, f"{tmp_path}/stream"), dumps.ingest_dumps(spark, lines, f"{tmp_path}/batch"))
