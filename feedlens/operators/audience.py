@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import dates, measures
+from feedlens.functions.joins import null_safe_join
 
 CAMPAIGN_DAY = dt.date(2026, 1, 15)
 BASELINE_DAY = dt.date(2026, 1, 10)
@@ -67,13 +68,6 @@ def last_active_date(feed: DataFrame) -> Column:
     return feed.where(dates.since_launch("time")).select(F.max(dates.utc_date("time"))).scalar()
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    lt, rt = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
-    rest = [c for c in right.columns if c not in keys]
-    return lt.join(rt, cond, how).select("_l.*", *[F.col(f"_r.{c}") for c in rest])
-
-
 def _retention_grid(counts: DataFrame, keys: list[str], cohort_day: str,
                     last_active: Column) -> DataFrame:
     """Cohort sizes (offset 0) expanded to every offset up to the last active date,
@@ -83,7 +77,7 @@ def _retention_grid(counts: DataFrame, keys: list[str], cohort_day: str,
     grid = sizes.withColumn(
         "day_offset",
         F.explode(F.sequence(F.lit(0), F.datediff(last_active, F.col(cohort_day)))))
-    joined = _null_safe_join(grid, counts, [*keys, "day_offset"], "left")
+    joined = null_safe_join(grid, counts, [*keys, "day_offset"], "left")
     return (joined.withColumn("active_users", measures.zero_if_null("active_users"))
             .withColumn("retention", F.col("active_users") / F.col("cohort_users")))
 
@@ -180,7 +174,7 @@ def campaign_retention_by_day(feed: DataFrame, campaigns: DataFrame,
               .agg(F.count("*").alias("active_users")))
     sizes = members.groupBy("campaign_id", "source").agg(F.count("*").alias("cohort_users"))
     grid = sizes.withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(horizon))))
-    return (_null_safe_join(grid, counts, ["campaign_id", "source", "day_offset"], "left")
+    return (null_safe_join(grid, counts, ["campaign_id", "source", "day_offset"], "left")
             .withColumn("active_users", measures.zero_if_null("active_users"))
             .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
             .select("campaign_id", "source", "day_offset", "cohort_users", "active_users",

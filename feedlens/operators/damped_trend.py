@@ -100,26 +100,20 @@ def fit_map(y, theta: float, x=None) -> Fit:
     """Maximum a posteriori fit of alpha, gamma (and beta with a regressor)."""
     y = np.asarray(y, dtype=float)
     x = None if x is None else np.asarray(x, dtype=float)
-    if len(y) < 3:
-        alpha, gamma = 0.5, 0.5
-        beta = 0.0
-    else:
-        points = 25
-        lo_a, hi_a, lo_g, hi_g = 0.01, 0.99, 0.01, 0.99
-        best = (0.5, 0.5)
-        for _ in range(4):
-            a, g = np.meshgrid(np.linspace(lo_a, hi_a, points), np.linspace(lo_g, hi_g, points),
-                               indexing="ij")
-            a, g = a.ravel(), g.ravel()
-            nlp, _ = _objective(y, x, a, g, theta)
-            k = int(np.argmin(nlp))
-            best = (float(a[k]), float(g[k]))
-            wa, wg = 2 * (hi_a - lo_a) / (points - 1), 2 * (hi_g - lo_g) / (points - 1)
-            lo_a, hi_a = max(1e-4, best[0] - wa), min(1 - 1e-4, best[0] + wa)
-            lo_g, hi_g = max(1e-4, best[1] - wg), min(1 - 1e-4, best[1] + wg)
-        alpha, gamma = best
-        _, beta_arr = _objective(y, x, np.array([alpha]), np.array([gamma]), theta)
-        beta = float(beta_arr[0])
+    points = 25
+    lo_a, hi_a, lo_g, hi_g = 0.01, 0.99, 0.01, 0.99
+    for _ in range(4):
+        a, g = np.meshgrid(np.linspace(lo_a, hi_a, points), np.linspace(lo_g, hi_g, points),
+                           indexing="ij")
+        a, g = a.ravel(), g.ravel()
+        nlp, _ = _objective(y, x, a, g, theta)
+        k = int(np.argmin(nlp))
+        alpha, gamma = float(a[k]), float(g[k])
+        wa, wg = 2 * (hi_a - lo_a) / (points - 1), 2 * (hi_g - lo_g) / (points - 1)
+        lo_a, hi_a = max(1e-4, alpha - wa), min(1 - 1e-4, alpha + wa)
+        lo_g, hi_g = max(1e-4, gamma - wg), min(1 - 1e-4, gamma + wg)
+    _, beta_arr = _objective(y, x, np.array([alpha]), np.array([gamma]), theta)
+    beta = float(beta_arr[0])
     fits, level, slope = run(y, alpha, gamma, theta, x, beta)
     resid = (y - fits)[1:]
     sigma = float(np.sqrt(np.mean(resid ** 2))) if len(resid) else 0.0
@@ -135,6 +129,20 @@ def fixed(y, alpha: float, gamma: float, theta: float) -> Fit:
     return Fit(alpha, gamma, theta, 0.0, sigma, float(level), float(slope), fits)
 
 
+def _paths(noise: np.ndarray, level, slope, alpha, gamma, theta: float, beta, x_future: np.ndarray) -> np.ndarray:
+    """Future values with ``noise`` (paths, horizon) fed back through the recursion; the other
+    parameters are numbers or hold one value per path."""
+    sims = np.empty_like(noise)
+    for h in range(noise.shape[1]):
+        f = level + theta * slope
+        y_sim = f + noise[:, h]
+        sims[:, h] = y_sim + beta * x_future[h]
+        new_level = alpha * y_sim + (1 - alpha) * f
+        slope = gamma * (new_level - level) + (1 - gamma) * theta * slope
+        level = new_level
+    return sims
+
+
 def simulate_band(fit: Fit, horizon: int, paths: int, seed: int,
                   x_future=None, q=(5.0, 95.0)) -> tuple[np.ndarray, np.ndarray]:
     """Percentiles of ``paths`` simulated future paths (Gaussian noise with the
@@ -147,16 +155,7 @@ def simulate_band(fit: Fit, horizon: int, paths: int, seed: int,
     half = rng.standard_normal((paths // 2, horizon)) * fit.sigma
     noise = np.concatenate([half, -half] + ([np.zeros((1, horizon))] if paths % 2 else []))
     xf = np.zeros(horizon) if x_future is None else np.asarray(x_future, dtype=float)
-    level = np.full(noise.shape[0], fit.level)
-    slope = np.full(noise.shape[0], fit.slope)
-    sims = np.empty_like(noise)
-    for h in range(horizon):
-        f = level + fit.theta * slope
-        y_sim = f + noise[:, h]
-        sims[:, h] = y_sim + fit.beta * xf[h]
-        new_level = fit.alpha * y_sim + (1 - fit.alpha) * f
-        slope = fit.gamma * (new_level - level) + (1 - fit.gamma) * fit.theta * slope
-        level = new_level
+    sims = _paths(noise, fit.level, fit.slope, fit.alpha, fit.gamma, fit.theta, fit.beta, xf)
     point = forecast(fit.level, fit.slope, fit.theta, horizon, xf, fit.beta)
     lower = np.minimum(np.percentile(sims, q[0], axis=0), point)
     upper = np.maximum(np.percentile(sims, q[1], axis=0), point)
@@ -182,7 +181,8 @@ def _log_post(y, x, alpha, gamma, theta, beta, log_sigma):
         return -math.inf
     n = len(y) - 1
     sigma = math.exp(log_sigma)
-    ll = -n * log_sigma - 0.5 * _sse(y, x, alpha, gamma, theta, beta) / sigma ** 2
+    # The least error, a millionth of the series' scale, bounds sigma on a series that never changes.
+    ll = -n * log_sigma - 0.5 * (_sse(y, x, alpha, gamma, theta, beta) + n * 1e-12) / sigma ** 2
     prior = math.log(alpha) + math.log1p(-alpha) + math.log(gamma) + math.log1p(-gamma)
     prior += -0.5 * (beta / BETA_PRIOR_SD) ** 2
     return ll + prior
@@ -238,3 +238,14 @@ def draw_forecasts(y, theta: float, samples: dict[str, np.ndarray], horizon: int
     steps = damped_steps(theta, horizon)
     xf = np.zeros(horizon) if x_future is None else np.asarray(x_future, dtype=float)
     return level[:, None] + steps[None, :] * slope[:, None] + samples["beta"][:, None] * xf[None, :]
+
+
+def simulate_draws(y, theta: float, samples: dict[str, np.ndarray], horizon: int, seed: int,
+                   x=None, x_future=None) -> np.ndarray:
+    """Two simulated future paths of every posterior draw, with opposite noise, shape
+    (2 * draws, horizon): they carry both the spread of the draws and the noise."""
+    _, level, slope = run(y, samples["alpha"], samples["gamma"], theta, x, samples["beta"])
+    noise = np.random.default_rng(seed).standard_normal((len(level), horizon)) * samples["obs_sigma"][:, None]
+    xf = np.zeros(horizon) if x_future is None else np.asarray(x_future, dtype=float)
+    return np.concatenate([_paths(signed, level, slope, samples["alpha"], samples["gamma"], theta,
+                                  samples["beta"], xf) for signed in (noise, -noise)])

@@ -24,7 +24,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import dates, hashing, measures, ranks, stats
@@ -293,6 +293,48 @@ def bootstrap_difference(replicates: DataFrame, a: int = CONTROL,
                    F.avg((F.col("diff") > 0).cast("double")).alias("share_positive"))
 
 
+def bootstrap_histograms(replicates: DataFrame, a: int = CONTROL, b: int = TREATMENT,
+                         bins: int = 20) -> DataFrame:
+    """Equal-width histograms of the replicates' CTR in ``control`` and ``treatment`` and of
+    their ``difference``, each with bins of its own; empty bins are 0."""
+    ctr = {g: F.max(F.when(F.col("exp_group") == g, F.col("ctr"))) for g in (a, b)}
+    values = (replicates.groupBy("replicate").agg(ctr[a].alias("control"), ctr[b].alias("treatment"))
+              .withColumn("difference", F.col("treatment") - F.col("control"))
+              .unpivot("replicate", ["control", "treatment", "difference"], "distribution", "value")
+              .where(F.col("value").isNotNull()))
+    # One row per replicate and distribution, so a window holds as many rows as replicates.
+    whole = Window.partitionBy("distribution")
+    lo, width = F.col("lo"), F.col("width")
+    number = F.when(width == 0, 1).otherwise(F.least(F.floor((F.col("value") - lo) / width) + 1, F.lit(bins)))
+    return (values.withColumn("lo", F.min("value").over(whole))
+            .withColumn("width", (F.max("value").over(whole) - lo) / bins)
+            .withColumn("number", number)
+            .groupBy("distribution", "lo", "width")
+            .agg(F.array(*[F.count_if(F.col("number") == k) for k in range(1, bins + 1)]).alias("counts"))
+            .select("distribution", "lo", "width", F.posexplode("counts").alias("place", "replicates"))
+            .select("distribution", (F.col("place") + 1).alias("bin"), (lo + F.col("place") * width).alias("bin_low"),
+                    (lo + (F.col("place") + 1) * width).alias("bin_high"), "replicates"))
+
+
+def effect_by_tenure(units: DataFrame, first_seen: DataFrame, first: dt.date = DEFAULT_WINDOW[0],
+                     a: int = CONTROL, b: int = TREATMENT) -> DataFrame:
+    """Pooled CTR of both groups, their difference and its Mann-Whitney p-value by the weeks
+    between a user's first date and the window's ``first`` day (0: joined within the window)."""
+    weeks = F.ceil(F.greatest(F.datediff(F.lit(first), F.col("first_date")), F.lit(0)) / 7).cast("int")
+    aged = units.join(first_seen.select("user_id", weeks.alias("tenure_weeks")), "user_id")
+
+    def of(group: int, value: str) -> Column:
+        return F.sum(F.when(F.col("exp_group") == group, F.col(value)))
+
+    pooled = aged.groupBy("tenure_weeks").agg(
+        F.count_if(F.col("exp_group") == a).alias("units_a"), F.count_if(F.col("exp_group") == b).alias("units_b"),
+        measures.ratio(of(a, "likes"), of(a, "views")).alias("ctr_a"),
+        measures.ratio(of(b, "likes"), of(b, "views")).alias("ctr_b"))
+    tests = mann_whitney_test(aged, "ctr", "exp_group", a, b, ["tenure_weeks"]).select("tenure_weeks", "p_value")
+    return (pooled.withColumn("ctr_diff", F.col("ctr_b") - F.col("ctr_a")).join(tests, "tenure_weeks", "left")
+            .select("tenure_weeks", "units_a", "units_b", "ctr_a", "ctr_b", "ctr_diff", "p_value"))
+
+
 def _test_row(name: str, df: DataFrame, statistic: str) -> DataFrame:
     p = F.col("p_value")
     return df.select(F.lit(name).alias("test"), F.col(statistic).cast("double").alias("statistic"),

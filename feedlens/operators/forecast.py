@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.joins import null_safe_join
 from feedlens.operators import damped_trend, series as S
 
 DAMPING = 0.6             # tuned damping of the plain model
@@ -38,7 +39,8 @@ class ModelSpec:
 
     ``method`` is ``fixed`` (given weights), ``map`` (maximum a posteriori) or
     ``mcmc`` (posterior draws; forecasts are the median over draws).  ``theta``
-    None reads the damping from the group's ``damping`` key.
+    None reads the damping from the group's ``damping`` key.  With ``paths`` forecasts
+    have a band: of so many simulated paths, or for ``mcmc`` of two paths per draw.
     """
     method: str = "map"
     theta: float | None = DAMPING
@@ -59,6 +61,15 @@ COMPARED_MODELS = {
     "mcmc_regressor": ModelSpec("mcmc", SAMPLER_DAMPING, regressor=True),
 }
 
+#: Models to choose from for every series. Their many backtest chains start at the fitted model and are short.
+SELECTED_MODELS = {
+    "dlt_map": ModelSpec("map", DAMPING),
+    "dlt_map_reg": ModelSpec("map", REGRESSOR_DAMPING, regressor=True),
+    "dlt_mcmc": ModelSpec("mcmc", SAMPLER_DAMPING, warmup=500, draws=500),
+    "dlt_mcmc_reg": ModelSpec("mcmc", SAMPLER_DAMPING, regressor=True, warmup=500, draws=500),
+}
+METRICS = ["smape", "mape", "wmape", "mae", "mse", "rmse", "rmsse"]
+
 _OUT_FIELDS = [
     T.StructField("day", T.DateType()),
     T.StructField("role", T.StringType()),
@@ -116,14 +127,16 @@ def _fit_one(key: tuple, pdf: pd.DataFrame, keys: list[str], spec: ModelSpec) ->
         fits, level, slope = damped_trend.run(y, med["alpha"], med["gamma"], theta, x, med["beta"])
         fit = damped_trend.Fit(med["alpha"], med["gamma"], theta, med["beta"], med["obs_sigma"],
                                float(level), float(slope), fits)
-    if spec.method == "mcmc" and horizon:
+    lower = upper = np.full(horizon, np.nan)
+    if spec.method == "mcmc" and spec.paths and horizon:
+        sims = damped_trend.simulate_draws(y, theta, draws, horizon, seed, x, xf)
+        lower, pred, upper = np.percentile(sims, (5.0, 50.0, 95.0), axis=0)
+    elif spec.method == "mcmc" and horizon:
         pred = np.median(damped_trend.draw_forecasts(y, theta, draws, horizon, x, xf), axis=0)
     else:
         pred = damped_trend.forecast(fit.level, fit.slope, theta, horizon, xf, fit.beta)
-    if spec.paths and horizon:
-        lower, upper = damped_trend.simulate_band(fit, horizon, spec.paths, seed, xf)
-    else:
-        lower = upper = np.full(horizon, np.nan)
+        if spec.paths and horizon:
+            lower, upper = damped_trend.simulate_band(fit, horizon, spec.paths, seed, xf)
     x_train = x if x is not None else np.zeros(len(y))
     reg_train = fit.beta * x_train
     reg_target = fit.beta * xf
@@ -273,15 +286,15 @@ def backtest_predictions(series: DataFrame, spec: ModelSpec | None, initial: int
     actual = frame.where(F.col("role") == "test").select(*by, "split", "day",
                                                          F.col("y").alias("_actual"))
     tests = (preds.where(F.col("role") == "test").drop("actual")
-             .join(actual, [*by, "split", "day"])
+             .transform(null_safe_join, actual, [*by, "split", "day"], "inner")
              .withColumnRenamed("_actual", "actual"))
     train = frame.where(F.col("role") == "train")
     return tests, train
 
 
-def forecast_scores(tests: DataFrame, train: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
-    """SMAPE, MAPE, WMAPE, MAE, MSE, RMSE and RMSSE pooled over all test rows,
-    per ``by`` key, in long form ``*by, metric, value``.
+def pooled_scores(tests: DataFrame, train: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """SMAPE, MAPE, WMAPE, MAE, MSE, RMSE and RMSSE pooled over all test rows, one row
+    per ``by`` key with its number of ``test_rows``.
 
     RMSSE scales by the mean squared day-to-day change over the consecutive pairs
     of every training window.
@@ -290,7 +303,7 @@ def forecast_scores(tests: DataFrame, train: DataFrame, by: list[str] | tuple =
     a, p = F.col("actual"), F.col("prediction")
     e = a - p
     errors = tests.groupBy(*by).agg(
-        F.avg(F.when((a != 0) & (p != 0), 2 * F.abs(e) / (F.abs(a) + F.abs(p)))).alias("smape"),
+        F.count("*").alias("test_rows"), _smape().alias("smape"),
         F.avg(F.when(a != 0, F.abs(e / a))).alias("mape"),
         F.try_divide(F.sum(F.abs(e)), F.sum(F.abs(a))).alias("wmape"),
         F.avg(F.abs(e)).alias("mae"),
@@ -299,13 +312,31 @@ def forecast_scores(tests: DataFrame, train: DataFrame, by: list[str] | tuple =
     scale = (train.withColumn("_d", F.col("y") - F.lag("y").over(window))
              .groupBy(*by).agg(F.avg(F.col("_d") * F.col("_d")).alias("_scale")))
     if by:
-        joined = errors.join(scale, by, "left")
+        joined = null_safe_join(errors, scale, by, "left")
     else:
         joined = errors.withColumn("_scale", scale.select("_scale").scalar())
-    wide = (joined.withColumn("rmse", F.sqrt("mse"))
-            .withColumn("rmsse", F.sqrt(F.try_divide(F.col("mse"), F.col("_scale")))))
-    metrics = ["smape", "mape", "wmape", "mae", "mse", "rmse", "rmsse"]
-    return wide.unpivot(by, metrics, "metric", "value")
+    return (joined.withColumn("rmse", F.sqrt("mse"))
+            .withColumn("rmsse", F.sqrt(F.try_divide(F.col("mse"), F.col("_scale"))))
+            .select(*by, "test_rows", *METRICS))
+
+
+def _smape() -> Column:
+    a, p = F.col("actual"), F.col("prediction")
+    return F.avg(F.when((a != 0) & (p != 0), 2 * F.abs(a - p) / (F.abs(a) + F.abs(p))))
+
+
+def forecast_scores(tests: DataFrame, train: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
+    """:func:`pooled_scores` in long form: ``*by, metric, value``."""
+    by = list(by)
+    return pooled_scores(tests, train, by).unpivot(by, METRICS, "metric", "value")
+
+
+def rolling_scores(series: DataFrame, by: list[str] | tuple = (), initial: int = 7, step: int = 7,
+                   horizon: int = S.HORIZON) -> DataFrame:
+    """Scores of the sampled model over rolling windows, one row per series."""
+    spec = ModelSpec("mcmc", SAMPLER_DAMPING)
+    tests, train = backtest_predictions(series, spec, initial, step, horizon, by, rolling=True)
+    return pooled_scores(tests, train, by)
 
 
 def backtest_scores_fixed(series: DataFrame, initial: int = 14, step: int = 1,
@@ -317,20 +348,68 @@ def backtest_scores_fixed(series: DataFrame, initial: int = 14, step: int = 1,
 
 
 def damping_tuning(series: DataFrame, grid: list[float] = DAMPING_GRID, initial: int = 14,
-                   step: int = 1, horizon: int = S.HORIZON) -> DataFrame:
-    """Backtest SMAPE of the MAP model for every damping value; ``best`` marks the
-    lowest (ties to the smaller damping)."""
+                   step: int = 1, horizon: int = S.HORIZON, by: list[str] | tuple = (),
+                   regressor: bool = False) -> DataFrame:
+    """Backtest SMAPE of the MAP model for every series and damping value; ``best`` marks
+    each series' lowest (ties to the smaller damping)."""
+    by = list(by)
     crossed = series.withColumn("damping", F.explode(F.array(*[F.lit(float(g)) for g in grid])))
-    tests, train = backtest_predictions(crossed, ModelSpec("map", None), initial, step, horizon,
-                                        by=["damping"])
-    a, p = F.col("actual"), F.col("prediction")
-    scored = tests.groupBy("damping").agg(
-        F.avg(F.when((a != 0) & (p != 0), 2 * F.abs(a - p) / (F.abs(a) + F.abs(p))))
-        .alias("smape"))
-    # One row per grid value, so a window over all rows stays small; it also
-    # avoids running the backtest a second time for a subquery.
-    winner = F.min(F.struct("smape", "damping")).over(Window.partitionBy())["damping"]
-    return scored.withColumn("best", F.col("damping") == winner).orderBy("damping")
+    tests, _ = backtest_predictions(crossed, ModelSpec("map", None, regressor), initial, step, horizon,
+                                    by=[*by, "damping"])
+    scored = tests.groupBy(*by, "damping").agg(_smape().alias("smape"))
+    # A window over a series' few score rows avoids a second backtest for a subquery.
+    order = Window.partitionBy(*by).orderBy(F.col("smape").asc_nulls_last(), "damping")
+    return scored.withColumn("best", F.row_number().over(order) == 1).orderBy(*by, "damping")
+
+
+def _per_model(rows: DataFrame, models: dict[str, ModelSpec]) -> DataFrame:
+    return rows.withColumn("model", F.explode(F.array(*[F.lit(m) for m in models])))
+
+
+def model_selection(series: DataFrame, by: list[str] | tuple = (), initial: int = 7, step: int = 1,
+                    horizon: int = S.HORIZON) -> DataFrame:
+    """Backtest errors of every series and model; ``best`` marks the model of the lowest
+    MAPE (NULL last, ties to the lower RMSE, then to the name)."""
+    by = list(by)
+    tests, train = backtest_predictions(_per_model(series, SELECTED_MODELS), None, initial, step, horizon,
+                                        [*by, "model"], specs=SELECTED_MODELS)
+    order = Window.partitionBy(*by).orderBy(F.col("mape").asc_nulls_last(), "rmse", "model")
+    return (pooled_scores(tests, train, [*by, "model"]).select(*by, "model", "test_rows", "mape", "rmse")
+            .withColumn("best", F.row_number().over(order) == 1))
+
+
+def best_model_forecasts(series: DataFrame, selection: DataFrame, by: list[str] | tuple = (),
+                         periods: int = S.HORIZON) -> DataFrame:
+    """Forecasts of every series by its ``best`` model, fitted on the whole series."""
+    by = list(by)
+    best = selection.where("best").select(*by, "model")
+    rows = null_safe_join(with_future(series, by, periods), best, by, "inner")
+    out = fit_and_forecast(rows, [*by, "model"], specs=SELECTED_MODELS)
+    return out.where(F.col("role") == "future").select(*by, "model", "day", "prediction")
+
+
+def campaign_holdout(series: DataFrame, by: list[str] | tuple = (),
+                     cutoff: dt.date = HOLDOUT_CUTOFF) -> DataFrame:
+    """Known days from ``cutoff`` on, predicted by both campaign-flag models from the days before."""
+    keys = [*by, "model"]
+    models = {name: spec for name, spec in SELECTED_MODELS.items() if spec.regressor}
+    rows = _per_model(_history(series, list(by)), models).withColumn(
+        "role", F.when(F.col("day") < F.lit(cutoff), "train").otherwise("test"))
+    out = fit_and_forecast(rows.withColumn("y", F.when(F.col("role") == "train", F.col("y"))), keys, specs=models)
+    known = series.select(*by, "day", F.col("actions").alias("_known"))
+    return (null_safe_join(out.where(F.col("role") == "test"), known, [*by, "day"], "inner")
+            .select(*keys, "day", F.col("_known").alias("actual"), "prediction"))
+
+
+def sampled_forecasts(series: DataFrame, by: list[str] | tuple = (), periods: int = S.HORIZON,
+                      seed: int = 0) -> DataFrame:
+    """Forecasts of every series by both sampled models: median, 5th and 95th percentile of
+    simulated values, which carry the spread of the draws and the noise."""
+    models = {"dlt_mcmc": ModelSpec("mcmc", SAMPLER_DAMPING, paths=1, seed=seed),
+              "dlt_mcmc_reg": ModelSpec("mcmc", SAMPLER_DAMPING, regressor=True, paths=1, seed=seed)}
+    out = fit_and_forecast(_per_model(with_future(series, by, periods), models), [*by, "model"], specs=models)
+    return (out.where(F.col("role") == "future")
+            .select(*by, "model", "day", "prediction", "lower", "upper"))
 
 
 def forecast_model_comparison(series: DataFrame, initial: int = 7, step: int = 1,

@@ -126,6 +126,28 @@ def daily_slice_backfill(spark: SparkSession, data_dir: str,
     return load_slices(spark, data_dir, first, last, location)
 
 
+def late_rows_slice_reload(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE,
+                           output_dir: str | None = None) -> DataFrame:
+    """The correction job: rebuild the stored slices of earlier dates that got late rows.
+
+    A date counts if a row of either log dated on it reached the log on the day before
+    ``run_date``.  Its slices are rebuilt from all its rows; other dates stay as they are.
+    """
+    loaded = dates.as_date(run_date) - dt.timedelta(days=1)
+    location = output_dir or session.default_output_dir(spark, "daily_slices", data_dir)
+    ensure_slice_table(spark, location)
+    day = dates.utc_date("time")
+    feed, messages = _logs(spark, data_dir)
+    late = [log.where(dates.on_day("inserted_at", loaded) & dates.since_launch("time") & (day < F.lit(loaded)))
+            .select(day.alias("day")) for log in (feed, messages)]
+    touched = sorted(r[0] for r in late[0].union(late[1]).distinct().collect())
+    if touched:
+        rows = slices.daily_slices(feed.where(day.isin(touched)), messages.where(day.isin(touched)),
+                                   touched[0], touched[-1])
+        sinks.replace_partitions(rows, location, "event_date", touched, compact=True)
+    return read_slice_table(spark, location).where(F.col("event_date").isin(touched))
+
+
 DAILY_SLICE_LOAD_SQL = (f"SELECT * FROM ({slices.ALL_SLICES_SQL}) "
                         "WHERE event_date = DATE '2026-02-28'")
 DAILY_SLICE_BACKFILL_SQL = (f"SELECT * FROM ({slices.ALL_SLICES_SQL}) "

@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens.operators import audience
 from feedlens.operators import experiments as ex
 from feedlens.sources import tables
 
@@ -115,6 +116,18 @@ def bootstrap_ctr_difference(spark: SparkSession, data_dir: str,
     return ex.bootstrap_difference(reps, ex.CONTROL, ex.TREATMENT)
 
 
+def bootstrap_ctr_histograms(spark: SparkSession, data_dir: str,
+                             seed: int = ex.DEFAULT_SEED) -> DataFrame:
+    """Histograms of both groups' bootstrap CTR and of their difference."""
+    return ex.bootstrap_histograms(ex.poisson_bootstrap(_units(spark, data_dir), ex.REPLICATES, seed))
+
+
+def experiment_effect_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment against control CTR by the weeks since users joined the feed."""
+    first_seen = audience.user_first_seen(tables.scan_feed(spark, data_dir))
+    return ex.effect_by_tenure(_units(spark, data_dir), first_seen)
+
+
 def ctr_experiment_analysis(spark: SparkSession, data_dir: str,
                             first: dt.date = WINDOW[0], last: dt.date = WINDOW[1],
                             a: int = ex.CONTROL, b: int = ex.TREATMENT,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlens import session
 from feedlens.operators import forecast as fc
 from feedlens.operators import series as S
 from feedlens.sources import tables
@@ -117,3 +118,41 @@ def mcmc_trend_draws(spark: SparkSession, data_dir: str) -> DataFrame:
 def posterior_trace_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-chain summary of the noise-scale draws, with R-hat."""
     return fc.posterior_trace_summary(fc.mcmc_trend_draws(_series(spark, data_dir)))
+
+
+def segment_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the sampled model over rolling windows of every OS and source series."""
+    return fc.rolling_scores(_segments(spark, data_dir), SEGMENT_KEYS)
+
+
+def segment_model_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Backtest four models on every OS and source series and forecast with each series' best.
+
+    The scores go to ``<output_dir>/scores`` and the 30-day forecasts to
+    ``<output_dir>/forecasts``; returns the scores.
+    """
+    out = output_dir or session.default_output_dir(spark, "segment_model_selection", data_dir)
+    series = _segments(spark, data_dir).persist()
+    try:
+        scores = fc.model_selection(series, SEGMENT_KEYS)
+        scores.write.mode("overwrite").parquet(f"{out}/scores")
+        scores = spark.read.schema(scores.schema).parquet(f"{out}/scores")
+        fc.best_model_forecasts(series, scores, SEGMENT_KEYS).write.mode("overwrite").parquet(f"{out}/forecasts")
+    finally:
+        series.unpersist()
+    return scores
+
+
+def campaign_damping_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best damping of the campaign-flag model for every OS and source series."""
+    return fc.damping_tuning(_segments(spark, data_dir), by=SEGMENT_KEYS, regressor=True)
+
+
+def campaign_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known days replayed with both campaign-flag models for every OS and source series."""
+    return fc.campaign_holdout(_segments(spark, data_dir), SEGMENT_KEYS)
+
+
+def sampled_segment_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day forecasts with a band from the sampled models for every OS and source series."""
+    return fc.sampled_forecasts(_segments(spark, data_dir), SEGMENT_KEYS)

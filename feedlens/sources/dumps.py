@@ -92,6 +92,14 @@ def parse_lines(lines: DataFrame, header_rows: DataFrame | None = None) -> DataF
                               "reason")
 
 
+def by_outcome(parsed: DataFrame, *extra: str) -> tuple[DataFrame, DataFrame]:
+    """Parsed lines as rows of the feed log and, with text and reason, as failing lines."""
+    good = parsed.where(F.col("reason").isNull()).select(
+        "dump_id", "line_no", *[c for c, _ in DUMP_COLUMNS], F.col("exported_at").alias("inserted_at"), *extra)
+    bad = parsed.where(F.col("reason").isNotNull()).select("dump_id", "line_no", "line", "reason", *extra)
+    return good, bad
+
+
 def _ledger(spark: SparkSession, output_dir: str) -> DataFrame:
     """Loaded exports, each with the batch that loaded it."""
     return _stored(spark, f"{output_dir}/loaded", "dump_id bigint, batch bigint")
@@ -118,23 +126,20 @@ def ingest_dumps(spark: SparkSession, lines: DataFrame, output_dir: str) -> Data
     ledger = _ledger(spark, output_dir)
     batch = ledger.count()
     new = lines.select("dump_id").distinct().join(ledger, "dump_id", "left_anti").persist()
+    # Kept for both writes: each would otherwise parse the lines, and check them in its filter.
+    parsed = (parse_lines(lines.join(new, "dump_id", "left_semi"))
+              .withColumn("export_date", dates.utc_date("exported_at"))
+              .withColumn("batch", F.lit(batch).cast("long"))).persist()
     try:
         if not new.isEmpty():
-            parsed = (parse_lines(lines.join(new, "dump_id", "left_semi"))
-                      .withColumn("export_date", dates.utc_date("exported_at"))
-                      .withColumn("batch", F.lit(batch).cast("long")))
-            good = parsed.where(F.col("reason").isNull()).select(
-                "dump_id", "line_no", *[c for c, _ in DUMP_COLUMNS],
-                F.col("exported_at").alias("inserted_at"), "export_date", "batch")
-            bad = parsed.where(F.col("reason").isNotNull()).select(
-                "dump_id", "line_no", "line", "reason", "export_date", "batch")
-            for name, rows in (("feed_log", good), ("quarantine", bad)):
+            for name, rows in zip(("feed_log", "quarantine"), by_outcome(parsed, "export_date", "batch")):
                 (sinks.clustered_for_write(rows, "export_date")
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("export_date", "batch").parquet(f"{output_dir}/{name}"))
             (new.select("dump_id", F.lit(batch).cast("long").alias("batch"))
              .write.mode("append").parquet(f"{output_dir}/loaded"))
     finally:
+        parsed.unpersist()
         new.unpersist()
     loaded = _ledger(spark, output_dir)
     return stored_dump_rows(spark, output_dir, loaded)

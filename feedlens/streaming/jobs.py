@@ -178,13 +178,13 @@ def _dump_writer(location: str):
             ready = (spark.read.schema(T.StructType([*batch.schema.fields, T.StructField("batch", T.LongType())]))
                      .parquet(f"{location}/waiting").where(F.col("batch") < batch_id)
                      .join(known.where(F.col("since") == batch_id), "dump_id", "left_semi").drop("batch"))
-            parsed = dumps.parse_lines(batch.unionByName(ready), known.select("dump_id", "names"))
-            typed = [c for c, _ in dumps.DUMP_COLUMNS]
-            store(parsed.where(F.col("reason").isNull())
-                  .select("dump_id", "line_no", *typed, F.col("exported_at").alias("inserted_at")),
-                  "feed_log", batch_id)
-            store(parsed.where(F.col("reason").isNotNull()).select("dump_id", "line_no", "line", "reason"),
-                  "quarantine", batch_id)
+            parsed = dumps.parse_lines(batch.unionByName(ready), known.select("dump_id", "names")).persist()
+            try:
+                good, bad = dumps.by_outcome(parsed)
+                store(good, "feed_log", batch_id)
+                store(bad, "quarantine", batch_id)
+            finally:
+                parsed.unpersist()
         finally:
             batch.unpersist()
 
