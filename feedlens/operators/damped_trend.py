@@ -143,23 +143,23 @@ def _paths(noise: np.ndarray, level, slope, alpha, gamma, theta: float, beta, x_
     return sims
 
 
-def simulate_band(fit: Fit, horizon: int, paths: int, seed: int,
-                  x_future=None, q=(5.0, 95.0)) -> tuple[np.ndarray, np.ndarray]:
-    """Percentiles of ``paths`` simulated future paths (Gaussian noise with the
-    fit's scale, fed back through the recursion).
+def simulate(fit: Fit, horizon: int, paths: int, seed: int, x_future=None) -> np.ndarray:
+    """``paths`` simulated future paths (Gaussian noise with the fit's scale, fed back
+    through the recursion), shape (paths, horizon).
 
-    Draws come in antithetic pairs, so the simulated values are symmetric about
-    the point forecast and the band always contains it.
+    Draws come in antithetic pairs, so the simulated values are symmetric about the
+    point forecast.
     """
-    rng = np.random.default_rng(seed)
-    half = rng.standard_normal((paths // 2, horizon)) * fit.sigma
+    half = np.random.default_rng(seed).standard_normal((paths // 2, horizon)) * fit.sigma
     noise = np.concatenate([half, -half] + ([np.zeros((1, horizon))] if paths % 2 else []))
     xf = np.zeros(horizon) if x_future is None else np.asarray(x_future, dtype=float)
-    sims = _paths(noise, fit.level, fit.slope, fit.alpha, fit.gamma, fit.theta, fit.beta, xf)
-    point = forecast(fit.level, fit.slope, fit.theta, horizon, xf, fit.beta)
-    lower = np.minimum(np.percentile(sims, q[0], axis=0), point)
-    upper = np.maximum(np.percentile(sims, q[1], axis=0), point)
-    return lower, upper
+    return _paths(noise, fit.level, fit.slope, fit.alpha, fit.gamma, fit.theta, fit.beta, xf)
+
+
+def band(values: np.ndarray, point, q=(5.0, 95.0)) -> tuple[np.ndarray, np.ndarray]:
+    """Percentiles of simulated ``values`` over paths, always containing ``point``."""
+    lower, upper = np.percentile(values, q, axis=0)
+    return np.minimum(lower, point), np.maximum(upper, point)
 
 
 def _sse(y: list, x: list, alpha: float, gamma: float, theta: float, beta: float) -> float:

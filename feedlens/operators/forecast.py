@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions import dates
 from feedlens.functions.joins import null_safe_join
 from feedlens.operators import damped_trend, series as S
 
@@ -28,6 +29,7 @@ REGRESSOR_DAMPING = 0.1   # damping of the campaign-regressor model
 SAMPLER_DAMPING = 0.8     # damping of the sampled models
 FIXED_WEIGHTS = (0.5, 0.2)
 BAND_PATHS = 1000
+EARLIER_DAYS = 7          # least history from which a campaign's days are forecast
 DAMPING_GRID = [round(0.1 * k, 1) for k in range(1, 10)]
 HOLDOUT_CUTOFF = dt.date(2026, 2, 8)
 CHAINS = 4
@@ -136,7 +138,7 @@ def _fit_one(key: tuple, pdf: pd.DataFrame, keys: list[str], spec: ModelSpec) ->
     else:
         pred = damped_trend.forecast(fit.level, fit.slope, theta, horizon, xf, fit.beta)
         if spec.paths and horizon:
-            lower, upper = damped_trend.simulate_band(fit, horizon, spec.paths, seed, xf)
+            lower, upper = damped_trend.band(damped_trend.simulate(fit, horizon, spec.paths, seed, xf), pred)
     x_train = x if x is not None else np.zeros(len(y))
     reg_train = fit.beta * x_train
     reg_target = fit.beta * xf
@@ -424,6 +426,42 @@ def forecast_model_comparison(series: DataFrame, initial: int = 7, step: int = 1
     return forecast_scores(tests, train, ["model"])
 
 
+def campaign_uplift(series: DataFrame, campaigns: DataFrame, seed: int = 0) -> DataFrame:
+    """Feed actions of every campaign's run beyond those expected from the days before it.
+
+    The expected actions are the forecasts of the run's days by the model fitted on the
+    days before, with a 90% band of their sum.  They are NULL if the series has none of
+    the run's days or fewer than ``EARLIER_DAYS`` before them.
+    """
+    start, end = F.col("start_date"), F.col("end_date")
+    # Every campaign meets every day of the series by an ordinary join on the day.
+    ends = series.select(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
+    days = (campaigns.select("campaign_id", "start_date", "end_date",
+                             F.explode(dates.date_spine(ends["first"], ends["last"])).alias("day"))
+            .where((F.col("day") < start) | end.isNull() | (F.col("day") <= end))
+            .select("campaign_id", "day", (F.col("day") >= start).alias("run")))
+    rows = days.join(series.select("day", "actions"), "day")
+
+    def expect(key, pdf):
+        pdf = pdf.sort_values("day")
+        before, length = pdf.loc[~pdf["run"], "actions"].to_numpy(float), int(pdf["run"].sum())
+        row = {"campaign_id": key[0], "run_days": length, "actual": int(pdf.loc[pdf["run"], "actions"].sum()),
+               "expected": None, "lower": None, "upper": None}
+        if length and len(before) >= EARLIER_DAYS:
+            fit = damped_trend.fit_map(before, DAMPING)
+            row["expected"] = float(damped_trend.forecast(fit.level, fit.slope, DAMPING, length).sum())
+            sums = damped_trend.simulate(fit, length, BAND_PATHS, seed).sum(axis=1)
+            row["lower"], row["upper"] = damped_trend.band(sums, row["expected"])
+        return pd.DataFrame([row])
+
+    runs = spread_groups(rows, ["campaign_id"]).groupBy("campaign_id").applyInPandas(
+        expect, "campaign_id bigint, run_days int, actual bigint, expected double, lower double, upper double")
+    return (campaigns.select("campaign_id").join(runs, "campaign_id", "left")
+            .select("campaign_id", F.coalesce("run_days", F.lit(0)).alias("run_days"),
+                    F.coalesce("actual", F.lit(0).cast("long")).alias("actual"), "expected", "lower", "upper",
+                    (F.col("actual") - F.col("expected")).alias("extra")))
+
+
 def mcmc_trend_draws(series: DataFrame, warmup: int = 2000, draws: int = 1000,
                      chains: int = CHAINS, seed: int = 0, theta: float = SAMPLER_DAMPING,
                      by: list[str] | tuple = ()) -> DataFrame:

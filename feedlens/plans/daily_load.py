@@ -5,6 +5,10 @@ load replaces exactly the partitions of its dates (Spark's dynamic partition
 overwrite), so a rerun, a retry, or a restart after a stop leaves the same
 table, and dates outside the load are untouched.  A catch-up over a range is
 one Spark job, not one job per day.
+
+Jobs that share an ``output_dir`` maintain one table; they may run at once on different
+dates.  Without one, each job keeps a table of its own, so that jobs started at once never
+replace each other's dates.
 """
 
 from __future__ import annotations
@@ -113,7 +117,7 @@ def daily_slice_load(spark: SparkSession, data_dir: str,
                      output_dir: str | None = None) -> DataFrame:
     """The daily job: load the day before ``run_date`` into the slice table."""
     day = dates.as_date(run_date) - dt.timedelta(days=1)
-    location = output_dir or session.default_output_dir(spark, "daily_slices", data_dir)
+    location = output_dir or session.default_output_dir(spark, "daily_slice_load", data_dir)
     return load_slices(spark, data_dir, day, day, location)
 
 
@@ -122,7 +126,7 @@ def daily_slice_backfill(spark: SparkSession, data_dir: str,
                          last: dt.date = DEFAULT_BACKFILL[1],
                          output_dir: str | None = None) -> DataFrame:
     """Catch-up load of every day of ``[first, last]``; safe to retry and restart."""
-    location = output_dir or session.default_output_dir(spark, "daily_slices", data_dir)
+    location = output_dir or session.default_output_dir(spark, "daily_slice_backfill", data_dir)
     return load_slices(spark, data_dir, first, last, location)
 
 
@@ -134,7 +138,7 @@ def late_rows_slice_reload(spark: SparkSession, data_dir: str, run_date: dt.date
     ``run_date``.  Its slices are rebuilt from all its rows; other dates stay as they are.
     """
     loaded = dates.as_date(run_date) - dt.timedelta(days=1)
-    location = output_dir or session.default_output_dir(spark, "daily_slices", data_dir)
+    location = output_dir or session.default_output_dir(spark, "late_rows_slice_reload", data_dir)
     ensure_slice_table(spark, location)
     day = dates.utc_date("time")
     feed, messages = _logs(spark, data_dir)
@@ -152,3 +156,11 @@ DAILY_SLICE_LOAD_SQL = (f"SELECT * FROM ({slices.ALL_SLICES_SQL}) "
                         "WHERE event_date = DATE '2026-02-28'")
 DAILY_SLICE_BACKFILL_SQL = (f"SELECT * FROM ({slices.ALL_SLICES_SQL}) "
                             "WHERE event_date BETWEEN DATE '2025-12-01' AND DATE '2026-02-28'")
+LATE_ROWS_SLICE_RELOAD_SQL = f"""
+SELECT * FROM ({slices.ALL_SLICES_SQL})
+WHERE event_date IN (
+  SELECT CAST(timezone('UTC', time) AS DATE)
+  FROM (SELECT time, inserted_at FROM feed_actions UNION ALL SELECT time, inserted_at FROM message_actions)
+  WHERE CAST(timezone('UTC', inserted_at) AS DATE) = DATE '2026-02-28')
+  AND event_date < DATE '2026-02-28'
+"""

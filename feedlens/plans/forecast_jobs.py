@@ -156,3 +156,8 @@ def campaign_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segment_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-day forecasts with a band from the sampled models for every OS and source series."""
     return fc.sampled_forecasts(_segments(spark, data_dir), SEGMENT_KEYS)
+
+
+def campaign_activity_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed actions that every campaign's run brought beyond the forecast from before it."""
+    return fc.campaign_uplift(_series(spark, data_dir), tables.scan_campaigns(spark, data_dir))
