@@ -38,12 +38,12 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source gets its share."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, copy="copy")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Segment the texts into tokens."""
-    return varied_pieces(docs)
+    """Segment the texts into tokens, each copy of a document in its own way."""
+    return varied_pieces(docs, copy="copy")
 
 
 STAGES = [

@@ -2,8 +2,8 @@
 
 In a BPE vocabulary of this kind, the mark for a space only begins a piece.  A text can
 therefore be cut before any space that follows another character: the parts, encoded on
-their own, give the same pieces as the whole.  Most parts are common words, so each is
-encoded once and remembered.
+their own, give the same pieces as the whole.  Most parts are common words, so the pieces of each,
+with no merge skipped, are found once and remembered.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from feedlens.llm.words import mixed
 SPACE = "▁"
 #: Parts that a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+#: Step from one draw of a key to the next.
+NEXT = np.uint64(0x9E3779B97F4A7C15)
 _CUT = re.compile(f"(?<=[^ {SPACE}]) ")
 
 
@@ -75,11 +77,11 @@ def token_counts(docs: DataFrame, model: str | None = None, limit: int = 4096) -
 class DropoutEncoder:
     """BPE in which each candidate merge is skipped with probability ``dropout``.
 
-    Candidates wait in an agenda, best piece first, then leftmost.  Whether one is skipped
-    when its turn comes depends only on the seed, the variant, the text part, the piece and its
-    place, so the same input always gives the same pieces.  Without dropout the pieces are
-    those of the library.  Short parts are worked on together, as rows of a matrix; long
-    ones each have a heap.
+    Candidates wait in an agenda, best piece first, then leftmost.  Each part has a key of its
+    own; key and seed give the number of candidates that merge before one is skipped, then
+    the number before the next, and so on, so the same key always gives the same pieces.
+    Without dropout the pieces are those of the library.  Short parts are worked on
+    together, as rows of a matrix; long ones each have a heap.
     """
 
     #: Longest part, in code points, that joins a matrix.
@@ -92,8 +94,11 @@ class DropoutEncoder:
         others = {k for k in range(self.size) if model.is_control(k) or model.is_unknown(k)}
         pieces = {model.id_to_piece(k): k for k in range(self.size) if k not in others.union(byte_ids)}
         self.bytes = [b""] * self.size
+        #: Merges that make each piece out of its characters.
+        self.merges = np.zeros(self.size, dtype=np.int64)
         for piece, k in pieces.items():
             self.bytes[k] = piece.replace(SPACE, " ").encode()
+            self.merges[k] = len(piece) - 1
         for value, k in enumerate(byte_ids):
             self.bytes[k] = bytes([value])
         self.byte_ids = byte_ids
@@ -115,22 +120,29 @@ class DropoutEncoder:
         self.order = np.empty(self.size, dtype=np.int64)
         self.order[np.argsort(-score, kind="stable")] = np.arange(self.size)
         self.of_order = np.argsort(self.order)
-        self.limit = np.uint64(round(dropout * (1 << 32)))
-        self.seed = seed
-
-    def _skipped(self, key, piece, place):
-        """Keyed hash of a candidate merge against the dropout."""
-        return mixed(key ^ (piece.astype(np.uint64) << np.uint64(32)) ^ place.astype(np.uint64)) >> np.uint64(32) < self.limit
-
-    def _keys(self, codes: np.ndarray, variants: np.ndarray) -> np.ndarray:
-        """Hash of each row of code points (0: none) with its variant and the seed."""
-        key = mixed(variants.astype(np.uint64) + np.uint64(self.seed << 16))
-        for column in codes.T:
-            key = np.where(column > 0, (key ^ column.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93), key)
-        return mixed(key)
-
-    def encode_parts(self, parts: list[str], variants: list[int]) -> list[bytes]:
+        with np.errstate(divide="ignore"):
+            self.scale = 1 / np.log1p(-np.float64(dropout))
+        self.seed = np.uint64(seed)
+
+    def waits(self, keys: np.ndarray) -> np.ndarray:
+        """Candidates that merge before the next one is skipped: a geometric draw for each key."""
+        uniform = ((mixed(keys + self.seed) >> np.uint64(12)) + 0.5) * 2.0 ** -52
+        return np.floor(np.log(uniform) * self.scale)
+
+    def whole_parts(self, parts: list[str]) -> tuple[list[bytes], list[int]]:
+        """Ids of each part with no merge skipped, and the number of merges."""
+        if not parts:
+            return [], []
+        found = self._encode(parts, np.zeros(len(parts), dtype=np.uint64), np.full(len(parts), np.inf))
+        starts = np.cumsum([0, *map(len, found)])[:-1] // 4
+        return found, np.add.reduceat(self.merges[np.frombuffer(b"".join(found), np.int32)], starts).tolist()
+
+    def encode_parts(self, parts: list[str], keys: Iterable[int]) -> list[bytes]:
         """Ids of each part of a text, as 32-bit integers; each part gets a leading space."""
+        keys = np.array(keys, dtype=np.uint64)
+        return self._encode(parts, keys, self.waits(keys))
+
+    def _encode(self, parts: list[str], keys: np.ndarray, waits: np.ndarray) -> list[bytes]:
         out: list[bytes] = [b""] * len(parts)
         lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
         order = np.argsort(lengths, kind="stable")
@@ -138,15 +150,15 @@ class DropoutEncoder:
         for start in range(0, short, 4096):
             rows = order[start:min(short, start + 4096)]
             width = int(lengths[rows[-1]]) + 1
-            text = "".join((" " + parts[k]).ljust(width, "\0") for k in rows)
+            places = rows.tolist()
+            text = "".join([(" " + parts[k]).ljust(width, "\0") for k in places])
             codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).reshape(len(rows), width)
             inside = np.arange(width) <= lengths[rows, None]
-            found = self._merge_rows(codes + np.uint32(1), np.where(inside, self.first[codes], -1),
-                                     np.array([variants[k] for k in rows]))
-            for k, ids in zip(rows, found):
+            found = self._merge_rows(np.where(inside, self.first[codes], -1), keys[rows], waits[rows])
+            for k, ids in zip(places, found):
                 out[k] = ids
         for k in order[short:]:
-            out[k] = self._merge_long(" " + parts[k], variants[k])
+            out[k] = self._merge_long(" " + parts[k], keys[k:k + 1], waits[k])
         return out
 
     def _found(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -155,10 +167,8 @@ class DropoutEncoder:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where((self.pairs[at] == pair) & (right >= 0), self.order[self.merged[at]], self.size)
 
-    def _merge_rows(self, codes: np.ndarray, symbols: np.ndarray, variants: np.ndarray) -> list[bytes]:
+    def _merge_rows(self, symbols: np.ndarray, keys: np.ndarray, waits: np.ndarray) -> list[bytes]:
         count, width = symbols.shape
-        keys = self._keys(np.where(symbols >= 0, codes, 0), variants)
-        place = np.tile(np.arange(width), (count, 1))
         agenda = np.full((count, width), self.size)
         agenda[:, :-1] = self._found(symbols[:, :-1], symbols[:, 1:])
         live, columns = np.arange(count), np.arange(width)
@@ -168,14 +178,18 @@ class DropoutEncoder:
             there = order < self.size
             live, best, order = live[there], best[there], order[there]
             piece = self.of_order[order]
-            skip = self._skipped(keys[live], piece, place[live, best])
-            agenda[live[skip], best[skip]] = self.size
+            skip = waits[live] == 0
+            waits[live] -= 1
+            skipping = live[skip]
+            agenda[skipping, best[skip]] = self.size
+            keys[skipping] += NEXT
+            waits[skipping] = self.waits(keys[skipping])
             row, at, piece = live[~skip], best[~skip], piece[~skip]
             if not len(row):
                 continue
             # Close the gap that the right-hand symbol leaves.
             take = np.minimum(columns + (columns > at[:, None]), width - 1)
-            for table, end in ((symbols, -1), (place, 0), (agenda, self.size)):
+            for table, end in ((symbols, -1), (agenda, self.size)):
                 closed = np.take_along_axis(table[row], take, axis=1)
                 closed[:, -1] = end
                 table[row] = closed
@@ -196,12 +210,9 @@ class DropoutEncoder:
                                   for k in symbols)
         return np.fromiter(ids, dtype=np.int32).tobytes()
 
-    def _merge_long(self, part: str, variant: int) -> bytes:
+    def _merge_long(self, part: str, key: np.ndarray, wait: float) -> bytes:
         codes = np.frombuffer(part.encode("utf-32-le"), dtype=np.uint32)
         symbols: list[int] = self.first[codes].tolist()
-        key = mixed(np.uint64([variant + (self.seed << 16)]))
-        powers = np.cumprod(np.full(len(codes), 0xD6E8FEB86659FD93, dtype=np.uint64))
-        key = mixed(key ^ (powers * (codes + np.uint64(1))).sum(dtype=np.uint64))
         count = len(symbols)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
 
@@ -215,8 +226,11 @@ class DropoutEncoder:
             _, left, right, first, second, piece = heapq.heappop(agenda)
             if symbols[left] != first or symbols[right] != second or after[left] != right:
                 continue
-            if self._skipped(key, np.array([piece]), np.array([left]))[0]:
+            if wait == 0:
+                key = key + NEXT
+                wait = self.waits(key)[0]
                 continue
+            wait -= 1
             symbols[left], symbols[right] = piece, -1
             after[left] = after[right]
             if after[left] < count:
@@ -238,36 +252,49 @@ def dropout_encoder(path: str, dropout: float, seed: int) -> DropoutEncoder:
 
 
 def varied_pieces(docs: DataFrame, model: str | None = None, dropout: float = 0.1, seed: int = 1,
-                  variants: int = 4) -> DataFrame:
+                  copy: str | None = None) -> DataFrame:
     """Segment every text with merge dropout and decode it again.
 
     Columns: doc_id, token_ids, n_tokens, lossless (decoding gives back the text's bytes).
-    A document uses one of ``variants`` ways to segment each word, chosen by a keyed hash of
-    its id; a rerun gives the same ids.  Null and empty texts have no tokens.  Other columns are
-    ignored.
+    Every occurrence of a word has its own draws, from a keyed hash of the document, its copy
+    and the word's position; a rerun gives the same ids.  ``copy`` names the column that tells
+    copies of a document apart; without it, equal rows get equal ids.  Null and empty texts have
+    no tokens.  Other columns are ignored.
     """
     path = piece_model(model)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = dropout_encoder(path, dropout, seed)
-        known: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        known: dict[str, bytes] = {}
+        merges: dict[str, int] = {}
         for batch in byte_slices(batches):
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            own = batch.column("variant").to_pylist()
-            parts = [safe_parts(text) if text else [] for text in texts]
-            if sum(map(len, known)) > REMEMBERED:
-                known = [{} for _ in range(variants)]
-            for variant, memory in enumerate(known):
-                new = list(set(chain.from_iterable(p for p, v in zip(parts, own) if v == variant)).difference(memory))
-                memory.update(zip(new, encoder.encode_parts(new, [variant] * len(new))))
-            ids = [np.frombuffer(b"".join(map(known[variant].__getitem__, some)), dtype=np.int32)
-                   for some, variant in zip(parts, own)]
+            split = [safe_parts(text) if text else [] for text in texts]
+            counts = np.array(list(map(len, split)), dtype=np.int64)
+            stops = np.cumsum(counts)
+            parts = list(chain.from_iterable(split))
+            if len(known) > REMEMBERED:
+                known, merges = {}, {}
+            new = list(set(parts).difference(known))
+            for memory, found in zip((known, merges), encoder.whole_parts(new)):
+                memory.update(zip(new, found))
+            pieces = list(map(known.__getitem__, parts))
+            needed = np.fromiter(map(merges.__getitem__, parts), dtype=np.int64, count=len(parts))
+            place = np.arange(len(parts)) - np.repeat(stops - counts, counts)
+            own = batch.column("key").to_numpy().view(np.uint64)
+            keys = mixed(np.repeat(own, counts) + place.astype(np.uint64))
+            # What is remembered holds only where no merge is skipped.
+            varied = np.flatnonzero(encoder.waits(keys) < needed)
+            for k, found in zip(varied.tolist(), encoder.encode_parts([parts[k] for k in varied.tolist()], keys[varied])):
+                pieces[k] = found
+            ids = [np.frombuffer(b"".join(pieces[stop - count:stop]), dtype=np.int32)
+                   for stop, count in zip(stops.tolist(), counts.tolist())]
             same = [encoder.decode(found.tolist()) == text.encode() for found, text in zip(ids, texts)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))),
                  pa.array(np.diff(ends)), pa.array(same)], names=["doc_id", "token_ids", "n_tokens", "lossless"])
 
-    variant = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(variants)).cast("int").alias("variant")
-    return docs.select("doc_id", "text", variant).mapInArrow(
+    key = F.xxhash64("doc_id", "text", F.col(copy) if copy else F.lit(0)).alias("key")
+    return docs.select("doc_id", "text", key).mapInArrow(
         encode, "doc_id long, token_ids array<int>, n_tokens int, lossless boolean")

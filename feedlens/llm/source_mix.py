@@ -133,9 +133,11 @@ def mix_report(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards: int
                     (F.col("size") * F.coalesce(F.array_size("shards"), F.lit(0))).alias("taken"), "shards"))
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards: int = 16, seed: int = 1) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards: int = 16, seed: int = 1,
+                    copy: str | None = None) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it is taken, shard by shard and
-    shuffled inside each shard.  Keeps all columns."""
+    shuffled inside each shard.  Keeps all columns; ``copy`` names one to add, which numbers the
+    copies of a row from 0."""
     marked = _sized(docs)
     sizes = saved(marked.select("doc_id", "source", F.col("__size").alias("size"), F.col("__class").alias("class"),
                                 F.col("__block").alias("block")))
@@ -149,4 +151,5 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards:
     order = F.xxhash64(F.lit(seed), "doc_id", "__copy")
     return (placed.withColumn("__order", order)
             .repartition("__shard", F.pmod("__order", F.lit(64)))
-            .sortWithinPartitions("__shard", "__order").select(*docs.columns))
+            .sortWithinPartitions("__shard", "__order")
+            .select(*docs.columns, *([F.col("__copy").alias(copy)] if copy else [])))

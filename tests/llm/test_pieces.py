@@ -47,5 +47,20 @@ def test_dropout_is_lossless_varied_and_repeatable(spark, library):
     assert len({tuple(r.token_ids) for r in varied_pieces(same, dropout=0.3).collect()}) > 1
 
 
+def test_every_occurrence_has_its_own_draws(spark, library):
+    text = " ".join(["understandable"] * 4000)
+    docs = spark.createDataFrame([(1, text, 0), (1, text, 1), (2, text, 0)], "doc_id long, text string, copy int")
+    rows = varied_pieces(docs, copy="copy").collect()
+    assert len({tuple(r.token_ids) for r in rows}) == 3 and all(r.lossless for r in rows)
+    encoder = DropoutEncoder(piece_model(), 0.1, 1)
+    (whole,), (merges,) = encoder.whole_parts(["understandable"])
+    found = encoder.encode_parts(["understandable"] * 20000, range(20000))
+    assert len(set(found)) > 20
+    # A word stays whole if none of its merges is skipped, or if other merges lead to the same pieces.
+    first = encoder.waits(np.arange(20000, dtype=np.uint64))
+    assert all(ids == whole for ids, wait in zip(found, first) if wait >= merges)
+    assert abs((first >= merges).mean() - 0.9 ** merges) < 0.02
+
+
 def test_empty_table(spark):
     assert varied_pieces(frame(spark).limit(0)).count() == token_counts(frame(spark).limit(0)).count() == 0
