@@ -20,8 +20,10 @@ from feedlens.llm.frames import saved
 WEIGHTS = (5, 2, 1)
 #: No document is used more often than this.
 MOST_COPIES = 3
-#: Blocks of each length class of a source.
+#: Blocks that are due from each length class of a source, if it has so many documents.
 BLOCKS = 32
+#: Sources that are few enough to send to every task.
+FEW_SOURCES = 100_000
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -51,10 +53,24 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
 
 
 def _sized(docs: DataFrame) -> DataFrame:
-    """``docs`` with size in words (null text: 0) and the block that a document belongs to."""
+    """``docs`` with size in words (null text: 0), length class and the hash that picks a block."""
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     return docs.withColumn("__size", size).withColumn("__class", F.length(F.bin("__size"))).withColumn(
-        "__block", F.pmod(F.xxhash64(F.lit("block"), "doc_id"), F.lit(BLOCKS)))
+        "__hash", F.xxhash64(F.lit("block"), "doc_id"))
+
+
+def _in_blocks(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """``rows`` with the target and size of their source, and the block that each belongs to.
+
+    The less is taken of a source, the more blocks it has, so that some are due in every class.
+    """
+    blocks = F.when(F.col("target") > 0, F.ceil(
+        BLOCKS * F.greatest(F.col("source_size") / F.col("target"), F.lit(1.0)))).otherwise(BLOCKS)
+    known = targets.select(F.col("source").alias("__of"), "source_size", "target", blocks.alias("__blocks"))
+    if targets.count() <= FEW_SOURCES:
+        known = F.broadcast(known)
+    return (rows.join(known, rows["source"].eqNullSafe(F.col("__of")))
+            .withColumn("__block", F.pmod("__hash", "__blocks")).drop("__of", "__blocks", "__hash"))
 
 
 def block_copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
@@ -62,17 +78,23 @@ def block_copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
     Blocks are taken from the longest documents to the shortest.  Each gets one of the two
     whole numbers next to target / size: the one that brings the words taken so far closer to
-    their share.  Later, smaller blocks make up for what larger ones left over.
+    their share.  Later, smaller blocks make up for what larger ones left over.  Where few of
+    many blocks are due, they are chosen among a random part of their class, which stands for
+    all of its words.
     """
-    blocks = sizes.groupBy("source", "class", "block").agg(F.sum("size").alias("words")).where("words > 0")
+    within = Window.partitionBy("source", "class")
+    blocks = (sizes.groupBy("source", "class", "block").agg(F.sum("size").alias("words")).where("words > 0")
+              .withColumn("order", F.xxhash64("source", "class", "block"))
+              .withColumn("rank", F.row_number().over(within.orderBy("order", "block")))
+              .withColumn("all", F.sum("words").over(within)).where(F.col("rank") <= 4 * BLOCKS)
+              .withColumn("share", F.col("words") * (F.col("all") / F.sum("words").over(within))))
     listed = blocks.groupBy("source").agg(F.array_sort(F.collect_list(F.struct(
-        (-F.col("class")).alias("falling"), F.xxhash64("source", "class", "block").alias("order"),
-        "class", "block", "words"))).alias("blocks"))
+        (-F.col("class")).alias("falling"), "order", "class", "block", "words", "share"))).alias("blocks"))
     ratio = F.col("target") / F.col("source_size")
     floor = F.floor(ratio + 1e-9)
 
     def add(state, block):
-        due = state["due"] + ratio * block["words"]
+        due = state["due"] + ratio * block["share"]
         copies = F.least(F.greatest(F.round(due / block["words"]), floor), F.ceil(ratio - 1e-9)).cast("int")
         return F.struct((due - copies * block["words"]).alias("due"), F.concat(
             state["taken"], F.array(copies)).alias("taken"))
@@ -103,11 +125,21 @@ def shard_blocks(copies: DataFrame, shards: int, seed: int) -> DataFrame:
             .groupBy("source", "class", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards")))
 
 
-def _plan(sizes: DataFrame, weights: tuple[int, ...], shards: int, seed: int) -> DataFrame:
+def _plan(marked: DataFrame, weights: tuple[int, ...], shards: int, seed: int) -> tuple[DataFrame, ...]:
+    """Rows of ``marked`` by size, targets of the sources, and the shards of every block in use."""
+    sizes = saved(marked.select("doc_id", "source", F.col("__size").alias("size"), "__class", "__hash"))
     targets = saved(source_targets(sizes, weights))
-    dealt = shard_blocks(block_copies(sizes, targets), shards, seed)
-    # Sources of which nothing is taken keep their row, with no block.
-    return targets.join(dealt.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    blocks = _in_blocks(sizes, targets).select(
+        "source", "size", F.col("__class").alias("class"), F.col("__block").alias("block"))
+    used = saved(shard_blocks(block_copies(blocks, targets), shards, seed).select(
+        F.col("source").alias("__from"), F.col("class").alias("__in"), F.col("block").alias("__at"),
+        F.col("shards").alias("__shards")))
+    return sizes, targets, used
+
+
+def _same_block(rows: DataFrame):
+    return (rows["source"].eqNullSafe(F.col("__from")) & (F.col("__class") == F.col("__in"))
+            & (F.col("__block") == F.col("__at")))
 
 
 def mix_report(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards: int = 16, seed: int = 1) -> DataFrame:
@@ -118,17 +150,10 @@ def mix_report(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards: int
     without words have size 0 and are not taken.  Null is a source like any other.  Repeated
     rows count each.  An empty table gives an empty result.
     """
-    sizes = saved(_sized(docs.select("doc_id", "source", "text")).select(
-        "doc_id", "source", F.col("__size").alias("size"), F.col("__class").alias("class"),
-        F.col("__block").alias("block")))
-    plan = saved(_plan(sizes, weights, shards, seed))
-    targets = plan.select(F.col("source").alias("of"), "source_size", "target").distinct()
-    used = plan.where("class is not null").select(
-        F.col("source").alias("from"), F.col("class").alias("in"), F.col("block").alias("at"), "shards")
-    return (sizes.join(targets, F.col("source").eqNullSafe(F.col("of")))
-            .join(used, F.col("source").eqNullSafe(F.col("from")) & (F.col("class") == F.col("in"))
-                  & (F.col("block") == F.col("at")), "left")
-            .withColumn("shards", F.when(F.col("size") > 0, F.col("shards")))
+    sizes, targets, used = _plan(_sized(docs.select("doc_id", "source", "text")), weights, shards, seed)
+    placed = _in_blocks(sizes, targets)
+    return (placed.join(used, _same_block(placed), "left")
+            .withColumn("shards", F.when(F.col("size") > 0, F.col("__shards")))
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * F.coalesce(F.array_size("shards"), F.lit(0))).alias("taken"), "shards"))
 
@@ -139,14 +164,12 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards:
     shuffled inside each shard.  Keeps all columns; ``copy`` names one to add, which numbers the
     copies of a row from 0."""
     marked = _sized(docs)
-    sizes = saved(marked.select("doc_id", "source", F.col("__size").alias("size"), F.col("__class").alias("class"),
-                                F.col("__block").alias("block")))
-    used = saved(_plan(sizes, weights, shards, seed).where("class is not null").select(
-        F.col("source").alias("__from"), F.col("class").alias("__in"), F.col("block").alias("__at"),
-        F.col("shards").alias("__shards")))
-    drawn = marked.join(used, marked["source"].eqNullSafe(F.col("__from")) & (F.col("__class") == F.col("__in"))
-                        & (F.col("__block") == F.col("__at"))).where(F.col("__size") > 0)
-    placed = drawn.select(*[docs[c] for c in docs.columns], F.posexplode("__shards").alias("__copy", "__shard"))
+    _, targets, used = _plan(marked, weights, shards, seed)
+    # Columns of ``docs`` may have the names of columns of the plan.
+    kept = F.struct(*[docs[c] for c in docs.columns]).alias("__row")
+    placed = _in_blocks(marked.select(kept, "source", "__size", "__class", "__hash"), targets)
+    drawn = placed.join(used, _same_block(placed)).where(F.col("__size") > 0)
+    placed = drawn.select("__row.*", F.posexplode("__shards").alias("__copy", "__shard"))
     # A large shard is written by many tasks: its rows are split further by their random order.
     order = F.xxhash64(F.lit(seed), "doc_id", "__copy")
     return (placed.withColumn("__order", order)

@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from feedlens.llm.frames import read_table
 from feedlens.llm.source_mix import mix_report, mixed_documents
 
@@ -50,3 +52,15 @@ def test_odd_rows(spark):
     assert mixed.count() == sum(r.taken // r.size for r in report if r.size)
     assert mix_report(docs.limit(0)).count() == 0
     assert mix_report(docs.where("source = 'c'")).count() == 2
+
+
+def test_a_reduced_source_keeps_its_long_documents(spark):
+    size = F.greatest(F.lit(1), F.exp(F.randn(3) + 4.6)).cast("int")
+    docs = spark.range(40000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("source"),
+                                     F.repeat(F.lit("w "), size).alias("text"))
+    report = mix_report(docs, weights=(1, 200)).where("doc_id % 2 = 0").toPandas()
+    assert report.target.iloc[0] < 0.011 * report.source_size.iloc[0]
+    assert abs(report.taken.sum() - report.target.iloc[0]) < 0.03 * report.target.iloc[0]
+    for low, high in ((1, 128), (128, 256), (256, 512), (512, 1 << 20)):
+        rows = report[(report["size"] >= low) & (report["size"] < high)]
+        assert abs(rows.taken.sum() / report.taken.sum() - rows["size"].sum() / report["size"].sum()) < 0.04
