@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -28,6 +29,8 @@ BLOCK = frozenset("""address article aside blockquote body center dd details dia
 #: Elements whose content is never text of the page.
 HIDDEN = frozenset("""script style head title template noscript iframe object svg math canvas audio video select
     textarea button datalist""".split())
+#: Elements that can stand in a head; any other one ends it.
+HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements that a new element of each kind closes, and where the search for them stops.
@@ -47,7 +50,9 @@ class PageTree(HTMLParser):
         self.length, self.linked = [0], [0]
         self.lines: list[tuple[int, list[str]]] = [(0, [])]
         self.open: list[tuple[str, int]] = [("html", 0)]
-        self.hidden: str | None = None
+        #: The open hidden element and what is open inside it.
+        self.hidden: list[str] = []
+        self.inline: Counter[str] = Counter()
         self.links = 0
         self.feed(html)
         self.close()
@@ -65,11 +70,25 @@ class PageTree(HTMLParser):
             if self.open[k][0] in limit:
                 return
 
+    def _ends_hidden(self, tag: str) -> bool:
+        """Whether a new element ends the hidden one: a head that cannot hold it, or one whose parent it closes."""
+        if self.hidden[0] == "head" and (tag == "body" or self.hidden[-1] == "head" and tag not in HEAD):
+            return True
+        if tag not in CLOSES or "template" in self.hidden:
+            return False
+        tags, limit = CLOSES[tag]
+        return (tags | limit).isdisjoint(self.hidden) and next(
+            (name for name, _ in reversed(self.open) if name in tags | limit), None) in tags
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
-            return
+            if not self._ends_hidden(tag):
+                if tag not in VOID:
+                    self.hidden.append(tag)
+                return
+            self.hidden = []
         if tag in HIDDEN:
-            self.hidden = tag
+            self.hidden = [tag]
         elif tag == "br":
             self.lines[-1][1].append(" ")
         elif tag == "a":
@@ -88,16 +107,29 @@ class PageTree(HTMLParser):
                 self.length.append(0)
                 self.linked.append(0)
             self._line()
+        if tag not in BLOCK and tag not in HIDDEN:
+            self.inline[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            self.hidden = None if tag == self.hidden or tag in ("body", "html") else self.hidden
-        elif tag == "a":
+            if tag in self.hidden:
+                while self.hidden.pop() != tag:
+                    pass
+                return
+            if tag not in ("body", "html") and not self.inline[tag] and all(name != tag for name, _ in self.open):
+                return
+            # The parent of an unclosed hidden element ends.
+            self.hidden = []
+        if self.inline[tag]:
+            self.inline[tag] -= 1
+        if tag == "a":
             self.links = 0
         elif tag in BLOCK and tag not in ("html", "body"):
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             owner, line = self.lines[-1]
             line.append(data)

@@ -21,6 +21,19 @@ def test_page(html):
     assert default_model().text(html) == PAGES[html]
 
 
+@pytest.mark.parametrize("html", [
+    f"<head><title>T</title><body><article>{BODY}</article>",
+    f"<head><meta charset=utf-8><title>T</title><style>p{{}}</style><article>{BODY}</article>",
+    f"<body><div><button>Menu</div><article>{BODY}</article>",
+    f"<body><div><select><option>A<option>B</div><article>{BODY}</article>",
+    f"<body><span><svg><g><path></span><article>{BODY}</article>",
+    f"<body><div><object><div>Old</div>player</div><article>{BODY}</article>",
+    f"<head><title>T</title><noscript><p>No</p></noscript></head><article><button><div>No</div>no</button>{BODY}</article>",
+])
+def test_unclosed_hidden_elements_end(html):
+    assert default_model().text(html) == STORY
+
+
 def test_held_out_layouts():
     wrong = total = 0
     for html in marked_pages(60, seed=99):
