@@ -2,11 +2,10 @@
 
 Documents of a source are gathered into blocks of similar length.  Each source gets an
 exact quota of block copies that meets its target number of words.  The copies of all
-sources are then put in one random order, and that order is halved again and again until
-every output shard has its part: at each halving, the number of copies that each source
-sends left follows the multivariate hypergeometric distribution, so every shard is a fair
-small copy of the whole mix, and no block copy is drawn twice.  Documents are shuffled
-inside their shard.
+sources are then put in one random order, which is cut into equal shards: the number of
+copies that each source sends to a shard follows the multivariate hypergeometric
+distribution, so every shard is a fair small copy of the whole mix, and no block copy is
+drawn twice.  Documents are shuffled inside their shard.
 """
 
 from __future__ import annotations
@@ -110,8 +109,7 @@ def block_copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 def shard_blocks(copies: DataFrame, shards: int, seed: int) -> DataFrame:
     """Deal the block copies out to ``shards`` equal shards: adds the array shards.
 
-    Halving a random order down to single shards gives each copy the shard that its rank
-    falls into.  Ranks are found in 256 parts of the order at a time.
+    Each copy goes to the shard that its rank in a random order falls into.  Ranks are found in 256 parts of the order at a time.
     """
     each = copies.where("copies > 0").select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     drawn = each.withColumn("order", F.xxhash64(F.lit(seed), "source", "class", "block", "copy"))
