@@ -10,6 +10,7 @@ walk is widened until the wanted recall against brute force is reached.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -240,6 +241,9 @@ def _searcher(k: int):
                 matrix = _matrix(group.column("embedding").combine_chunks())
                 held, asks = matrix[stored], np.flatnonzero(~stored)
                 lists = ids.filter(pa.array(stored)).to_pylist()
+                # Among equal scores, the stable sort below keeps the smaller ids.
+                order = sorted(range(len(lists)), key=lambda c: min(lists[c], default=math.inf))
+                held, lists = held[order], [lists[c] for c in order]
                 points, found = group.column("point").to_numpy()[asks], []
                 for first in range(0, len(asks), 512):
                     scores = matrix[asks[first:first + 512]] @ held.T

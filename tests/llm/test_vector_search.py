@@ -33,3 +33,17 @@ def test_few_rows(spark):
     found = nearest_vectors(spark.createDataFrame([(0, [1.0, 0.0], ""), (1, [1.0, 0.0], ""), (3, [0.5, 1.0], "")], SCHEMA))
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 1, 1.0), (0, 2, 3, 0.5)]
     assert nearest_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_ties_at_the_cut_keep_the_smaller_ids():
+    import pyarrow as pa
+
+    from feedlens.llm.vector_search import _searcher
+
+    vectors = [[1.0, 0.0, 0.0], [1.0, 1.0, 0.0], [1.0, 0.0, 1.0], [1.0, 1.0, 1.0], [1.0, 0.0, 0.0]]
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([0] * 5), pa.array([[9], [7], [3], [5], None], pa.list_(pa.int64())),
+         pa.array(vectors, pa.list_(pa.float32())), pa.array([None] * 4 + [1], pa.int64())],
+        names=["block", "ids", "embedding", "point"])
+    (result,) = _searcher(1)([batch])
+    assert [found["ids"] for found in result.column("found")[0].as_py()] == [[3], [5]]
