@@ -13,6 +13,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,7 +28,7 @@ from feedlens.llm.frames import byte_slices
 from feedlens.session import checkpoint_dir
 
 #: Parts that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 #: A space that can be cut at: the character before is visible, and text follows.
 _CUT = re.compile(r" (?<=[^\s▁] )(?=.)", re.DOTALL)
 
@@ -72,9 +73,9 @@ class PartAligner:
         self.bytes_b = [bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k)
                         else self.b.id_to_piece(k).replace("▁", " ").encode() for k in range(self.b.vocab_size())]
         self.sizes = [np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b)]
-        # Ids as text, with the sign that follows inside and at the end of a group.
-        self.names = [[[f"{k}{sign}" for k in range(len(table))] for sign in signs]
-                      for table, signs in ((self.bytes_a, ",|"), (self.bytes_b, ",;"))]
+        # Ids as text, with the sign that follows: inside a group, at its end, and at the end of a part.
+        self.names = [np.array([f"{k}{sign}" for sign in signs for k in range(len(table))], dtype=object)
+                      for table, signs in ((self.bytes_a, ",|"), (self.bytes_b, (",", ";", ";\n")))]
         self.forget()
 
     def forget(self) -> None:
@@ -130,33 +131,34 @@ class PartAligner:
             first[(np.cumsum(counts) - counts)[counts > 0]] = True
             ends = self._exact_ends(span[::2] + base, span[1::2] + base, self.sizes[side][flat], first, byte_at)
             sides.append((flat, counts, ends))
-        good = self._same_bytes(texts, found_a, found_b)
+        good = np.ones(len(parts), dtype=bool)
+        if any(b"".join(map(table.__getitem__, side[0].tolist())) != whole.encode()
+               for table, side in zip((self.bytes_a, self.bytes_b), sides)):
+            good = self._same_bytes(texts, found_a, found_b)
         (ids_a, count_a, end_a), (ids_b, count_b, end_b) = (self._kept(side, good) for side in sides)
-        cuts = np.intersect1d(end_a, end_b)
-        overlaps = np.union1d(end_a, end_b)
+        # Both lists of ends rise, so sorting them together is a merge; an end found twice is a cut.
+        ends = np.sort(np.concatenate((end_a, end_b)), kind="stable")
+        again = ends[1:] == ends[:-1]
+        cuts, overlaps = ends[1:][again], ends[np.append(True, ~again)[:len(ends)]]
         links = (ids_a[np.searchsorted(end_a, overlaps)] << 32) | ids_b[np.searchsorted(end_b, overlaps)]
         per_part = [np.diff(np.searchsorted(x, part_end, side="right"), prepend=0) for x in (cuts, overlaps)]
-        counts = np.stack([count_a, count_b, *per_part], axis=1)
-        self.counts = np.concatenate((self.counts, counts))
+        self.counts = np.concatenate((self.counts, np.stack([count_a, count_b, *per_part], axis=1)))
         self.ends = np.concatenate((self.ends, len(self.links) + np.cumsum(per_part[1])))
         self.links = np.concatenate((self.links, links))
-        # Ids in group order, those of A before those of B.
-        group = np.concatenate((2 * np.searchsorted(cuts, end_a), 2 * np.searchsorted(cuts, end_b) + 1))
-        closing = np.concatenate((np.isin(end_a, cuts), np.isin(end_b, cuts)))
-        names = [self.names[side][end][k] for side, ids in ((0, ids_a), (1, ids_b))
-                 for k, end in zip(ids.tolist(), closing[side * len(ids_a):][:len(ids)].tolist())]
-        ordered = [names[k] for k in np.argsort(group, kind="stable").tolist()]
-        stop = 0
-        for size in (count_a + count_b).tolist():
-            self.groups.append("".join(ordered[stop:stop + size]))
-            stop += size
+        # Ids in group order, those of A before those of B, as one text with a line for each part.
+        group_a, group_b = np.searchsorted(cuts, end_a), np.searchsorted(cuts, end_b)
+        sign_b = (cuts[group_b] == end_b).astype(np.int64)
+        sign_b[np.cumsum(count_b)[count_b > 0] - 1] = 2
+        names = np.concatenate((self.names[0][ids_a + (cuts[group_a] == end_a) * len(self.bytes_a)],
+                                self.names[1][ids_b + sign_b * len(self.bytes_b)]))
+        order = np.argsort(np.concatenate((2 * group_a, 2 * group_b + 1)), kind="stable")
+        lines = iter("".join(names[order].tolist()).split("\n"))
+        self.groups.extend(next(lines) if found else "" for found in good.tolist())
 
     def _same_bytes(self, texts, found_a, found_b) -> np.ndarray:
         """Whether both vocabularies give back the bytes of each text."""
-        expected = [text.encode() for text in texts]
-        return np.array([b"".join(map(self.bytes_a.__getitem__, a.ids)) == text
-                         and b"".join(map(self.bytes_b.__getitem__, b["ids"])) == text
-                         for text, a, b in zip(expected, found_a, found_b)])
+        return np.array([b"".join(map(self.bytes_a.__getitem__, a.ids)) == text.encode()
+                         == b"".join(map(self.bytes_b.__getitem__, b["ids"])) for text, a, b in zip(texts, found_a, found_b)])
 
     @staticmethod
     def _kept(side, good):
@@ -166,12 +168,18 @@ class PartAligner:
         return ids[keep], np.where(good, counts, 0), ends[keep]
 
 
+@lru_cache(maxsize=1)
+def part_aligner(model_a: str, model_b: str) -> PartAligner:
+    """The aligner for these vocabularies; a worker keeps it over its tasks."""
+    return PartAligner(model_a, model_b)
+
+
 def _aligned(batches: Iterable[pa.RecordBatch], model_a: str, model_b: str):
     """For each slice of rows: doc ids, the aligner, part numbers of all texts in order, and parts per text.
 
     Texts whose bytes one of the vocabularies changes have no parts.
     """
-    aligner = PartAligner(model_a, model_b)
+    aligner = part_aligner(model_a, model_b)
     for batch in byte_slices(batches):
         if len(aligner.known) > REMEMBERED:
             aligner.forget()
