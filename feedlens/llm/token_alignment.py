@@ -27,8 +27,8 @@ from tokenizers import Tokenizer
 from feedlens.llm.frames import byte_slices
 from feedlens.session import checkpoint_dir
 
-#: Parts that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Parts that a worker remembers before it starts afresh, and new parts that it aligns in one step.
+REMEMBERED, STEP = 300_000, 1 << 14
 #: A space that can be cut at: the character before is visible, and text follows.
 _CUT = re.compile(r" (?<=[^\s▁] )(?=.)", re.DOTALL)
 
@@ -90,8 +90,8 @@ class PartAligner:
         """Number of each part in the memory; new ones are aligned first."""
         new = [part for part in dict.fromkeys(parts) if part not in self.known]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        if new:
-            self._align(new)
+        for start in range(0, len(new), STEP):
+            self._align(new[start:start + STEP])
         return np.fromiter(map(self.known.__getitem__, parts), dtype=np.int64, count=len(parts))
 
     @staticmethod
