@@ -8,6 +8,7 @@ distinct part is aligned once.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import uuid
@@ -27,8 +28,10 @@ from tokenizers import Tokenizer
 from feedlens.llm.frames import byte_slices
 from feedlens.session import checkpoint_dir
 
-#: Parts that a worker remembers before it starts afresh, and new parts that it aligns in one step.
-REMEMBERED, STEP = 300_000, 1 << 14
+#: Parts that a worker remembers before it drops the rare ones, and new parts that it aligns in one step.
+REMEMBERED, STEP = 150_000, 1 << 13
+#: Text bytes that are cut into parts at once, and parts in a block of texts.
+SLICE_BYTES, BLOCK_PARTS = 1 << 19, 1 << 20
 #: A space that can be cut at: the character before is visible, and text follows.
 _CUT = re.compile(r" (?<=[^\s▁] )(?=.)", re.DOTALL)
 
@@ -63,6 +66,8 @@ class PartAligner:
     """
 
     def __init__(self, model_a: str, model_b: str):
+        # Spark runs one task on each core; threads of the tokenizer would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a = Tokenizer.from_file(model_a)
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_file=model_b)
@@ -76,22 +81,37 @@ class PartAligner:
         # Ids as text, with the sign that follows: inside a group, at its end, and at the end of a part.
         self.names = [np.array([f"{k}{sign}" for sign in signs for k in range(len(table))], dtype=object)
                       for table, signs in ((self.bytes_a, ",|"), (self.bytes_b, (",", ";", ";\n")))]
-        self.forget()
-
-    def forget(self) -> None:
-        """Start with an empty memory."""
         self.known: dict[str, int] = {}
         self.groups: list[str] = []
         self.counts = np.zeros((0, 4), dtype=np.int64)
         self.ends = np.zeros(0, dtype=np.int64)
         self.links = np.zeros(0, dtype=np.int64)
 
+    def pairs_of(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All links of some parts, one part after the other, and the number of each part's links."""
+        sizes = self.counts[places, 3]
+        return self.links[np.repeat(self.ends[places] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())], sizes
+
+    def forget_rare(self, places: np.ndarray) -> None:
+        """Once there are many parts, keep only those that stand in ``places`` more than twice."""
+        if len(self.known) <= REMEMBERED:
+            return
+        kept = np.flatnonzero(np.bincount(places, minlength=len(self.known)) > 2)
+        parts = list(self.known)
+        self.links, sizes = self.pairs_of(kept)
+        self.counts, self.ends = self.counts[kept], np.cumsum(sizes)
+        self.groups = [self.groups[k] for k in kept.tolist()]
+        self.known = {parts[k]: place for place, k in enumerate(kept.tolist())}
+
     def places(self, parts: list[str]) -> np.ndarray:
         """Number of each part in the memory; new ones are aligned first."""
         new = [part for part in dict.fromkeys(parts) if part not in self.known]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        # Spans are many small tuples without cycles; a search for cycles would take a third of the time.
+        gc.disable()
         for start in range(0, len(new), STEP):
             self._align(new[start:start + STEP])
+        gc.enable()
         return np.fromiter(map(self.known.__getitem__, parts), dtype=np.int64, count=len(parts))
 
     @staticmethod
@@ -180,9 +200,7 @@ def _aligned(batches: Iterable[pa.RecordBatch], model_a: str, model_b: str):
     Texts whose bytes one of the vocabularies changes have no parts.
     """
     aligner = part_aligner(model_a, model_b)
-    for batch in byte_slices(batches):
-        if len(aligner.known) > REMEMBERED:
-            aligner.forget()
+    for batch in byte_slices(batches, budget=SLICE_BYTES):
         split = [_CUT.split(text) if text else [] for text in batch.column("text").to_pylist()]
         places = aligner.places(list(chain.from_iterable(split)))
         counts = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
@@ -223,13 +241,14 @@ def aligned_tokens(docs: DataFrame, model_a: str | None = None, model_b: str | N
             yield pa.RecordBatch.from_arrays(
                 [doc_id, *(pa.array(sums[:, k]) for k in range(4)),
                  pa.array(_group_texts(aligner, places, counts), pa.string())], names=["doc_id", *_COUNTS, "groups"])
+            aligner.forget_rare(places)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         align, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string")
 
 
 def aligned_blocks(docs: DataFrame, model_a: str | None = None, model_b: str | None = None) -> DataFrame:
-    """Align all texts and store the links in blocks of about 2 MB of text, one row each.
+    """Align all texts and store the links in blocks of some megabytes of text, one row each.
 
     A block lists its texts, its distinct parts with their id pairs, and how often each pair is
     linked in it.  It is written to the shared checkpoint folder, as later steps read it more than once.
@@ -239,34 +258,43 @@ def aligned_blocks(docs: DataFrame, model_a: str | None = None, model_b: str | N
                            ("n_parts", pa.int64()), ("groups_sha256", pa.string())])
     pair_type = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("links", pa.int64())])
 
+    def block(number: int, aligner: PartAligner, texts: list[pa.StructArray], places: np.ndarray) -> pa.RecordBatch:
+        used, parts, times = np.unique(places, return_inverse=True, return_counts=True)
+        links, sizes = aligner.pairs_of(used)
+        pairs, part_pairs = np.unique(links, return_inverse=True)
+        linked = np.bincount(part_pairs, weights=np.repeat(times, sizes), minlength=len(pairs)).astype(np.int64)
+        pairs = pa.StructArray.from_arrays(
+            [pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(linked)],
+            fields=list(pair_type))
+        columns = {"texts": pa.concat_arrays(texts), "parts": pa.array(parts.astype(np.int32)), "pairs": pairs,
+                   "part_sizes": pa.array(sizes.astype(np.int32)), "part_pairs": pa.array(part_pairs.astype(np.int32))}
+        return pa.RecordBatch.from_arrays(
+            [pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns.values())],
+            names=["block", *columns])
+
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
+        texts, found, aligner = [], [], None
         for doc_id, aligner, places, counts in _aligned(batches, *paths):
             sums = _sums(aligner.counts[places], counts)
             digests = [text and sha256(text.encode()).hexdigest() for text in _group_texts(aligner, places, counts)]
-            texts = pa.StructArray.from_arrays(
+            texts.append(pa.StructArray.from_arrays(
                 [doc_id, *(pa.array(sums[:, k]) for k in range(4)), pa.array(counts), pa.array(digests, pa.string())],
-                fields=list(text_type))
-            used, parts, times = np.unique(places, return_inverse=True, return_counts=True)
-            sizes = aligner.counts[used, 3]
-            at = np.repeat(aligner.ends[used] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
-            pairs, part_pairs = np.unique(aligner.links[at], return_inverse=True)
-            linked = np.bincount(part_pairs, weights=np.repeat(times, sizes), minlength=len(pairs)).astype(np.int64)
-            pairs = pa.StructArray.from_arrays(
-                [pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)), pa.array(linked)],
-                fields=list(pair_type))
-            columns = {"texts": texts, "parts": pa.array(parts.astype(np.int32)), "part_sizes": pa.array(sizes.astype(np.int32)),
-                       "part_pairs": pa.array(part_pairs.astype(np.int32)), "pairs": pairs}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in columns.values())],
-                names=["block", *columns])
-            number += 1
+                fields=list(text_type)))
+            found.append(places.astype(np.int32))
+            if len(aligner.known) > REMEMBERED or sum(map(len, found)) > BLOCK_PARTS:
+                places = np.concatenate(found)
+                yield block(number, aligner, texts, places)
+                aligner.forget_rare(places)
+                texts, found, number = [], [], number + 1
+        if texts:
+            yield block(number, aligner, texts, np.concatenate(found))
 
     folder = f"{checkpoint_dir(docs.sparkSession).rstrip('/')}/aligned-{uuid.uuid4().hex}"
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         align, "block long, texts array<struct<doc_id: long, n_a: long, n_b: long, n_groups: long, n_links: long, "
-               "n_parts: long, groups_sha256: string>>, parts array<int>, part_sizes array<int>, part_pairs array<int>, "
-               "pairs array<struct<a: int, b: int, links: long>>").write.parquet(folder)
+               "n_parts: long, groups_sha256: string>>, parts array<int>, pairs array<struct<a: int, b: int, links: long>>, "
+               "part_sizes array<int>, part_pairs array<int>").write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
