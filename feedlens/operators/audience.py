@@ -181,36 +181,6 @@ def campaign_retention_by_day(feed: DataFrame, campaigns: DataFrame,
                     "retention"))
 
 
-def weekly_lifecycle(feed: DataFrame) -> DataFrame:
-    """New, returning and gone users for every Monday-start week from the first to
-    the last week with activity (weeks without activity included).
-
-    New users are in their first active week, old users were active in an earlier
-    week, gone users were active the week before but not this week.
-    """
-    weeks = (feed.where(dates.since_launch("time"))
-             .select("user_id", dates.utc_week("time").alias("week")).distinct())
-    by_user = Window.partitionBy("user_id")
-    marked = (weeks.withColumn("_first_week", F.min("week").over(by_user))
-              .withColumn("_next_week", F.lead("week").over(by_user.orderBy("week"))))
-    launched = feed.where(dates.since_launch("time"))
-    first_week = launched.select(F.min(dates.utc_week("time"))).scalar()
-    last_week = launched.select(F.max(dates.utc_week("time"))).scalar()
-    active = (marked.groupBy("week")
-              .agg(F.count_if(F.col("week") == F.col("_first_week")).alias("new_users"),
-                   F.count_if(F.col("week") > F.col("_first_week")).alias("old_users")))
-    following = F.date_add("week", 7)
-    gone = (marked.where(F.col("_next_week").isNull() | (F.col("_next_week") != following))
-            .select(following.alias("week"))
-            .where(F.col("week") <= last_week)
-            .groupBy("week").agg(F.count("*").alias("gone_users")))
-    spine = (weeks.sparkSession.range(1)
-             .select(F.explode(dates.date_spine(first_week, last_week, 7)).alias("week")))
-    return (spine.join(active, "week", "left").join(gone, "week", "left")
-            .select("week", *[measures.zero_if_null(c).alias(c)
-                              for c in ("new_users", "old_users", "gone_users")]))
-
-
 def service_overlap(feed: DataFrame, messages: DataFrame, grain: str = "day") -> DataFrame:
     """Users of the feed only, the messenger only (sending), or both, per date
     (``grain="day"``) or Monday-start week (``grain="week"``), with their feed

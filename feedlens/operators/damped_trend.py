@@ -120,6 +120,93 @@ def fit_map(y, theta: float, x=None) -> Fit:
     return Fit(float(alpha), float(gamma), theta, beta, sigma, float(level), float(slope), fits)
 
 
+class _Sums:
+    """The recursion over ``y`` and ``x`` for many weights at once, with running sums of its errors.
+
+    For fixed weights the errors on y - beta * x are those on y less beta times those on x, so these
+    sums give the best beta, and its squared errors, after every row.
+    """
+
+    def __init__(self, alpha: np.ndarray, gamma: np.ndarray, theta: float):
+        self.alpha, self.gamma, self.theta = alpha, gamma, theta
+        self.level, self.slope, self.seen = None, np.zeros((2, *alpha.shape)), 0
+        self.yy, self.xy, self.xx = np.zeros((3, *alpha.shape))
+
+    def keep(self, count: int) -> None:
+        """Go on with the first ``count`` rows of weights."""
+        for name in ("alpha", "gamma", "yy", "xy", "xx"):
+            setattr(self, name, getattr(self, name)[:count])
+        self.level, self.slope = self.level[:, :count], self.slope[:, :count]
+
+    def add(self, y: float, x: float) -> None:
+        """Take in the next row."""
+        value = np.array([y, x]).reshape(2, *[1] * self.alpha.ndim)
+        if self.level is None:
+            self.level = np.broadcast_to(value, self.slope.shape).astype(float)
+        ahead = self.level + self.theta * self.slope
+        error = value - ahead
+        if self.seen:
+            self.yy = self.yy + error[0] ** 2
+            self.xy, self.xx = self.xy + error[0] * error[1], self.xx + error[1] ** 2
+        level = ahead + self.alpha * error
+        self.slope = self.gamma * (level - self.level) + (1 - self.gamma) * self.theta * self.slope
+        self.level, self.seen = level, self.seen + 1
+
+    def best(self, k) -> tuple[np.ndarray, np.ndarray]:
+        """Best beta and squared errors of row ``k`` of the weights."""
+        beta = self.xy[k] / (self.xx[k] + 1.0 / BETA_PRIOR_SD ** 2)
+        return beta, np.maximum(self.yy[k] - 2 * beta * self.xy[k] + beta ** 2 * self.xx[k], 0.0)
+
+
+def fit_prefixes(y, theta: float, lengths: list[int], x=None) -> list[Fit]:
+    """:func:`fit_map` of the first n rows, for every n in the rising ``lengths``.
+
+    All prefixes start at row 1, so one pass over the series gives the objective of each of them on the
+    first grid.  The refined grids of all prefixes go through one more pass together per refinement;
+    prefixes with the same grid share it.  ``fitted`` stays empty.
+    """
+    y = np.asarray(y, dtype=float)
+    x = np.zeros(len(y)) if x is None else np.asarray(x, dtype=float)
+    points, count = 25, len(lengths)
+    scales = np.maximum(np.cumsum(y ** 2) / np.arange(1, len(y) + 1), 1.0)
+    bounds = np.tile([0.01, 0.99, 0.01, 0.99], (count, 1))
+    chosen = np.zeros((count, 2))
+    ends = {length: k for k, length in enumerate(lengths)}
+    for _ in range(4):
+        # Grids in order of the longest prefix that needs them, so that finished ones can be dropped.
+        grids, last, place = np.unique(bounds[::-1], axis=0, return_index=True, return_inverse=True)
+        order = np.argsort(last, kind="stable")
+        rank = np.argsort(order)[place.ravel()][::-1]
+        steps = np.linspace(grids[order][:, ::2], grids[order][:, 1::2], points)
+        shape = (len(grids), points, points)
+        alpha = np.broadcast_to(steps[:, :, 0].T[:, :, None], shape).reshape(len(grids), -1)
+        gamma = np.broadcast_to(steps[:, :, 1].T[:, None, :], shape).reshape(len(grids), -1)
+        prior = _log_prior(alpha) + _log_prior(gamma)
+        sums = _Sums(alpha, gamma, theta)
+        for t in range(lengths[-1] if count else 0):
+            sums.add(y[t], x[t])
+            k = ends.get(t + 1)
+            if k is not None:
+                _, sse = sums.best(rank[k])
+                cost = 0.5 * t * np.log(sse / scales[t] + 1e-12) - prior[rank[k]]
+                at = int(np.argmin(cost))
+                chosen[k] = alpha[rank[k], at], gamma[rank[k], at]
+                if k + 1 < count:
+                    sums.keep(int(rank[k + 1:].max()) + 1)
+        width = 2 * (bounds[:, 1::2] - bounds[:, ::2]) / (points - 1)
+        bounds[:, ::2], bounds[:, 1::2] = np.maximum(1e-4, chosen - width), np.minimum(1 - 1e-4, chosen + width)
+    fits = []
+    sums = _Sums(chosen[:, 0], chosen[:, 1], theta)
+    for t in range(lengths[-1] if count else 0):
+        sums.add(y[t], x[t])
+        k = ends.get(t + 1)
+        if k is not None:
+            beta, sse = sums.best(k)
+            state = [part[0, k] - beta * part[1, k] for part in (sums.level, sums.slope)]
+            fits.append(Fit(*map(float, (*chosen[k], theta, beta, np.sqrt(sse / t) if t else 0.0, *state)), np.empty(0)))
+    return fits
+
+
 def fixed(y, alpha: float, gamma: float, theta: float) -> Fit:
     """The recursion with given weights (no fitting)."""
     y = np.asarray(y, dtype=float)

@@ -62,6 +62,18 @@ def group_sizes(units: DataFrame) -> DataFrame:
                  F.sum("likes").alias("likes"), F.sum("views").alias("views")))
 
 
+def group_size_problems(sizes: list, a: int = CONTROL, b: int = TREATMENT, threshold: float = 0.001) -> list[str]:
+    """What is wrong with the split, from the rows of :func:`group_sizes`: groups without units or
+    without any CTR, and sizes that an even split gives with a probability below ``threshold``."""
+    rows = {row.exp_group: row for row in sizes}
+    problems = [f"group {g} has no {what}" for g in (a, b) for what, count in (
+        ("units", rows[g].units if g in rows else 0), ("unit with a CTR", rows[g].units_with_ctr if g in rows else 0)) if not count]
+    n_a, n_b = (rows[g].units if g in rows else 0 for g in (a, b))
+    if n_a and n_b and math.erfc(math.sqrt((n_a - n_b) ** 2 / (n_a + n_b) / 2)) < threshold:
+        problems.append(f"the split is uneven: {n_a} units in group {a}, {n_b} in group {b}")
+    return problems
+
+
 def pooled_ctr(units: DataFrame, by: list[str] | tuple = ()) -> DataFrame:
     """Per group: total likes over total views (not the mean of user CTRs)."""
     return (units.groupBy(*by, "exp_group")
@@ -132,9 +144,9 @@ def welch_test(df: DataFrame, value: str, group: str, a, b,
                by: list[str] | tuple = ()) -> DataFrame:
     """Welch's t-test of ``value`` between groups ``a`` and ``b`` (NULL values
     skipped): ``n_a, n_b, t, dof, p_value``, one row per ``by`` key (one row
-    overall without keys)."""
+    overall without keys).  A key without values has n 0 and no test."""
     v, g = F.col(value), F.col(group)
-    agg = df.where(v.isNotNull()).groupBy(*by).agg(
+    agg = df.groupBy(*by).agg(
         F.count(F.when(g == a, v)).alias("n_a"),
         F.avg(F.when(g == a, v)).alias("_mean_a"),
         F.var_samp(F.when(g == a, v)).alias("_var_a"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -70,6 +70,8 @@ SELECTED_MODELS = {
     "dlt_mcmc": ModelSpec("mcmc", SAMPLER_DAMPING, warmup=500, draws=500),
     "dlt_mcmc_reg": ModelSpec("mcmc", SAMPLER_DAMPING, regressor=True, warmup=500, draws=500),
 }
+#: The same models for forecasts that are kept, with chains of full length.
+FINAL_MODELS = {name: replace(spec, warmup=2000, draws=1000) for name, spec in SELECTED_MODELS.items()}
 METRICS = ["smape", "mape", "wmape", "mae", "mse", "rmse", "rmsse"]
 
 _OUT_FIELDS = [
@@ -270,27 +272,64 @@ def holdout_forecast(series: DataFrame, cutoff: dt.date = HOLDOUT_CUTOFF) -> Dat
             .select("day", F.col("_actual").alias("actual"), "prediction"))
 
 
+def _prefix_predictions(series: DataFrame, keys: list[str], specs: dict[str, ModelSpec] | None, spec: ModelSpec | None,
+                        initial: int, step: int, horizon: int) -> DataFrame:
+    """Test predictions of fitted models over expanding splits, one group per series and model.
+
+    All training windows of a series start at its first row, so they are fitted in shared passes over it.
+    """
+    fields = [series.schema[k] for k in keys]
+    schema = T.StructType([*fields, T.StructField("split", T.IntegerType()), T.StructField("day", T.DateType()),
+                           T.StructField("actual", T.DoubleType()), T.StructField("prediction", T.DoubleType())])
+    model_index = keys.index("model") if specs else None
+
+    def per_series(key, pdf):
+        chosen = specs[key[model_index]] if specs else spec
+        theta = chosen.theta if chosen.theta is not None else float(pdf["damping"].iloc[0])
+        pdf = pdf.sort_values("day")
+        y, x, day = pdf["y"].to_numpy(float), pdf["x"].to_numpy(float), pdf["day"].to_numpy()
+        lengths = list(range(initial, len(pdf) - horizon + 1, step))
+        fits = damped_trend.fit_prefixes(y, theta, lengths, x if chosen.regressor else None)
+        tests = [pd.DataFrame({"split": split, "day": day[n:n + horizon], "actual": y[n:n + horizon],
+                               "prediction": damped_trend.forecast(fit.level, fit.slope, theta, horizon, x[n:n + horizon], fit.beta)})
+                 for split, (n, fit) in enumerate(zip(lengths, fits))]
+        out = pd.concat(tests) if tests else pd.DataFrame(columns=schema.names)
+        for name, value in zip(keys, key):
+            out[name] = value
+        return out[schema.names]
+
+    rows = series.select(*keys, "day", F.col("actions").cast("double").alias("y"), F.col("unusual_day").cast("double").alias("x"))
+    grouped = spread_groups(rows, keys).groupBy(*keys) if keys else rows.groupBy()
+    return grouped.applyInPandas(per_series, schema)
+
+
 def backtest_predictions(series: DataFrame, spec: ModelSpec | None, initial: int, step: int,
                          horizon: int, by: list[str] | tuple = (), rolling: bool = False,
                          specs: dict[str, ModelSpec] | None = None) -> tuple[DataFrame, DataFrame]:
     """Fit every backtest split on its training rows and forecast its test rows.
 
-    ``by`` may include ``damping`` or ``model`` keys added to the series rows.
+    ``by`` may include ``damping`` or ``model`` keys added to the series rows.  Over expanding
+    splits, fitted models share their passes over a series; other splits are fitted one by one, on all cores.
     Returns (test predictions, training rows), both keyed by ``*by, split``.
     """
     by = list(by)
     labelled = S.backtest_splits(series, by, initial, step, horizon, rolling)
     frame = labelled.select(*by, "split", "day", F.col("actions").cast("double").alias("y"),
                             F.col("unusual_day").cast("double").alias("x"), "role")
+    train = frame.where(F.col("role") == "train")
+    shared = [name for name, one in (specs or {None: spec}).items() if one.method == "map" and not rolling]
+    if shared and len(shared) == len(specs or [spec]):
+        return _prefix_predictions(series, by, specs, spec, initial, step, horizon), train
+    split_rows = frame.where(~F.col("model").isin(shared)) if shared else frame
     # Test actuals are kept apart from the model's input: a split never sees them.
-    fit_input = frame.withColumn("y", F.when(F.col("role") == "train", F.col("y")))
+    fit_input = split_rows.withColumn("y", F.when(F.col("role") == "train", F.col("y")))
     preds = fit_and_forecast(fit_input, [*by, "split"], spec, specs)
-    actual = frame.where(F.col("role") == "test").select(*by, "split", "day",
-                                                         F.col("y").alias("_actual"))
-    tests = (preds.where(F.col("role") == "test").drop("actual")
-             .transform(null_safe_join, actual, [*by, "split", "day"], "inner")
-             .withColumnRenamed("_actual", "actual"))
-    train = frame.where(F.col("role") == "train")
+    actual = split_rows.where(F.col("role") == "test").select(*by, "split", "day", F.col("y").alias("_actual"))
+    tests = (null_safe_join(preds.where(F.col("role") == "test").drop("actual"), actual, [*by, "split", "day"], "inner")
+             .select(*by, "split", "day", F.col("_actual").alias("actual"), "prediction"))
+    if shared:
+        tests = tests.unionByName(_prefix_predictions(series.where(F.col("model").isin(shared)), by, specs, spec,
+                                                      initial, step, horizon))
     return tests, train
 
 
@@ -386,7 +425,7 @@ def best_model_forecasts(series: DataFrame, selection: DataFrame, by: list[str]
     by = list(by)
     best = selection.where("best").select(*by, "model")
     rows = null_safe_join(with_future(series, by, periods), best, by, "inner")
-    out = fit_and_forecast(rows, [*by, "model"], specs=SELECTED_MODELS)
+    out = fit_and_forecast(rows, [*by, "model"], specs=FINAL_MODELS)
     return out.where(F.col("role") == "future").select(*by, "model", "day", "prediction")
 
 
@@ -394,7 +433,7 @@ def campaign_holdout(series: DataFrame, by: list[str] | tuple = (),
                      cutoff: dt.date = HOLDOUT_CUTOFF) -> DataFrame:
     """Known days from ``cutoff`` on, predicted by both campaign-flag models from the days before."""
     keys = [*by, "model"]
-    models = {name: spec for name, spec in SELECTED_MODELS.items() if spec.regressor}
+    models = {name: spec for name, spec in FINAL_MODELS.items() if spec.regressor}
     rows = _per_model(_history(series, list(by)), models).withColumn(
         "role", F.when(F.col("day") < F.lit(cutoff), "train").otherwise("test"))
     out = fit_and_forecast(rows.withColumn("y", F.when(F.col("role") == "train", F.col("y"))), keys, specs=models)

@@ -128,31 +128,6 @@ def approx_dau_daily(feed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
                  measures.likes().alias("likes")))
 
 
-def stickiness_daily(feed: DataFrame, week_days: int = 7, month_days: int = 30) -> DataFrame:
-    """Per event date present: DAU, WAU (``week_days`` ending that day), MAU
-    (``month_days``) and DAU / MAU.
-
-    Each distinct user-day is expanded to the ``month_days`` dates it counts for,
-    and the smallest lag per (user, date) decides whether the user is a daily,
-    weekly or monthly active user of that date -- two hash aggregations over at
-    most ``month_days`` rows per user-day, with no distinct counts over windows.
-    """
-    user_days = feed.select("user_id", dates.utc_date("time").alias("_active")).distinct()
-    present = user_days.select(F.col("_active").alias("date")).distinct()
-    lags = (user_days
-            .select("user_id", F.explode(F.sequence(F.lit(0), F.lit(month_days - 1))).alias("_lag"),
-                    "_active")
-            .select("user_id", "_lag", F.date_add("_active", F.col("_lag")).alias("date"))
-            .groupBy("date", "user_id").agg(F.min("_lag").alias("_lag")))
-    counts = lags.groupBy("date").agg(
-        F.count_if(F.col("_lag") == 0).alias("dau"),
-        F.count_if(F.col("_lag") < week_days).alias("wau"),
-        F.count("*").alias("mau"))
-    return (present.join(counts, "date")
-            .withColumn("dau_mau", measures.ratio("dau", "mau"))
-            .select("date", "dau", "wau", "mau", "dau_mau"))
-
-
 # Expected-result SQL (DuckDB dialect) of the KPI queries at their default parameters,
 # over views named after the tables.  Tests compare the operators with these.
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import audience
+from feedlens.operators import activity_bitmaps, audience
 from feedlens.sources import tables
 
 
@@ -37,7 +39,7 @@ def campaign_retention_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, returning and gone users for every week since launch."""
-    return audience.weekly_lifecycle(tables.scan_feed(spark, data_dir))
+    return activity_bitmaps.weekly_lifecycle(tables.scan_feed(spark, data_dir))
 
 
 def service_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +52,10 @@ def service_overlap_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly users of the feed only, the messenger only, or both."""
     return audience.service_overlap(tables.scan_feed(spark, data_dir),
                                     tables.scan_messages(spark, data_dir), "week")
+
+
+def audience_date_ranges(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2025, 12, 1),
+                         last: dt.date = dt.date(2026, 2, 28)) -> DataFrame:
+    """Distinct users of the feed, the messenger and both for every date range of a period."""
+    return activity_bitmaps.audience_date_ranges(tables.scan_feed(spark, data_dir), tables.scan_messages(spark, data_dir),
+                                                 first, last)

@@ -7,6 +7,7 @@ Defaults are those of the feed-ranking experiment: window 2026-01-02 to
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from feedlens.operators import experiments as ex
 from feedlens.sources import tables
 
 WINDOW = ex.DEFAULT_WINDOW
+logger = logging.getLogger(__name__)
 
 
 def _units(spark: SparkSession, data_dir: str, first: dt.date = WINDOW[0],
@@ -134,11 +136,14 @@ def ctr_experiment_analysis(spark: SparkSession, data_dir: str,
                             seed: int = ex.DEFAULT_SEED) -> DataFrame:
     """The A/B analysis job: one row per test with its verdict.
 
-    Units are computed once for the seven tests and released afterwards, so later
-    queries read the log anew.  If a group has no units, its tests have null results.
+    Units are computed once for the size check and the seven tests and released afterwards, so
+    later queries read the log anew.  An empty group or an uneven split is logged as a warning: the
+    tests still run, but their results are not to be trusted.  If a group has no units, its tests have null results.
     """
     units = _units(spark, data_dir, first, last, a, b).persist()
     try:
+        for problem in ex.group_size_problems(ex.group_sizes(units).collect(), a, b):
+            logger.warning("experiment from %s to %s: %s", first, last, problem)
         tests = ex.ctr_experiment_analysis(units, a, b, seed=seed)
         return spark.createDataFrame(tests.collect(), tests.schema)
     finally:

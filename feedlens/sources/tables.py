@@ -92,9 +92,19 @@ def run_query(spark: SparkSession, sql: str, tables: dict[str, DataFrame] | None
               **params) -> DataFrame:
     """Run parameterised SQL over named frames.
 
-    ``tables`` are registered as temporary views under their keys; ``params``
-    bind as named parameters (``:name`` in the text), never by string pasting.
+    ``tables`` are temporary views under their keys while the text is analysed; views of the same
+    names that the session has come back afterwards.  ``params`` bind as named parameters (``:name`` in
+    the text, ``IDENTIFIER(:name)`` for a table), never by string pasting.
     """
-    for view, frame in (tables or {}).items():
-        frame.createOrReplaceTempView(view)
-    return spark.sql(sql, args=params or None)
+    tables = tables or {}
+    present = {table.name for table in spark.catalog.listTables() if table.isTemporary} & set(tables)
+    earlier = {view: spark.table(view) for view in present}
+    try:
+        for view, frame in tables.items():
+            frame.createOrReplaceTempView(view)
+        return spark.sql(sql, args=params or None)
+    finally:
+        for view in tables:
+            spark.catalog.dropTempView(view)
+        for view, frame in earlier.items():
+            frame.createOrReplaceTempView(view)

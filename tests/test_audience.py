@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from feedlens import schemas
-from feedlens.operators import audience
+from feedlens.operators import activity_bitmaps, audience
 from feedlens.plans import audience_jobs as jobs
 from oracle import assert_same
 
@@ -21,6 +21,7 @@ UTC = dt.timezone.utc
     (jobs.retention_by_campaign, audience.RETENTION_BY_CAMPAIGN_SQL),
     (jobs.campaign_retention_by_day, audience.CAMPAIGN_RETENTION_BY_DAY_SQL),
     (jobs.weekly_lifecycle, audience.WEEKLY_LIFECYCLE_SQL),
+    (jobs.audience_date_ranges, activity_bitmaps.AUDIENCE_DATE_RANGES_SQL),
     (jobs.service_overlap, audience.SERVICE_OVERLAP_SQL),
     (jobs.service_overlap_weekly, audience.SERVICE_OVERLAP_WEEKLY_SQL),
 ])
@@ -57,7 +58,7 @@ def test_user_who_skips_a_week(spark):
     feed = _feed(spark, [(1, _at(2026, 1, 5), "ads"), (1, _at(2026, 1, 20), "ads"),
                          (2, _at(2026, 1, 13), "ads")])
     got = {r.week: (r.new_users, r.old_users, r.gone_users)
-           for r in audience.weekly_lifecycle(feed).collect()}
+           for r in activity_bitmaps.weekly_lifecycle(feed).collect()}
     assert got == {dt.date(2026, 1, 5): (1, 0, 0),
                    dt.date(2026, 1, 12): (1, 0, 1),
                    dt.date(2026, 1, 19): (0, 1, 1)}
@@ -73,3 +74,15 @@ def test_ad_cohort_of_hundred(spark):
     assert got[("ads_campaign", 0)].retention == 1.0
     assert got[("baseline", 1)].active_users == 1
     assert ("organic_campaign", 0) not in got
+
+
+def test_user_bitmaps_hold_one_row_a_user(spark):
+    # 64 and 65 days after 2025-12-02, and a clock that was never set: three blocks of days.
+    days = [dt.datetime(1970, 1, 1), dt.datetime(2025, 12, 2), dt.datetime(2026, 2, 4), dt.datetime(2026, 2, 5, 23, 59)]
+    feed = _feed(spark, [(1, day.replace(tzinfo=dt.timezone.utc), "ads") for day in days * 3] + [(2, _at(2026, 1, 5), None)])
+    users = activity_bitmaps.user_bitmaps({"feed": feed})
+    assert users.count() == 2
+    gaps = {(r.before, r.day): r.users for r in activity_bitmaps.day_gaps(users, ["feed"]).collect()}
+    numbers = [(day - dt.datetime(1970, 1, 1)).days for day in days]
+    assert gaps == {**{pair: 1 for pair in zip([None, *numbers], numbers)}, (None, 20458): 1}
+    assert activity_bitmaps.stickiness_daily(feed.limit(0)).count() == activity_bitmaps.weekly_lifecycle(feed.limit(0)).count() == 0

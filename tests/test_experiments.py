@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from feedlens import schemas
 from feedlens.operators import experiments as ex
 from feedlens.plans import experiment_jobs as jobs
 from oracle import assert_same
@@ -328,3 +329,22 @@ def test_bounded_and_distributed_ranks_agree(spark, sf001):
         small = ex.mann_whitney_test(buckets, column, "exp_group", 1, 2, bounded=True).first()
         wide = ex.mann_whitney_test(buckets, column, "exp_group", 1, 2).first()
         assert small.asDict() == pytest.approx(wide.asDict())
+
+
+def test_segments_without_views_keep_their_row(spark):
+    at = dt.datetime(2026, 1, 3, 12, tzinfo=dt.timezone.utc)
+    feed = spark.createDataFrame([(u, 1, action, at, 0, 30, "c", "x", os, "ads", 1 + u % 2, at) for u, action, os in
+                                  [(1, "like", None), (2, "like", None), (3, "view", "iOS"), (4, "view", "iOS")]], schemas.FEED_ACTIONS)
+    rows = {r.os: (r.n_a, r.n_b, r.p_value) for r in ex.segment_ctr_ttests(feed).collect()}
+    assert rows == {None: (0, 0, None), "iOS": (1, 1, None)}
+
+
+def test_group_sizes_are_checked(spark, sf001, caplog):
+    units = spark.createDataFrame([(1, u, 0, u % 2) for u in range(300)] + [(2, u, 0, 0) for u in range(200)],
+                                  "exp_group int, user_id long, likes long, views long")
+    sizes = ex.group_sizes(units.withColumn("ctr", F.try_divide("likes", "views"))).collect()
+    problems = ex.group_size_problems(sizes)
+    assert len(problems) == 2 and "no unit with a CTR" in problems[0] and "uneven" in problems[1]
+    assert [p.split()[-1] for p in ex.group_size_problems(sizes[:0])] == ["units", "CTR"] * 2
+    jobs.ctr_experiment_analysis(spark, sf001, b=77)
+    assert any("group 77 has no units" in message for message in caplog.messages)

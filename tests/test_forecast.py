@@ -193,3 +193,29 @@ def test_model_comparison_and_intervals(spark, sf001):
     assert bands and all(r.lower <= r.prediction <= r.upper for r in bands)
     keys = {(r.os, r.source) for r in jobs.segment_daily_series(spark, sf001).collect()}
     assert {(r.os, r.source) for r in bands} == keys
+
+
+@pytest.mark.parametrize("flags", [None, (45, 53)])
+def test_fits_of_all_prefixes_equal_separate_fits(flags):
+    draw = np.random.default_rng(3)
+    values = np.concatenate([np.zeros(9), draw.poisson(300, 71) * np.linspace(1, 2, 71)])
+    x = None if flags is None else (np.arange(80) >= flags[0]) & (np.arange(80) < flags[1])
+    lengths = list(range(7, 51, 3))
+    for n, fit in zip(lengths, damped_trend.fit_prefixes(values, 0.6, lengths, x), strict=True):
+        alone = damped_trend.fit_map(values[:n], 0.6, None if x is None else x[:n])
+        for name in ("alpha", "gamma", "beta", "sigma", "level", "slope"):
+            assert getattr(fit, name) == pytest.approx(getattr(alone, name), rel=1e-9, abs=1e-7)
+
+
+def test_expanding_backtest_of_fitted_models_equals_split_by_split(spark):
+    values = [100 + 7 * (i % 5) + i + 40 * (45 <= i < 53) for i in range(60)]
+    series = _series(spark, values, [int(45 <= i < 53) for i in range(60)]).withColumn("model", F.explode(F.array(F.lit("map"), F.lit("map_regressor"))))
+    tests, train = fc.backtest_predictions(series, None, 20, 4, 10, ["model"], specs=fc.COMPARED_MODELS)
+    rows = {(r.model, r.split, r.day): (r.actual, r.prediction) for r in tests.collect()}
+    assert len(rows) == 2 * 8 * 10 and train.count() == 2 * sum(range(20, 49, 4))
+    x = np.array([45 <= i < 53 for i in range(60)], float)
+    for (model, split, day), (actual, prediction) in rows.items():
+        spec, n, at = fc.COMPARED_MODELS[model], 20 + 4 * split, (day - dt.date(2025, 12, 1)).days
+        fit = damped_trend.fit_map(values[:n], spec.theta, x[:n] if spec.regressor else None)
+        ahead = damped_trend.forecast(fit.level, fit.slope, spec.theta, 10, x[n:n + 10], fit.beta)
+        assert actual == values[at] and prediction == pytest.approx(ahead[at - n], rel=1e-9)

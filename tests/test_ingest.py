@@ -167,3 +167,13 @@ def test_run_query_binds_parameters(spark, odd_dir):
     want = feed.where((F.col("exp_group") == 1)
                       & (F.col("time") >= F.lit(dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)))).count()
     assert got == want > 0
+
+
+def test_run_query_leaves_the_views_of_the_session_alone(spark):
+    spark.range(3).createOrReplaceTempView("mine")
+    assert tables.run_query(spark, "SELECT count(*) AS n FROM mine, other", {"mine": spark.range(5), "other": spark.range(1)}).first().n == 5
+    assert spark.table("mine").count() == 3 and not spark.catalog.tableExists("other")
+    with pytest.raises(Exception):
+        tables.run_query(spark, "SELECT nothing FROM mine", {"mine": spark.range(5)})
+    assert spark.table("mine").count() == 3
+    spark.catalog.dropTempView("mine")

@@ -22,6 +22,8 @@ UTC = dt.timezone.utc
     (reporting.kpi_trend_panels, kpi.KPI_TREND_PANELS_SQL),
     (reporting.kpi_report_text, kpi.KPI_REPORT_TEXT_SQL),
     (reporting.stickiness_daily, kpi.STICKINESS_DAILY_SQL),
+    (reporting.kpi_daily_by_segment, kpi.KPI_DAILY_BY_SEGMENT_SQL),
+    (reporting.parameterised_sql_report, reporting.GROUP_ACTIVITY_REPORT_SQL),
 ])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_kpi_matches_sql(spark, data_root, job, sql, which):
