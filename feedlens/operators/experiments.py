@@ -443,6 +443,52 @@ def all_experiments_analysis(feed: DataFrame, experiments: DataFrame) -> DataFra
                     "mw_u", "mw_z", "mw_p"))
 
 
+def ctr_distributions(feed: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Histogram of user CTR in both groups of every registered experiment, with bins chosen from its values.
+
+    The number of bins is the larger of log2(n) + 1 and range / (2 * IQR / cube root of n), rounded up, so that it
+    shows as much detail as the values support; without an IQR only the first counts.  Both
+    groups share their bins, and empty bins have 0 units.  An experiment without any CTR has no rows.
+    """
+    units = experiment_units_all(feed, experiments).where(F.col("ctr").isNotNull())
+    # From here on there is one row per distinct CTR, not per user.
+    counts = units.groupBy("exp_id", "ctr").agg(
+        F.count("*").alias("_n"), *[F.count_if(F.col("role") == role).alias(role) for role in "ab"])
+    ranked = ranks.counts_below(counts, ["exp_id"], "ctr", "_n")
+    sizes = ranked.groupBy("exp_id").agg(F.sum("_n").alias("n"), F.min("ctr").alias("lo"), F.max("ctr").alias("hi"),
+                                         F.sum("a").alias("n_a"), F.sum("b").alias("n_b"))
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((F.col("below") <= place) & (place < F.col("below") + F.col("_n")), F.col("ctr")))
+
+    def quartile(q: float) -> Column:
+        place = F.lit(q) * (F.col("n") - 1)
+        low, high = value_at(F.floor(place)), value_at(F.ceil(place))
+        return low + (high - low) * F.max(place - F.floor(place))
+
+    spread = (ranked.join(sizes.select("exp_id", "n"), "exp_id").groupBy("exp_id")
+              .agg((quartile(0.75) - quartile(0.25)).alias("iqr")))
+
+    def whole(number: Column) -> Column:
+        return F.ceil(number - 1e-9).cast("int")
+
+    by_size = whole(F.log2("n") + 1)
+    by_spread = whole((F.col("hi") - F.col("lo")) * F.cbrt("n") / (2 * F.col("iqr")))
+    bins = F.when(F.col("hi") == F.col("lo"), 1).when(F.col("iqr") > 0, F.greatest(by_size, by_spread)).otherwise(by_size)
+    shapes = sizes.join(spread, "exp_id").withColumn("bins", bins).withColumn("width", (F.col("hi") - F.col("lo")) / F.col("bins"))
+    place = F.when(F.col("width") == 0, 1).otherwise(
+        F.least(F.floor((F.col("ctr") - F.col("lo")) / F.col("width")) + 1, F.col("bins"))).cast("int")
+    found = (ranked.join(shapes.select("exp_id", "lo", "width", "bins"), "exp_id")
+             .groupBy("exp_id", place.alias("bin")).agg(F.sum("a").alias("a"), F.sum("b").alias("b")))
+    groups = F.array(*[F.struct(F.col(group).alias("exp_group"), F.col(f"n_{role}").alias("size"), F.coalesce(role, F.lit(0)).alias("units"))
+                       for role, group in (("a", "control_group"), ("b", "treatment_group"))])
+    return (shapes.withColumn("bin", F.explode(F.sequence(F.lit(1), "bins"))).join(found, ["exp_id", "bin"], "left")
+            .join(experiments.select("exp_id", "control_group", "treatment_group"), "exp_id")
+            .withColumn("group", F.explode(groups)).where(F.col("group.size") > 0)
+            .select("exp_id", "group.exp_group", "bin", (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("bin_low"),
+                    (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_high"), "group.units"))
+
+
 def sample_ratio_check(feed: DataFrame, experiments: DataFrame,
                        threshold: float = 0.001) -> DataFrame:
     """Sample-ratio check of every registered experiment.
@@ -527,3 +573,22 @@ SELECT grid.exp_group, grid.bin, e.lo + (grid.bin - 1) * e.w AS bin_low,
             AS BIGINT) AS units
 FROM grid, e WHERE e.lo IS NOT NULL
 """
+
+CTR_DISTRIBUTIONS_SQL = """
+WITH f AS (SELECT *, CAST(timezone('UTC', time) AS DATE) AS day FROM feed_actions),
+v AS (SELECT exp_id, exp_group, user_id,
+             CAST(COUNT(*) FILTER (WHERE action = 'like') AS DOUBLE) / NULLIF(COUNT(*) FILTER (WHERE action = 'view'), 0) AS ctr
+      FROM experiments JOIN f ON exp_group IN (control_group, treatment_group)
+        AND day BETWEEN start_date AND COALESCE(end_date, (SELECT MAX(day) FROM f))
+      GROUP BY ALL HAVING ctr IS NOT NULL),
+s AS (SELECT exp_id, COUNT(*) AS n, MIN(ctr) AS lo, MAX(ctr) AS hi,
+             QUANTILE_CONT(ctr, 0.75) - QUANTILE_CONT(ctr, 0.25) AS iqr FROM v GROUP BY 1),
+b AS (SELECT *, CAST(CASE WHEN hi = lo THEN 1 ELSE GREATEST(CEIL(LOG2(n) + 1 - 1e-9),
+               CASE WHEN iqr > 0 THEN CEIL((hi - lo) * CBRT(n) / (2 * iqr) - 1e-9) ELSE 0 END) END AS INTEGER) AS bins FROM s),
+c AS (SELECT exp_id, exp_group, CAST(CASE WHEN hi = lo THEN 1 ELSE LEAST(FLOOR((ctr - lo) / ((hi - lo) / bins)) + 1, bins) END AS INTEGER) AS bin,
+             COUNT(*) AS units FROM v JOIN b USING (exp_id) GROUP BY ALL),
+g AS (SELECT exp_id, exp_group, lo, (hi - lo) / bins AS w, CAST(UNNEST(GENERATE_SERIES(1, bins)) AS INTEGER) AS bin
+      FROM b JOIN (SELECT DISTINCT exp_id, exp_group FROM v) USING (exp_id))
+SELECT exp_id, exp_group, bin, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high, COALESCE(units, 0) AS units
+FROM g LEFT JOIN c USING (exp_id, exp_group, bin)
+"""

@@ -14,9 +14,11 @@ replace each other's dates.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens import schemas, session
 from feedlens.functions import dates
@@ -152,6 +154,39 @@ def late_rows_slice_reload(spark: SparkSession, data_dir: str, run_date: dt.date
     return read_slice_table(spark, location).where(F.col("event_date").isin(touched))
 
 
+def slice_load_history(spark: SparkSession, data_dir: str, until: dt.date | None = None,
+                       output_dir: str | None = None) -> DataFrame:
+    """Append-only history of the slice table: what every daily run knew of the days it loaded.
+
+    The run of a date sees the rows that happened and arrived before it, and appends the slices of every day that
+    it sees a new row of, built from all rows seen so far.  Runs up to ``until`` (default: all) that
+    are not in the history yet are added in one job: rows of equal delay are seen the same number of days
+    after their date, so there is one pass per delay and not one per run.
+    """
+    location = output_dir or session.default_output_dir(spark, "slice_load_history", data_dir)
+    session.make_folder(spark, location)
+    day = dates.utc_date("time")
+    delay = F.datediff(F.greatest(day, dates.utc_date("inserted_at")), day) + 1
+    feed, messages = (log.where(dates.since_launch("time")) for log in _logs(spark, data_dir))
+    stored = sinks.stored_partitions(spark, location, "run_date")
+    # One row per date and delay, however many rows the logs have.
+    loads = feed.select(day.alias("day"), delay.alias("delay")).union(messages.select(day, delay)).distinct().collect()
+    wanted: dict[int, list[dt.date]] = {}
+    for load in loads:
+        run = load.day + dt.timedelta(days=load.delay)
+        if str(run) not in stored and (until is None or run <= dates.as_date(until)):
+            wanted.setdefault(load.delay, []).append(load.day)
+    runs = []
+    for days_after, days in sorted(wanted.items()):
+        seen = (delay <= days_after) & day.isin(days)
+        rows = slices.daily_slices(feed.where(seen), messages.where(seen), min(days), max(days))
+        runs.append(rows.withColumn("run_date", F.date_add("event_date", days_after)))
+    if runs:
+        sinks.append_partitions(reduce(DataFrame.unionByName, runs), location, "run_date")
+    columns = T.StructType([*schemas.DAILY_SLICES, T.StructField("run_date", T.DateType())])
+    return spark.read.schema(columns).parquet(location).select("run_date", *slices.SLICE_COLUMNS)
+
+
 DAILY_SLICE_LOAD_SQL = (f"SELECT * FROM ({slices.ALL_SLICES_SQL}) "
                         "WHERE event_date = DATE '2026-02-28'")
 DAILY_SLICE_BACKFILL_SQL = (f"SELECT * FROM ({slices.ALL_SLICES_SQL}) "

@@ -156,6 +156,11 @@ def all_experiments_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
                                        tables.scan_experiments(spark, data_dir))
 
 
+def experiment_ctr_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shape of user CTR in both groups of every registered experiment, in bins chosen from its values."""
+    return ex.ctr_distributions(tables.scan_feed(spark, data_dir), tables.scan_experiments(spark, data_dir))
+
+
 def experiment_srm_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample-ratio check of every registered experiment's split."""
     return ex.sample_ratio_check(tables.scan_feed(spark, data_dir),

@@ -67,6 +67,28 @@ def replace_partitions(df: DataFrame, location: str, column: str,
             empty.write.mode("overwrite").parquet(f"{location.rstrip('/')}/{column}={value}")
 
 
+def stored_partitions(spark: SparkSession, location: str, column: str) -> set[str]:
+    """Values of ``column`` that the table at ``location`` has partitions for; found from its folders alone."""
+    if not session.path_exists(spark, location):
+        return set()
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    entries = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    names = [entry.getPath().getName() for entry in entries]
+    return {name.split("=", 1)[1] for name in names if name.startswith(f"{column}=")}
+
+
+def append_partitions(df: DataFrame, location: str, column: str) -> None:
+    """Add the partitions of ``df`` that the table does not have yet; stored ones are never touched.
+
+    A repeated append therefore adds nothing, and one that was stopped half-way adds what is missing.
+    """
+    stored = stored_partitions(df.sparkSession, location, column)
+    new = df.where(~F.col(column).cast("string").isin(sorted(stored))) if stored else df
+    # New partitions only: overwriting them replaces what a failed attempt may have left.
+    (new.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(location))
+
+
 def clustered_for_write(df: DataFrame, column: str) -> DataFrame:
     """Lay rows out for a write partitioned by ``column``.
 

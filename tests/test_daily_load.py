@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens import schemas
+from feedlens.functions import dates
 from feedlens.operators import activity, slices
 from feedlens.plans import daily_load
+from feedlens.sources import tables
 from oracle import assert_same
 
 UTC = dt.timezone.utc
@@ -120,3 +122,27 @@ def test_message_graph_small(spark):
     r = activity.message_graph_daily(df).first()
     assert (r.directed_pairs, r.reciprocated_pairs) == (3, 2)
     assert r.reciprocated_share == pytest.approx(2 / 3)
+
+
+def test_slice_history_keeps_what_each_run_knew(spark, sf001, scratch):
+    whole, stepwise = f"{scratch}/history_whole", f"{scratch}/history_stepwise"
+    history = daily_load.slice_load_history(spark, sf001, output_dir=whole).persist()
+    keys = ["run_date", "event_date", "dimension", "dimension_value"]
+    assert history.count() == history.select(keys).distinct().count() > 0
+    # The last run of every date knows all its rows.
+    last = history.groupBy("event_date").agg(F.max("run_date").alias("last_run"))
+    dated = history.join(last, "event_date").persist()
+    final = dated.where("run_date = last_run").select(*slices.SLICE_COLUMNS)
+    assert_same(final, sf001, daily_load.DAILY_SLICE_BACKFILL_SQL)
+    # An earlier run knows those that had arrived before it.
+    run = dated.where("run_date < last_run AND event_date > '2026-01-01'").first()
+    feed, messages = (log.where((F.col("inserted_at") < F.lit(dates.utc_midnight(run.run_date))) & dates.on_day("time", run.event_date))
+                      for log in (tables.scan_feed(spark, sf001), tables.scan_messages(spark, sf001)))
+    known = history.where((F.col("run_date") == F.lit(run.run_date)) & (F.col("event_date") == F.lit(run.event_date))).drop("run_date")
+    expected = slices.daily_slices(feed, messages)
+    assert known.count() > 0 and known.exceptAll(expected).count() == expected.exceptAll(known).count() == 0
+    # Run after run gives the same table, and a repeated run adds nothing.
+    for until in (dt.date(2026, 1, 10), dt.date(2026, 1, 10), None):
+        again = daily_load.slice_load_history(spark, sf001, until, stepwise)
+    assert again.exceptAll(history).count() == history.exceptAll(again).count() == 0
+    history.unpersist()

@@ -348,3 +348,9 @@ def test_group_sizes_are_checked(spark, sf001, caplog):
     assert [p.split()[-1] for p in ex.group_size_problems(sizes[:0])] == ["units", "CTR"] * 2
     jobs.ctr_experiment_analysis(spark, sf001, b=77)
     assert any("group 77 has no units" in message for message in caplog.messages)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_ctr_distributions_match_sql(spark, data_root, which):
+    data_dir = f"{data_root}/{which}"
+    assert_same(jobs.experiment_ctr_distributions(spark, data_dir), data_dir, ex.CTR_DISTRIBUTIONS_SQL)
