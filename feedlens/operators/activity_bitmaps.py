@@ -18,6 +18,16 @@ from feedlens.functions import dates, measures
 BLOCK_DAYS = 64
 
 
+def day_block(day: str) -> Column:
+    """Block that a day number belongs to."""
+    return F.floor(F.col(day) / BLOCK_DAYS).cast("int")
+
+
+def day_bit(day: str) -> Column:
+    """Bit of a day number in the bitmap of its block."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(day, F.lit(BLOCK_DAYS)))
+
+
 def user_bitmaps(logs: dict[str, DataFrame]) -> DataFrame:
     """One row per user of any log: user_id and ``blocks``, sorted structs of ``block`` and one bitmap per log.
 
@@ -27,9 +37,8 @@ def user_bitmaps(logs: dict[str, DataFrame]) -> DataFrame:
     day = F.unix_date(dates.utc_date("time"))
     rows = reduce(DataFrame.unionByName, [log.select("user_id", day.alias("day"), F.lit(name).alias("log"))
                                           for name, log in logs.items()])
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("day", F.lit(BLOCK_DAYS)))
-    blocks = rows.groupBy("user_id", F.floor(F.col("day") / BLOCK_DAYS).cast("int").alias("block")).agg(
-        *[F.coalesce(F.bit_or(F.when(F.col("log") == name, bit)), F.lit(0)).alias(name) for name in logs])
+    blocks = rows.groupBy("user_id", day_block("day").alias("block")).agg(
+        *[F.coalesce(F.bit_or(F.when(F.col("log") == name, day_bit("day"))), F.lit(0)).alias(name) for name in logs])
     return blocks.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("block", *logs))).alias("blocks"))
 
 

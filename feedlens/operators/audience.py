@@ -5,21 +5,20 @@ launch date, such as the unset clock 1970-01-01, do not count).  A user's first
 date is their earliest active date; their acquisition source is the source of
 their earliest row by time, ties going to the smallest non-NULL value.
 
-The log is reduced to distinct user-days first (with each day's earliest
-(time, source) kept), so every later step works on at most one row per user and
-date; per-user values come from a window partitioned by user over those rows,
-which needs one shuffle and no join back.
+The log is reduced to one row per user first, with the active days as bitmaps, so only
+such rows are shuffled; user-days are unpacked from them where a step needs them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions import dates, measures
 from feedlens.functions.joins import null_safe_join
+from feedlens.operators.activity_bitmaps import day_bit, day_block, day_numbers
 
 CAMPAIGN_DAY = dt.date(2026, 1, 15)
 BASELINE_DAY = dt.date(2026, 1, 10)
@@ -31,35 +30,37 @@ def _earliest_row() -> Column:
     return F.struct(F.col("time"), F.col("source").isNull().alias("_no_source"), F.col("source"))
 
 
-def active_days(feed: DataFrame) -> DataFrame:
-    """Distinct (user_id, event_date) since launch, with the day's earliest row.
+def user_activity(feed: DataFrame) -> DataFrame:
+    """One row per user since launch: user_id, acquisition ``source`` and ``days``, the active days as numbers, rising.
 
-    The raw rows first go through a hash aggregate to one row per (user, date,
-    source) with its earliest time -- cheap, and partially aggregated before the
-    shuffle.  The struct minimum, which Spark evaluates by sorting, then runs on
-    those few rows per user-day instead of on the raw log.
+    The log is first reduced to a bitmap of days and an earliest time per user, source and block of 64 days, in a hash
+    aggregate that works before the shuffle too.  The struct minimum, which Spark evaluates by
+    sorting, then runs on those few rows per user.
     """
-    per_source = (feed.where(dates.since_launch("time"))
-                  .groupBy("user_id", dates.utc_date("time").alias("event_date"), "source")
-                  .agg(F.min("time").alias("time")))
-    return (per_source.groupBy("user_id", "event_date")
-            .agg(F.min(_earliest_row()).alias("_earliest")))
+    blocks = (feed.where(dates.since_launch("time"))
+              .select("user_id", "source", "time", F.unix_date(dates.utc_date("time")).alias("day"))
+              .groupBy("user_id", "source", day_block("day").alias("block"))
+              .agg(F.bit_or(day_bit("day")).alias("feed"), F.min("time").alias("time")))
+    users = blocks.groupBy("user_id").agg(F.collect_list(F.struct("block", "feed")).alias("blocks"),
+                                          F.min(_earliest_row())["source"].alias("source"))
+    # Rows of two sources may share a day.
+    return users.select("user_id", "source", F.array_sort(F.array_distinct(day_numbers(F.col("blocks"), ["feed"]))).alias("days"))
 
 
 def user_days_with_cohort(feed: DataFrame) -> DataFrame:
-    """Active user-days with each user's ``first_date`` and acquisition ``source``."""
-    by_user = Window.partitionBy("user_id")
-    return (active_days(feed)
-            .withColumn("first_date", F.min("event_date").over(by_user))
-            .withColumn("source", F.min("_earliest").over(by_user)["source"])
-            .drop("_earliest"))
+    """Active user-days with each user's ``first_date`` and acquisition ``source``.
+
+    They are unpacked from one row per user, so they are never shuffled themselves.
+    """
+    return (user_activity(feed)
+            .select("user_id", F.get("days", F.lit(0)).alias("first"), "source", F.explode("days").alias("day"))
+            .select("user_id", F.date_from_unix_date("day").alias("event_date"),
+                    F.date_from_unix_date("first").alias("first_date"), "source"))
 
 
 def user_first_seen(feed: DataFrame) -> DataFrame:
     """One row per user: first active date and acquisition source."""
-    return (active_days(feed).groupBy("user_id")
-            .agg(F.min("event_date").alias("first_date"),
-                 F.min("_earliest")["source"].alias("source")))
+    return user_activity(feed).select("user_id", F.date_from_unix_date(F.get("days", F.lit(0))).alias("first_date"), "source")
 
 
 def last_active_date(feed: DataFrame) -> Column:
