@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.operators import activity_bitmaps, audience
-from feedlens.sources import tables
+from feedlens import session
+from feedlens.functions import dates
+from feedlens.operators import activity_bitmaps, audience, user_sketches
+from feedlens.sources import sinks, tables
 
 
 def user_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +62,25 @@ def audience_date_ranges(spark: SparkSession, data_dir: str, first: dt.date = dt
     """Distinct users of the feed, the messenger and both for every date range of a period."""
     return activity_bitmaps.audience_date_ranges(tables.scan_feed(spark, data_dir), tables.scan_messages(spark, data_dir),
                                                  first, last)
+
+
+def store_user_sketches(spark: SparkSession, data_dir: str, location: str, first: dt.date | None = None,
+                        last: dt.date | None = None) -> DataFrame:
+    """Store the daily user sketches of ``[first, last]`` (default: all dates), replacing those of the same dates."""
+    feed, messages = (log.where(dates.between_dates("time", first, last))
+                      for log in (tables.scan_feed(spark, data_dir), tables.scan_messages(spark, data_dir)))
+    rows = user_sketches.daily_user_sketches(feed, messages)
+    sinks.replace_partitions(rows, location, "event_date", compact=True)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+def approx_period_users(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Users of the feed, the messenger and both for every week and month, from stored daily sketches.
+
+    The logs are read once, to store the sketches; both period lengths are then answered from them.
+    """
+    location = output_dir or session.default_output_dir(spark, "daily_user_sketches", data_dir)
+    sketches = store_user_sketches(spark, data_dir, location)
+    grains = [user_sketches.period_users(sketches, F.trunc("event_date", grain)).select(F.lit(grain).alias("grain"), "*")
+              for grain in ("week", "month")]
+    return grains[0].unionByName(grains[1])

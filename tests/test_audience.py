@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens import schemas
-from feedlens.operators import activity_bitmaps, audience
+from feedlens.operators import activity_bitmaps, audience, user_sketches
 from feedlens.plans import audience_jobs as jobs
 from oracle import assert_same
 
@@ -21,6 +22,7 @@ UTC = dt.timezone.utc
     (jobs.retention_by_campaign, audience.RETENTION_BY_CAMPAIGN_SQL),
     (jobs.campaign_retention_by_day, audience.CAMPAIGN_RETENTION_BY_DAY_SQL),
     (jobs.weekly_lifecycle, audience.WEEKLY_LIFECYCLE_SQL),
+    (jobs.approx_period_users, user_sketches.PERIOD_USERS_SQL),
     (jobs.audience_date_ranges, activity_bitmaps.AUDIENCE_DATE_RANGES_SQL),
     (jobs.service_overlap, audience.SERVICE_OVERLAP_SQL),
     (jobs.service_overlap_weekly, audience.SERVICE_OVERLAP_WEEKLY_SQL),
@@ -86,3 +88,21 @@ def test_user_bitmaps_hold_one_row_a_user(spark):
     numbers = [(day - dt.datetime(1970, 1, 1)).days for day in days]
     assert gaps == {**{pair: 1 for pair in zip([None, *numbers], numbers)}, (None, 20458): 1}
     assert activity_bitmaps.stickiness_daily(feed.limit(0)).count() == activity_bitmaps.weekly_lifecycle(feed.limit(0)).count() == 0
+
+
+def test_sketches_estimate_many_users(spark):
+    log = spark.range(90_000).select((F.col("id") % 60_000).alias("user_id"), F.timestamp_seconds(
+        F.lit(1767225600) + F.col("id") % 14 * 86400).alias("time"))
+    sketches = user_sketches.daily_user_sketches(log, log.where("user_id < 20000"))
+    assert sketches.count() == 14
+    row = user_sketches.period_users(sketches, F.lit("all")).first()
+    for estimate, exact in ((row.feed_users, 60_000), (row.messenger_users, 20_000), (row.both_users, 20_000)):
+        assert estimate == pytest.approx(exact, rel=0.08)
+
+
+def test_stored_sketches_are_replaced_by_date(spark, sf001, scratch):
+    location = f"{scratch}/user_sketches"
+    whole = jobs.store_user_sketches(spark, sf001, location).count()
+    day = dt.date(2026, 1, 5)
+    again = jobs.store_user_sketches(spark, sf001, location, day, day)
+    assert again.count() == whole and again.where(F.col("event_date") == F.lit(day)).count() == 1
