@@ -27,7 +27,7 @@ BLOCK = frozenset("""address article aside blockquote body center dd details dia
     figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table
     tbody td tfoot th thead tr ul""".split())
 #: Elements whose content is never text of the page.
-HIDDEN = frozenset("""script style head title template noscript iframe object svg math canvas audio video select
+HIDDEN = frozenset("""script style head title template noscript iframe object svg canvas audio video select
     textarea button datalist""".split())
 #: Elements that can stand in a head; any other one ends it.
 HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
@@ -50,20 +50,46 @@ class PageTree(HTMLParser):
         self.length, self.linked = [0], [0]
         self.lines: list[tuple[int, list[str]]] = [(0, [])]
         self.open: list[tuple[str, int]] = [("html", 0)]
-        #: The open hidden element and what is open inside it.
+        #: How many elements of each tag are open.
+        self.opened: Counter[str] = Counter(["html"])
+        #: The open hidden element and what is open inside it, also as counts.
         self.hidden: list[str] = []
+        self.inside: Counter[str] = Counter()
         self.inline: Counter[str] = Counter()
         self.links = 0
         self.feed(html)
         self.close()
 
+    # The page is fed whole, so what has no end by now never ends: a comment or a tag runs to the end of the page.
+    def parse_comment(self, i: int, report: int = True) -> int:
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_starttag(self, i: int) -> int:
+        end = super().parse_starttag(i)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_endtag(self, i: int) -> int:
+        end = super().parse_endtag(i)
+        return len(self.rawdata) if end < 0 else end
+
+    def _hide(self, tag: str) -> None:
+        self.hidden.append(tag)
+        self.inside[tag] += 1
+
+    def _show(self) -> None:
+        self.hidden, self.inside = [], Counter()
+
     def _line(self) -> None:
         self.lines.append((self.open[-1][1], []))
 
     def _close(self, tags: set[str], limit: set[str]) -> None:
         """Close the innermost open element with one of ``tags``, unless ``limit`` comes first."""
+        if not any(self.opened[tag] for tag in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k][0] in tags:
+                self.opened.subtract(name for name, _ in self.open[k:])
                 del self.open[k:]
                 self._line()
                 return
@@ -74,21 +100,21 @@ class PageTree(HTMLParser):
         """Whether a new element ends the hidden one: a head that cannot hold it, or one whose parent it closes."""
         if self.hidden[0] == "head" and (tag == "body" or self.hidden[-1] == "head" and tag not in HEAD):
             return True
-        if tag not in CLOSES or "template" in self.hidden:
+        if tag not in CLOSES or self.inside["template"]:
             return False
         tags, limit = CLOSES[tag]
-        return (tags | limit).isdisjoint(self.hidden) and next(
+        return not any(self.inside[name] for name in tags | limit) and any(self.opened[name] for name in tags) and next(
             (name for name, _ in reversed(self.open) if name in tags | limit), None) in tags
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.hidden:
             if not self._ends_hidden(tag):
                 if tag not in VOID:
-                    self.hidden.append(tag)
+                    self._hide(tag)
                 return
-            self.hidden = []
+            self._show()
         if tag in HIDDEN:
-            self.hidden = [tag]
+            self._hide(tag)
         elif tag == "br":
             self.lines[-1][1].append(" ")
         elif tag == "a":
@@ -101,6 +127,7 @@ class PageTree(HTMLParser):
                 given = dict(attrs)
                 self.parent.append(self.open[-1][1])
                 self.open.append((tag, len(self.tags)))
+                self.opened[tag] += 1
                 self.tags.append(tag)
                 self.names.append(tuple(_NAME.findall(f"{given.get('class')} {given.get('id')} {given.get('role')}".lower())))
                 self.marks.append(given.get(MARK))
@@ -112,14 +139,15 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag in self.hidden:
-                while self.hidden.pop() != tag:
-                    pass
+            if self.inside[tag]:
+                while (ended := self.hidden.pop()) != tag:
+                    self.inside[ended] -= 1
+                self.inside[tag] -= 1
                 return
-            if tag not in ("body", "html") and not self.inline[tag] and all(name != tag for name, _ in self.open):
+            if tag not in ("body", "html") and not self.inline[tag] and not self.opened[tag]:
                 return
             # The parent of an unclosed hidden element ends.
-            self.hidden = []
+            self._show()
         if self.inline[tag]:
             self.inline[tag] -= 1
         if tag == "a":
@@ -129,7 +157,7 @@ class PageTree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.hidden == ["head"] and data.strip():
-            self.hidden = []
+            self._show()
         if not self.hidden:
             owner, line = self.lines[-1]
             line.append(data)
@@ -138,13 +166,21 @@ class PageTree(HTMLParser):
 
     def features(self) -> list[list[str]]:
         """Names of the features that each element has."""
-        length, linked = list(self.length), list(self.linked)
+        length, linked, written = list(self.length), list(self.linked), list(self.length)
         for k in range(len(length) - 1, 0, -1):
             length[self.parent[k]] += length[k]
             linked[self.parent[k]] += linked[k]
-        return [["any", "tag " + tag, f"size {min(4, int(math.log10(n + 1)))}",
-                 f"links {min(3, 4 * m // max(n, 1))}", *("name " + name for name in names if name != "none")]
-                for tag, names, n, m in zip(self.tags, self.names, length, linked)]
+            if self.tags[k] == "p":
+                written[self.parent[k]] += length[k]
+        found = []
+        for tag, names, n, m, w in zip(self.tags, self.names, length, linked, written):
+            size, links = f"size {min(4, int(math.log10(n + 1)))}", f"links {min(3, 4 * m // max(n, 1))}"
+            named = ["name " + name for name in names if name != "none"]
+            # What nothing names is known by its text alone.
+            # An element that holds most paragraphs below it itself is likely their container.
+            held = f"{tag} holds {min(3, 4 * w // max(n, 1))}"
+            found.append(["any", "tag " + tag, size, links, held, *(named or [f"{tag} {size} {links}"])])
+        return found
 
 
 def marginals(parent: list[int], own: list[float], agree: tuple[float, float]) -> tuple[list[float], ...]:
@@ -241,14 +277,15 @@ AROUND = {
     "foot": ("<footer>", "<div id='footer'>", "<div class='copyright footer'>"),
 }
 MAIN = ("<article>", "<main>", "<div class='content'>", "<div id='content' class='post'>", "<div class='entry article body'>",
-        "<section class='story text'>", "<td class='content'>")
+        "<section class='story text'>", "<td class='content'>", "<div>", "")
 
 
 def marked_pages(count: int = 200, seed: int = 2) -> list[str]:
     """Made-up pages of common layouts with their main text marked.
 
-    Each has paragraphs of any length, often with a title, in one of the usual containers, some of them with
-    an advert, form or notice between the paragraphs, and a choice of other parts around it.
+    Each has paragraphs of any length, often with a title, in one of the usual containers, in one without a name or
+    straight in the body.  Some have tables, lists of links, an advert, form or notice between the paragraphs,
+    and a choice of other parts around it.
     """
     rng = np.random.default_rng(seed)
 
@@ -269,7 +306,7 @@ def marked_pages(count: int = 200, seed: int = 2) -> list[str]:
     pages = []
     for k in range(count):
         start = MAIN[k % len(MAIN)]
-        tag = start[1:].split()[0].rstrip(">")
+        tag = start[1:].split()[0].rstrip(">") if start else ""
         parts = [f"<h1>{words(1, 12)}</h1>"] if rng.random() < 0.6 else []
         for _ in range(rng.choice((1, 1, 1, 1, 2, 3, 5, 8))):
             kind = ("p", "p", "p", "p", "p", "p", "h2", "blockquote", "li", "pre")[rng.integers(10)]
@@ -277,11 +314,19 @@ def marked_pages(count: int = 200, seed: int = 2) -> list[str]:
             parts.append(f"<ul>{text * 3}</ul>" if kind == "li" else text)
             if rng.random() < 0.3:
                 parts.append(around(("advert", "form", "notice", "side")[rng.integers(4)]))
+            if rng.random() < 0.15:
+                head, cells = (f"<tr>{f'<{cell}>{words(1, 5)}</{cell}>' * 3}</tr>" for cell in ("th", "td"))
+                parts.append(f"<table>{head}{cells * int(rng.integers(1, 5))}</table>")
+            if rng.random() < 0.15:
+                links = "".join(f"<li><a href='/'>{words(1, 9)}</a></li>" for _ in range(rng.integers(1, 5)))
+                parts.append(f"<p>{words(9, 60)}</p><ul>{links}</ul>")
         before = [around(kind) for kind in ("notice", "head", "menu", "advert") if rng.random() < 0.6]
         after = [around(kind) for kind in ("side", "form", "comments", "foot") if rng.random() < 0.6]
-        main = start.replace(">", f" {MARK}='yes'>", 1) + "".join(parts) + f"</{tag}>"
+        main = start.replace(">", f" {MARK}='yes'>", 1) + "".join(parts) + (f"</{tag}>" if tag else "")
         main = f"<table><tr>{main}</tr></table>" if tag == "td" else main
-        pages.append("<html><body>" + "".join((*before, main, *after)) + "</body></html>")
+        # Without a container, the body itself holds the main text.
+        body = "<body>" if start else f"<body {MARK}='yes'>"
+        pages.append(f"<html>{body}" + "".join((*before, main, *after)) + "</body></html>")
     return pages
 
 

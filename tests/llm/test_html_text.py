@@ -1,8 +1,12 @@
 """Main text of made-up pages, and of pages held out from training."""
 
+import itertools
+import time
+
+import numpy as np
 import pytest
 
-from feedlens.llm.html_text import PageTree, default_model, main_texts, marked_pages
+from feedlens.llm.html_text import PageTree, default_model, main_texts, marginals, marked_pages
 
 BODY = "<p>" + "Some words of the story. " * 8 + "</p>"
 STORY = ("Some words of the story. " * 8).strip()
@@ -52,3 +56,38 @@ def test_frame(spark):
     assert len(found) == len(rows)
     assert all(r.n_chars == len(r.text) for r in found)
     assert {r.page_id: r.text for r in found if r.page_id < len(PAGES)} == dict(enumerate(PAGES.values()))
+
+
+SENTENCE = "Some long enough sentence of the article that says a thing or two about its subject."
+
+
+@pytest.mark.parametrize("html, text", [
+    (f"<body><div><p>{SENTENCE}</p><p>{SENTENCE}</p></div></body>", [SENTENCE] * 2),
+    (f"<body><p>{SENTENCE}</p><p>{SENTENCE}</p></body>", [SENTENCE] * 2),
+    (f"<body><nav><a href=x>Home</a></nav><div><p>{SENTENCE}</p></div><footer>2020</footer></body>", [SENTENCE]),
+    (f"<article><p>{SENTENCE}</p><table><tr><th>Year</th></tr><tr><td>1999</td></tr></table></article>", [SENTENCE, "Year", "1999"]),
+    (f"<article><p>{SENTENCE}</p><ul><li><a href=x>First source</a></li></ul></article>", [SENTENCE, "First source"]),
+    (f"<article><p>{SENTENCE} <math><mi>x</mi></math></p></article>", [SENTENCE + " x"]),
+    (f"<article><p>{SENTENCE}</p><!-- never closed <p>gone</p></article>", [SENTENCE]),
+])
+def test_text_without_a_named_container_and_of_any_kind_is_kept(html, text):
+    assert default_model().text(html).split("\n") == text
+
+
+@pytest.mark.parametrize("broken", ["<a ", "</a ", '<a b="', "<div></p>", "<div></b>", "<div><td>", "<svg><g></p>", "<!--", "<li><div>"])
+def test_broken_pages_take_time_in_proportion_to_their_length(broken):
+    # A quadratic step would take minutes for these pages.
+    start = time.process_time()
+    PageTree("<p>text</p>" + broken * 60_000)
+    assert time.process_time() - start < 20
+
+
+def test_marginals_equal_the_sum_over_all_labellings():
+    parent, own, agree = [-1, 0, 0, 1, 1, 2], [0.3, -1.2, 0.7, 2.0, -0.4, 0.1], (0.9, 0.5)
+    weight, main = 0.0, np.zeros(len(own))
+    for labels in itertools.product((0, 1), repeat=len(own)):
+        score = sum(o for o, label in zip(own, labels) if label)
+        score += sum(agree[1 - labels[k]] for k, up in enumerate(parent) if up >= 0 and labels[k] == labels[up])
+        weight, main = weight + np.exp(score), main + np.exp(score) * np.array(labels)
+    share = main / weight
+    assert marginals(parent, own, agree)[0] == pytest.approx(np.log(share / (1 - share)))
