@@ -115,7 +115,7 @@ def _stored(spark: SparkSession, location: str, schema: str) -> DataFrame:
 def ingest_dumps(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
     """Append the exports not loaded before to the ingested feed log.
 
-    Only new exports are parsed.  Valid rows go to ``<output_dir>/feed_log`` and failing
+    Only new exports are parsed; one whose header has not arrived waits for it.  Valid rows go to ``<output_dir>/feed_log`` and failing
     lines, with their raw text and reason, to ``<output_dir>/quarantine``; both are
     partitioned by the export's UTC date and by batch, the number of exports loaded
     before.  At last the new exports are recorded with their batch in
@@ -125,7 +125,7 @@ def ingest_dumps(spark: SparkSession, lines: DataFrame, output_dir: str) -> Data
     """
     ledger = _ledger(spark, output_dir)
     batch = ledger.count()
-    new = lines.select("dump_id").distinct().join(ledger, "dump_id", "left_anti").persist()
+    new = lines.where("line_no = 1").select("dump_id").distinct().join(ledger, "dump_id", "left_anti").persist()
     # Kept for both writes: each would otherwise parse the lines, and check them in its filter.
     parsed = (parse_lines(lines.join(new, "dump_id", "left_semi"))
               .withColumn("export_date", dates.utc_date("exported_at"))

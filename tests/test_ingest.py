@@ -158,6 +158,15 @@ def test_read_tsv(spark, scratch):
         tables.read_tsv(spark, bad, schemas.MESSAGE_ACTIONS).collect()
 
 
+def test_export_waits_for_its_header(spark, odd_dir, scratch):
+    lines = tables.scan_dump_lines(spark, odd_dir)
+    late = lines.where("line_no = 1").agg(F.min("dump_id")).first()[0]
+    out = f"{scratch}/dumps_late_header"
+    early = dumps.ingest_dumps(spark, lines.where((F.col("dump_id") != late) | (F.col("line_no") > 1)), out)
+    assert early.where(F.col("dump_id") == late).count() == 0 < early.count()
+    assert dumps.ingest_dumps(spark, lines, out).where(F.col("dump_id") == late).count() > 0
+
+
 def test_run_query_binds_parameters(spark, odd_dir):
     feed = tables.scan_feed(spark, odd_dir)
     sql = ("SELECT count(*) AS n FROM feed WHERE exp_group = :g "
