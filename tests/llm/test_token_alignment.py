@@ -7,6 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from feedlens.llm import token_alignment
 from feedlens.llm.token_alignment import aligned_blocks, aligned_tokens, alignment_report, byte_letters, byte_model, linked_ids, piece_model
 
 # Made up for the test: odd spacing, characters of several tokens, control strings and marks.
@@ -79,6 +80,23 @@ def test_equals_whole_texts(spark, expected):
     assert found == {pair: (n, n == highest[pair[1]]) for pair, n in counts.items()}
 
 
+def test_dropping_rare_parts_changes_no_result(monkeypatch):
+    monkeypatch.setattr(token_alignment, "REMEMBERED", 20)
+    parts = [f"word{k % 60}é" for k in range(200)] + ["often"] * 9 + [f"a▁{k}" for k in range(9)] + ["漢字"] * 5
+    whole, aligner = (token_alignment.PartAligner(byte_model(), piece_model()) for _ in range(2))
+
+    def results(one, places):
+        links, sizes = one.pairs_of(places)
+        return [one.groups[k] for k in places], one.counts[places].tolist(), links.tolist(), sizes.tolist()
+
+    expected = results(whole, whole.places(parts))
+    for _ in range(3):
+        places = aligner.places(parts)
+        assert results(aligner, places) == expected
+        aligner.forget_rare(places)
+        assert len(aligner.known) < len(whole.known)
+
+
 def test_empty_table_and_texts_without_tokens(spark):
     assert alignment_report(frame(spark).limit(0)).count() == aligned_tokens(frame(spark).limit(0)).count() == 0
     rows = alignment_report(frame(spark).where("doc_id < 2")).collect()
