@@ -1,18 +1,19 @@
 """Mix the sources of a corpus to target weights, in whole documents.
 
 Documents of a source are gathered into blocks of similar length.  Each source gets an
-exact quota of block copies that meets its target number of words.  The copies of all
-sources are then put in one random order, which is cut into equal shards: the number of
-copies that each source sends to a shard follows the multivariate hypergeometric
-distribution, so every shard is a fair small copy of the whole mix, and no block copy is
-drawn twice.  Documents are shuffled inside their shard.
+exact quota of block copies that meets its target number of words.  A binary tree splits the
+quotas of all sources among the shards, level by level, with draws from the multivariate
+hypergeometric distribution: every shard is a fair small copy of the whole mix.  Each shard
+then draws its quotas from the randomly ordered blocks, so no block copy is drawn twice, and
+documents are shuffled inside their shard.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.joins import null_safe_join
 from feedlens.llm.frames import saved
 
 #: Weights of the sources in code point order, repeating; null comes last.
@@ -20,7 +21,9 @@ WEIGHTS = (5, 2, 1)
 #: No document is used more often than this.
 MOST_COPIES = 3
 #: Blocks that are due from each length class of a source, if it has so many documents.
-BLOCKS = 32
+BLOCKS = 64
+#: Groups of blocks (source and length class) whose quotas are split together.
+FAMILY = 256
 #: Sources that are few enough to send to every task.
 FEW_SOURCES = 100_000
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -72,55 +75,119 @@ def _in_blocks(rows: DataFrame, targets: DataFrame) -> DataFrame:
             .withColumn("__block", F.pmod("__hash", "__blocks")).drop("__of", "__blocks", "__hash"))
 
 
-def block_copies(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+def _uniform(*key) -> Column:
+    """A number from 0 to 1 that depends on ``key`` alone."""
+    return F.shiftrightunsigned(F.xxhash64(*key), 11) * F.lit(2.0 ** -53)
+
+
+def block_copies(sizes: DataFrame, seed: int) -> DataFrame:
     """How often each block (source, class, block) is used, so that a source meets its target.
 
-    Blocks are taken from the longest documents to the shortest.  Each gets one of the two
-    whole numbers next to target / size: the one that brings the words taken so far closer to
-    their share.  Later, smaller blocks make up for what larger ones left over.  Where few of
-    many blocks are due, they are chosen among a random part of their class, which stands for
-    all of its words.
+    ``sizes`` has source, class, block, size and ratio: target by size of the source.  Every block
+    gets the whole part of the ratio.  For the rest, blocks are drawn in a random order, class by class
+    from the longest documents to the shortest, until the words due are reached.  Whether the
+    last block of a class is drawn is left to chance, as long as shorter documents can make up for either.
     """
     within = Window.partitionBy("source", "class")
-    blocks = (sizes.groupBy("source", "class", "block").agg(F.sum("size").alias("words")).where("words > 0")
-              .withColumn("order", F.xxhash64("source", "class", "block"))
-              .withColumn("rank", F.row_number().over(within.orderBy("order", "block")))
-              .withColumn("all", F.sum("words").over(within)).where(F.col("rank") <= 4 * BLOCKS)
-              .withColumn("share", F.col("words") * (F.col("all") / F.sum("words").over(within))))
-    listed = blocks.groupBy("source").agg(F.array_sort(F.collect_list(F.struct(
-        (-F.col("class")).alias("falling"), "order", "class", "block", "words", "share"))).alias("blocks"))
-    ratio = F.col("target") / F.col("source_size")
-    floor = F.floor(ratio + 1e-9)
-
-    def add(state, block):
-        due = state["due"] + ratio * block["share"]
-        copies = F.least(F.greatest(F.round(due / block["words"]), floor), F.ceil(ratio - 1e-9)).cast("int")
-        return F.struct((due - copies * block["words"]).alias("due"), F.concat(
-            state["taken"], F.array(copies)).alias("taken"))
-
-    start = F.struct(F.lit(0.0).alias("due"), F.array().cast("array<int>").alias("taken"))
-    joined = listed.join(targets, listed["source"].eqNullSafe(targets["source"])).select(
-        listed["source"], "blocks", F.aggregate("blocks", start, add)["taken"].alias("taken"))
-    return joined.select("source", F.explode(F.arrays_zip("blocks", "taken")).alias("b")).select(
-        "source", F.col("b.blocks.class").alias("class"), F.col("b.blocks.block").alias("block"),
-        F.col("b.taken").alias("copies"))
+    blocks = (sizes.groupBy("source", "class", "block").agg(F.sum("size").alias("words"), F.max("ratio").alias("ratio"))
+              .where("words > 0").withColumn("order", F.xxhash64(F.lit(seed), "source", "class", "block"))
+              .withColumn("all", F.sum("words").over(within))
+              .withColumn("before", F.sum("words").over(within.orderBy("order", "block")) - F.col("words"))
+              # The draw ends long before the blocks behind this.
+              .where(F.col("before") <= 2 * F.col("ratio") * F.col("all")))
+    listed = blocks.groupBy("source").agg(F.max("ratio").alias("ratio"), F.array_sort(F.collect_list(F.struct(
+        (-F.col("class")).alias("falling"), "order", "class", "block", "words",
+        F.when(F.col("before") == 0, F.col("all")).otherwise(0).alias("enters")))).alias("blocks"))
+    whole = F.floor(F.col("ratio") + 1e-9)
+    part = F.greatest(F.col("ratio") - whole, F.lit(0.0))
+
+    def draw(state: Column, block: Column) -> Column:
+        due, shorter = state["due"] + part * block["enters"], state["shorter"] - block["enters"]
+        words = block["words"]
+        can_take, can_leave = words - due <= part * shorter, due <= (1 - part) * shorter
+        chance = _uniform(F.lit(seed), F.lit("last"), "source", block["class"])
+        more = (part > 1e-9) & (due > words * F.when(can_take & can_leave, chance).otherwise(0.5))
+        extra = F.when(more, 1).otherwise(0)
+        return F.struct((due - extra * words).alias("due"), shorter.alias("shorter"),
+                        F.concat(state["taken"], F.array((whole + extra).cast("int"))).alias("taken"))
+
+    everything = F.aggregate("blocks", F.lit(0).cast("long"), lambda total, block: total + block["enters"])
+    start = F.struct(F.lit(0.0).alias("due"), everything.alias("shorter"), F.array().cast("array<int>").alias("taken"))
+    drawn = listed.select("source", "blocks", F.aggregate("blocks", start, draw)["taken"].alias("taken"))
+    return (drawn.select("source", F.explode(F.arrays_zip("blocks", "taken")).alias("b"))
+            .select("source", F.col("b.blocks.class").alias("class"), F.col("b.blocks.block").alias("block"),
+                    F.col("b.blocks.words").alias("words"), F.col("b.taken").alias("copies")).where("copies > 0"))
+
+
+def _left_counts(counts: Column, share: Column, rounding: Column, node: list[Column]) -> Column:
+    """Draw ``share`` of all block copies of a node without replacement: how many of each of ``counts``.
+
+    The counts follow the multivariate hypergeometric distribution: one group after the other
+    is drawn from, given what the groups before it have left over.
+    """
+    total = F.aggregate(counts, F.lit(0), lambda n, count: n + count)
+    start = F.struct(total.alias("rest"), F.floor(total * share + rounding).cast("int").alias("due"),
+                     F.array().cast("array<int>").alias("taken"))
+
+    def group(state: Column, count: Column) -> Column:
+        def one(taken: Column, k: Column) -> Column:
+            chance = _uniform(*node, F.size(state["taken"]), k)
+            return taken + F.when((k > 0) & (chance * (state["rest"] - k + 1) < state["due"] - taken), 1).otherwise(0)
+
+        return F.transform(F.array(F.aggregate(F.sequence(F.lit(0), count), F.lit(0), one)), lambda taken: F.struct(
+            (state["rest"] - count).alias("rest"), (state["due"] - taken).alias("due"),
+            F.concat(state["taken"], F.array(taken)).alias("taken")))[0]
+
+    return F.aggregate(counts, start, group)["taken"]
+
+
+def shard_quotas(copies: DataFrame, shards: int, seed: int) -> DataFrame:
+    """Split the quotas of block copies among the shards: source, class, weight, shard, quota.
+
+    ``copies`` has source, class, weight and copies.  The shards are the leaves of a binary tree.  At each node the copies
+    are divided between both sides in proportion to their shards, at random among the sources.  Blocks of
+    about equal weight are divided apart from others, so that shards get equally many words.
+    """
+    groups = copies.groupBy("source", "class", "weight").agg(F.sum("copies").cast("int").alias("n"))
+    place = F.row_number().over(Window.partitionBy("weight").orderBy(F.xxhash64("source", "class"), "source", "class")) - 1
+    nodes = (groups.withColumn("family", F.floor(place / FAMILY)).groupBy("weight", "family")
+             .agg(F.array_sort(F.collect_list(F.struct("source", "class", "n"))).alias("groups"))
+             .select("weight", "family", "groups", F.struct(
+                 F.lit(0).alias("low"), F.lit(shards).alias("high"), F.col("groups.n").alias("counts")).alias("node")))
+    for _ in range((shards - 1).bit_length()):
+        low, high, counts = (F.col(f"node.{name}") for name in ("low", "high", "counts"))
+        middle = F.floor((low + high) / 2).cast("int")
+        # Where copies don't divide evenly, blocks of neighbouring weights give the odd one to different sides.
+        rounding = (_uniform(F.lit(seed), low, high) + (F.col("weight") + F.col("family")) / 2) % 1
+        left = _left_counts(counts, (middle - low) / (high - low), rounding,
+                            [F.lit(seed), F.col("weight"), F.col("family"), low, high])
+        halves = F.transform(F.array(left), lambda taken: F.array(
+            F.struct(low.alias("low"), middle.alias("high"), taken.alias("counts")),
+            F.struct(middle.alias("low"), high.alias("high"), F.zip_with(counts, taken, lambda n, t: n - t).alias("counts"))))[0]
+        nodes = nodes.select("weight", "family", "groups", F.explode(
+            F.when(high - low > 1, halves).otherwise(F.array("node"))).alias("node"))
+    return (nodes.select("weight", F.col("node.low").alias("shard"), F.explode(
+        F.arrays_zip("groups", F.col("node.counts").alias("quota"))).alias("g"))
+            .select("g.groups.source", "g.groups.class", "weight", "shard", "g.quota").where("quota > 0"))
 
 
 def shard_blocks(copies: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Deal the block copies out to ``shards`` equal shards: adds the array shards.
+    """Deal the block copies out to ``shards`` shards: source, class, block and the array shards.
 
-    Each copy goes to the shard that its rank in a random order falls into.  Ranks are found in 256 parts of the order at a time.
+    Each shard draws as many copies as its quota says; they are put in random order and handed out one after the other.
     """
-    each = copies.where("copies > 0").select("*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    drawn = each.withColumn("order", F.xxhash64(F.lit(seed), "source", "class", "block", "copy"))
-    drawn = drawn.withColumn("part", F.shiftright("order", 56))
-    counts = drawn.groupBy("part").agg(F.count("*").alias("n"))
-    before = counts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"),
-                           F.sum("n").over(Window.partitionBy()).alias("total"))
-    rank = F.col("before") + F.row_number().over(
-        Window.partitionBy("part").orderBy("order", "source", "class", "block", "copy")) - 1
-    return (drawn.join(before, "part").withColumn("shard", F.floor(rank * shards / F.col("total")).cast("int"))
-            .groupBy("source", "class", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards")))
+    key = ["source", "class", "weight"]
+    weighed = copies.withColumn("weight", F.rint(2 * F.log2("words")).cast("int"))
+    quotas = shard_quotas(weighed, shards, seed).groupBy(*key).agg(
+        F.array_sort(F.collect_list(F.struct("shard", "quota"))).alias("quotas"))
+    order = F.xxhash64(F.lit(seed), F.lit("copy"), "source", "class", "block", "copy")
+    permuted = (weighed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).groupBy(*key)
+                .agg(F.array_sort(F.collect_list(F.struct(order.alias("order"), "block"))).alias("drawn")))
+    leaves = F.flatten(F.transform("quotas", lambda q: F.array_repeat(q["shard"], q["quota"])))
+    return (null_safe_join(permuted, quotas, key, "inner")
+            .select("source", "class", F.explode(F.arrays_zip("drawn", leaves.alias("shard"))).alias("d"))
+            .groupBy("source", "class", F.col("d.drawn.block").alias("block"))
+            .agg(F.sort_array(F.collect_list("d.shard")).alias("shards")))
 
 
 def _plan(marked: DataFrame, weights: tuple[int, ...], shards: int, seed: int) -> tuple[DataFrame, ...]:
@@ -128,8 +195,10 @@ def _plan(marked: DataFrame, weights: tuple[int, ...], shards: int, seed: int) -
     sizes = saved(marked.select("doc_id", "source", F.col("__size").alias("size"), "__class", "__hash"))
     targets = saved(source_targets(sizes, weights))
     blocks = _in_blocks(sizes, targets).select(
-        "source", "size", F.col("__class").alias("class"), F.col("__block").alias("block"))
-    used = saved(shard_blocks(block_copies(blocks, targets), shards, seed).select(
+        "source", "size", F.col("__class").alias("class"), F.col("__block").alias("block"),
+        (F.col("target") / F.nullif("source_size", F.lit(0))).alias("ratio"))
+    copies = saved(block_copies(blocks, seed))
+    used = saved(shard_blocks(copies, shards, seed).select(
         F.col("source").alias("__from"), F.col("class").alias("__in"), F.col("block").alias("__at"),
         F.col("shards").alias("__shards")))
     return sizes, targets, used
@@ -157,10 +226,10 @@ def mix_report(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards: int
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards: int = 16, seed: int = 1,
-                    copy: str | None = None) -> DataFrame:
+                    copy: str | None = None, shard: str | None = None) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as it is taken, shard by shard and
     shuffled inside each shard.  Keeps all columns; ``copy`` names one to add, which numbers the
-    copies of a row from 0."""
+    copies of a row from 0, and ``shard`` one that holds the number of the shard."""
     marked = _sized(docs)
     _, targets, used = _plan(marked, weights, shards, seed)
     # Columns of ``docs`` may have the names of columns of the plan.
@@ -173,4 +242,4 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, shards:
     return (placed.withColumn("__order", order)
             .repartition("__shard", F.pmod("__order", F.lit(64)))
             .sortWithinPartitions("__shard", "__order")
-            .select(*docs.columns, *([F.col("__copy").alias(copy)] if copy else [])))
+            .select(*docs.columns, *[F.col(c).alias(name) for c, name in (("__copy", copy), ("__shard", shard)) if name]))

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from feedlens.llm.frames import read_table
-from feedlens.llm.source_mix import mix_report, mixed_documents
+from feedlens.llm.source_mix import mix_report, mixed_documents, shard_quotas
 
 
 def targets(sizes):
@@ -64,3 +64,36 @@ def test_a_reduced_source_keeps_its_long_documents(spark):
     for low, high in ((1, 128), (128, 256), (256, 512), (512, 1 << 20)):
         rows = report[(report["size"] >= low) & (report["size"] < high)]
         assert abs(rows.taken.sum() / report.taken.sum() - rows["size"].sum() / report["size"].sum()) < 0.04
+
+
+def test_every_document_is_taken_under_some_seed(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 300, "a").otherwise("b").alias("source"),
+                                   F.repeat(F.lit("w "), (F.col("id") % 50 + 20).cast("int")).alias("text"))
+    taken = [{r.doc_id for r in mix_report(docs, weights=(1, 3), seed=seed).where("taken > 0 and source_size > 5000").collect()
+              if r.doc_id < 300} for seed in range(5)]
+    # A third of the source is taken each time.
+    assert len(set.union(*taken)) > 230 and len(set.intersection(*taken)) < 10
+
+
+def test_quotas_of_shards_are_hypergeometric(spark):
+    # Blocks of different weight are split apart, so one call gives many independent draws.
+    counts, shards, draws = {"a": 30, "b": 12, None: 6}, 6, 80
+    copies = spark.createDataFrame([(s, 1, w, n) for s, n in counts.items() for w in range(draws)],
+                                   "source string, class int, weight int, copies int")
+    quota = {(r.weight, r.source, r.shard): r.quota for r in shard_quotas(copies, shards, 1).collect()}
+    for w in range(draws):
+        assert [sum(quota.get((w, s, k), 0) for s in counts) for k in range(shards)] == [8] * shards
+    for s, n in counts.items():
+        found = [[quota.get((w, s, k), 0) for k in range(shards)] for w in range(draws)]
+        assert all(sum(row) == n for row in found)
+        share = n / 48
+        variance = 8 * share * (1 - share) * (48 - 8) / 47
+        spread = sum((x - 8 * share) ** 2 for row in found for x in row) / (draws * shards)
+        assert abs(spread / variance - 1) < 0.3, s
+
+
+def test_shards_hold_about_equally_many_words(spark):
+    docs = spark.range(30000).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.col("id") % 7 % 4).alias("source"),
+                                     F.repeat(F.lit("w "), (F.pmod(F.xxhash64("id"), F.lit(60)) + 5).cast("int")).alias("text"))
+    words = [r.words for r in mixed_documents(docs, shard="part").groupBy("part").agg(F.sum(F.length("text")).alias("words")).collect()]
+    assert len(words) == 16 and max(words) < 1.15 * min(words)
