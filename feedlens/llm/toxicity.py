@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -36,21 +37,35 @@ EXCEPTIONS = ("idiot proof", "trash can", "trash bin", "trash bag", "trash colle
 STEM = (4, 10)
 
 
-@lru_cache(maxsize=1)
-def folding() -> dict[int, str]:
-    """Translation of lower-case characters to plain letters, and of marks to spaces."""
-    table = {code: DIGITS.get(chr(code), " ") for code in range(0x3000)
-             if not chr(code).isalpha() and not unicodedata.combining(chr(code))}
-    table.update({code: unicodedata.normalize("NFKC", chr(code)).lower() for code in range(0xFF21, 0xFF5B)})
-    table.update({ord(a): DIGITS.get(b, b) for a, b in zip(LOOKS, LATIN)})
-    # "l" and "i" are written for each other, as "1" is for both.
-    table[ord("l")] = "i"
-    return table
+class Folding(dict):
+    """Translation of lower-case characters to plain letters, and of all that is no letter to spaces.
+
+    Accents are dropped, and letters and digits of other widths and styles count as the plain
+    ones.  Characters are looked up once, when a text first holds them.
+    """
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        # Korean syllables would fall apart into their letters.
+        parts = char if "\uac00" <= char <= "\ud7a3" else unicodedata.normalize("NFKD", char).lower()
+        self[code] = "".join(self.plain(part) for part in parts if not unicodedata.combining(part))
+        return self[code]
+
+    @staticmethod
+    def plain(char: str) -> str:
+        char = LETTERS.get(char, char)
+        char = DIGITS.get(char, char)
+        # "l" and "i" are written for each other, as "1" is for both.
+        return "i" if char == "l" else char if char.isalpha() else " "
+
+
+LETTERS = dict(zip(LOOKS, LATIN))
+FOLDING = Folding()
 
 
 def folded(text: str) -> str:
     """``text`` with a space in front, words in plain letters, anything else as spaces."""
-    return " " + text.lower().translate(folding())
+    return " " + text.lower().translate(FOLDING)
 
 
 @dataclass
@@ -78,7 +93,10 @@ class Lexicon:
         for end, (length, stem) in self.automaton.iter(text):
             span = end - length + 1, end
             spared.append(span) if stem is None else found.append((span, stem))
-        return [stem for (start, end), stem in found if not any(a <= start and end <= b for a, b in spared)]
+        spared.sort()
+        starts, reach = [a for a, _ in spared], [-1, *accumulate((b for _, b in spared), max)]
+        # A phrase that starts no later than the match and ends no earlier holds it.
+        return [stem for (start, end), stem in found if reach[bisect_right(starts, start)] < end]
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
@@ -136,7 +154,8 @@ def toxicity_scores(docs: DataFrame, documents: DataFrame, labels: DataFrame, fo
 
     The lexicon is learned from at most ``max_training_rows`` rows of ``labels`` (doc_id, toxic)
     whose texts are in ``documents``, never from those in the held-out ``fold``.  Only texts are
-    scored, no other column.  A null text is empty.  Without toxic labels the lexicon is empty.
+    scored, no other column.  A null text is empty.  Repeated rows are scored each.  An empty table
+    gives an empty result.  Without toxic labels the lexicon is empty.
     """
     texts, known = labelled_texts(documents, labels, "toxic", fold, max_training_rows)
     lexicon = learn(texts, known)
