@@ -69,36 +69,52 @@ def fingerprint(paths) -> str:
     return hashlib.sha256("\n".join(sorted(set(paths))).encode()).hexdigest()
 
 
-def recognised(schema: T.StructType, key: str) -> Layout:
-    """The layout whose fingerprint the schema has.
+def recognised(schema: T.StructType, key: str) -> list[Layout]:
+    """The layouts that rows of a schema can have, the one with the most fields first.
 
-    Fields that no layout knows, and the key, don't count.  If the rest has no known
-    fingerprint, the layout with the most fields of which all are there is taken.
+    Fields that no layout knows, and the key, don't count.  If the rest has a known fingerprint, that layout
+    is the only one.  Otherwise all count whose fields are there, but for those that are part of another.
     """
     known = {fingerprint(layout.paths): layout for layout in LAYOUTS}
     names = {path for layout in LAYOUTS for path in layout.paths}
     there = {path for path in field_paths(schema) if path in names and path != key}
     if (found := known.get(fingerprint(there))) is not None:
-        return found
+        return [found]
     whole = [layout for layout in LAYOUTS if there.issuperset(layout.paths)]
     if not whole:
         raise ValueError(f"no chat layout has the fields {sorted(field_paths(schema))}")
-    return max(whole, key=lambda layout: len(layout.paths))
+    widest = [layout for layout in whole if not any(set(layout.paths) < set(other.paths) for other in whole)]
+    return sorted(widest, key=lambda layout: -len(layout.paths))
+
+
+def _turn_list(layout: Layout):
+    """Turns of a row as an array of (turn, role, text)."""
+    if layout.row:
+        turn, role, text = (F.col(c) for c in layout.row)
+        return F.array(F.struct(turn.cast("long").alias("turn"), role.alias("role"), text.alias("text")))
+    return F.transform(F.expr(layout.turns), lambda x, i: F.struct(
+        i.cast("long").alias("turn"), x["role"].alias("role"), x["text"].alias("text")))
 
 
 def canonical_turns(chats: DataFrame, key: str = "conv_id") -> DataFrame:
     """One row for each turn of any known layout: conv_id, turn, role, text.
 
-    Null roles and texts become empty.
+    In a table with the fields of several layouts, each row is read by the layout of which it fills the most
+    fields.  Null roles and texts become empty.
     """
-    layout = recognised(chats.schema, key)
-    if layout.row:
-        turn, role, text = (F.col(c) for c in layout.row)
-        rows = chats.select(F.col(key).alias("conv_id"), turn.alias("turn"), role.alias("role"), text.alias("text"))
-    else:
-        rows = chats.select(F.col(key).alias("conv_id"), F.posexplode(F.expr(layout.turns)).alias("turn", "x")).select(
-            "conv_id", F.col("turn").cast("long").alias("turn"), "x.role", "x.text")
-    return rows.fillna("", ["role", "text"])
+    layouts = recognised(chats.schema, key)
+    turns = _turn_list(layouts[0])
+    if len(layouts) > 1:
+        filled = [sum((F.col(path.split("[")[0]).isNotNull().cast("int") for path in layout.paths), F.lit(0))
+                  for layout in layouts]
+        most = F.greatest(*filled)
+        turns = F.coalesce(*[F.when(n == most, _turn_list(layout)) for n, layout in zip(filled, layouts)])
+    elif layouts[0].row:
+        turn, role, text = (F.col(c) for c in layouts[0].row)
+        return chats.select(F.col(key).alias("conv_id"), turn.alias("turn"), role.alias("role"),
+                            text.alias("text")).fillna("", ["role", "text"])
+    return chats.select(F.col(key).alias("conv_id"), F.explode(turns).alias("x")).select(
+        "conv_id", "x.turn", "x.role", "x.text").fillna("", ["role", "text"])
 
 
 def escaped(text):

@@ -41,6 +41,16 @@ def test_layouts_give_the_same_turns(spark, columns, row):
     assert [tuple(t) for t in turns] == [(5, 0, "user", "q"), (5, 1, "assistant", "a")]
 
 
+def test_rows_of_several_layouts_keep_their_turns(spark):
+    chats = spark.createDataFrame(
+        [(1, "q", "a", None, None, None), (2, None, None, [("user", "q"), ("assistant", "a")], None, None), (3, None, None, None, "q", "a"),
+         (4, "q", None, None, None, None)],
+        "conv_id long, prompt string, response string, messages array<struct<role: string, content: string>>, instruction string, output string")
+    turns = {(r.conv_id, r.turn): (r.role, r.text) for r in canonical_turns(chats).collect()}
+    answers = {1: "a", 2: "a", 3: "a", 4: ""}
+    assert turns == {(c, t): turn for c, a in answers.items() for t, turn in enumerate([("user", "q"), ("assistant", a)])}
+
+
 def test_unknown_layout_and_empty_table(spark):
     with pytest.raises(ValueError):
         canonical_turns(spark.createDataFrame([(1, "x")], "conv_id long, body string"))
