@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens import session
 from feedlens.functions import dates
-from feedlens.operators import activity_bitmaps, audience, user_sketches
+from feedlens.operators import activity_bitmaps, adoption, audience, user_sketches
 from feedlens.sources import sinks, tables
 
 
@@ -57,6 +57,11 @@ def service_overlap_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
                                     tables.scan_messages(spark, data_dir), "week")
 
 
+def messenger_adoption_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly feed retention of users with and without a message in their first week."""
+    return adoption.messenger_adoption_retention(tables.scan_feed(spark, data_dir), tables.scan_messages(spark, data_dir))
+
+
 def audience_date_ranges(spark: SparkSession, data_dir: str, first: dt.date = dt.date(2025, 12, 1),
                          last: dt.date = dt.date(2026, 2, 28)) -> DataFrame:
     """Distinct users of the feed, the messenger and both for every date range of a period."""

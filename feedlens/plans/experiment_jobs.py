@@ -11,7 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import audience
+from feedlens.operators import audience, contributions
 from feedlens.operators import experiments as ex
 from feedlens.sources import tables
 
@@ -150,6 +150,11 @@ def ctr_experiment_analysis(spark: SparkSession, data_dir: str,
         units.unpersist()
 
 
+def experiment_post_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's part in the CTR difference of the main experiment."""
+    return contributions.post_contributions(tables.scan_feed(spark, data_dir))
+
+
 def all_experiments_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered experiment tested in one job."""
     return ex.all_experiments_analysis(tables.scan_feed(spark, data_dir),
