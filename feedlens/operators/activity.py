@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions import dates, measures
@@ -145,6 +145,55 @@ def merge_user_days(feed_days: DataFrame, msg_days: DataFrame) -> DataFrame:
     )
 
 
+def user_day_changes(feed: DataFrame, messages: DataFrame, delay: Column) -> DataFrame:
+    """How the rows of :func:`user_day_activity` change as late log rows become known.
+
+    ``delay`` counts the days from its date until a log row is known.  The measures of all changes up to a
+    delay, summed by date and attributes, are the sums over all that was known by then; ``present`` sums to 0
+    where there was no user-day.  When late rows give a user-day another first feed row by gender, os, age, its
+    message measures leave the old attributes and join the new ones.
+    """
+    day = dates.utc_date("time").alias("event_date")
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    feed_days = (feed.groupBy("user_id", day, *ATTRIBUTES, delay.alias("delay"))
+                 .agg(measures.views().alias("views"), measures.likes().alias("likes")))
+    # Two users are partners from the first message on that is known.
+    by_pair = Window.partitionBy("user_id", "receiver_id", "event_date").orderBy("delay")
+    pairs = (messages.groupBy("user_id", "receiver_id", day, delay.alias("delay")).agg(F.count("*").alias("n"))
+             .withColumn("partner", F.when(F.row_number().over(by_pair) == 1, one).otherwise(zero)))
+    sent = pairs.select("user_id", "event_date", "delay", F.col("n").alias("messages_sent"),
+                        F.when(F.col("receiver_id").isNotNull(), F.col("partner")).otherwise(zero).alias("users_sent"),
+                        zero.alias("messages_received"), zero.alias("users_received"))
+    received = (pairs.where(F.col("receiver_id").isNotNull())
+                .select(F.col("receiver_id").alias("user_id"), "event_date", "delay", zero.alias("messages_sent"),
+                        zero.alias("users_sent"), F.col("n").alias("messages_received"),
+                        F.when(F.col("user_id").isNotNull(), F.col("partner")).otherwise(zero).alias("users_received")))
+    message_days = (sent.unionByName(received).groupBy("user_id", "event_date", "delay")
+                    .agg(*[F.sum(m).alias(m) for m in MESSAGE_MEASURES]))
+    # NULLs come last: false is smaller than true.
+    attributes = F.struct(*[c for a in ATTRIBUTES for c in (F.isnull(a).alias(f"no_{a}"), F.col(a).alias(a))])
+    known = (feed_days.where(F.col("user_id").isNotNull())
+             .select("user_id", "event_date", "delay", attributes.alias("first"))
+             .unionByName(message_days, allowMissingColumns=True))
+    by_delay = Window.partitionBy("user_id", "event_date").orderBy("delay")
+    so_far = by_delay.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = (known.select("event_date", "delay", F.lead("delay").over(by_delay).alias("until"),
+                           F.min("first").over(so_far).alias("first"),
+                           *[F.sum(m).over(so_far).alias(m) for m in MESSAGE_MEASURES])
+              .where("messages_sent IS NOT NULL AND (until IS NULL OR until > delay)"))
+    # What is known of a user-day's messages holds until the next change.
+    ends = F.array(F.struct(F.col("delay").alias("at"), one.alias("sign")),
+                   F.struct(F.col("until").alias("at"), (-one).alias("sign")))
+    message_changes = (states.withColumn("end", F.explode(ends)).where("end.at IS NOT NULL")
+                       .select("event_date", F.col("end.at").alias("delay"),
+                               *[F.col(f"first.{a}").alias(a) for a in ATTRIBUTES],
+                               F.col("end.sign").alias("present"), zero.alias("views"), zero.alias("likes"),
+                               *[(F.col(m) * F.col("end.sign")).alias(m) for m in MESSAGE_MEASURES]))
+    return (feed_days.select("event_date", "delay", *ATTRIBUTES, one.alias("present"), "views", "likes",
+                             *[zero.alias(m) for m in MESSAGE_MEASURES])
+            .unionByName(message_changes))
+
+
 _UTC_DATE = "CAST(timezone('UTC', time) AS DATE)"
 
 # Expected-result SQL (DuckDB dialect) over views named after the tables.

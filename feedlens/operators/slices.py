@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions import measures
+from feedlens.functions import dates, measures
 from feedlens.operators import activity
 from feedlens.schemas import SLICE_MEASURES
 
@@ -37,27 +37,55 @@ def _sum_measures() -> list[Column]:
     return [measures.zero_if_null(F.sum(m)).alias(m) for m in SLICE_MEASURES]
 
 
-def slices_from_activity(user_days: DataFrame, dimensions: list[str] | None = None) -> DataFrame:
-    """Slice rows for the given dimensions from :func:`activity.user_day_activity` rows."""
-    dimensions = dimensions or DIMENSIONS
+def _labelled(user_days: DataFrame, dimensions: list[str], *more: str) -> DataFrame:
+    """One row per user-day and dimension with its label, the measures and the columns ``more``."""
     if len(dimensions) == 1:
         d = dimensions[0]
-        labelled = user_days.select("event_date", F.lit(d).alias("dimension"),
-                                    label(d).alias("dimension_value"), *SLICE_MEASURES)
-    else:
-        pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), label(d).alias("value"))
-                          for d in dimensions])
-        labelled = (user_days.select("event_date", F.explode(pairs).alias("_d"), *SLICE_MEASURES)
-                    .select("event_date", F.col("_d.dimension").alias("dimension"),
-                            F.col("_d.value").alias("dimension_value"), *SLICE_MEASURES))
-    return (labelled.groupBy("event_date", "dimension", "dimension_value")
+        return user_days.select("event_date", F.lit(d).alias("dimension"),
+                                label(d).alias("dimension_value"), *SLICE_MEASURES, *more)
+    pairs = F.array(*[F.struct(F.lit(d).alias("dimension"), label(d).alias("value"))
+                      for d in dimensions])
+    return (user_days.select("event_date", F.explode(pairs).alias("_d"), *SLICE_MEASURES, *more)
+            .select("event_date", F.col("_d.dimension").alias("dimension"),
+                    F.col("_d.value").alias("dimension_value"), *SLICE_MEASURES, *more))
+
+
+def slices_from_activity(user_days: DataFrame, dimensions: list[str] | None = None) -> DataFrame:
+    """Slice rows for the given dimensions from :func:`activity.user_day_activity` rows."""
+    return (_labelled(user_days, dimensions or DIMENSIONS)
+            .groupBy("event_date", "dimension", "dimension_value")
             .agg(*_sum_measures())
             .select(*SLICE_COLUMNS))
 
 
+def slices_from_changes(changes: DataFrame, dimensions: list[str] | None = None) -> DataFrame:
+    """Slice rows with ``delay`` from :func:`activity.user_day_changes` rows: for each delay of a
+    date's log rows, the date's slices as known by then."""
+    sums = [*SLICE_MEASURES, "present"]
+    keys = ["event_date", "dimension", "dimension_value"]
+    by_delay = Window.partitionBy(*keys).orderBy("delay")
+    so_far = by_delay.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = (_labelled(changes, dimensions or DIMENSIONS, "delay", "present")
+             .groupBy(*keys, "delay").agg(*[F.sum(c).alias(c) for c in sums])
+             .select(*keys, "delay", F.lead("delay").over(by_delay).alias("until"),
+                     F.collect_set("delay").over(Window.partitionBy("event_date")).alias("delays"),
+                     *[F.sum(c).over(so_far).alias(c) for c in sums]))
+    # A label without new rows keeps its figures.
+    held = F.filter("delays", lambda d: (d >= F.col("delay")) & (F.col("until").isNull() | (d < F.col("until"))))
+    return known.where("present > 0").select(*SLICE_COLUMNS, F.explode(held).alias("delay"))
+
+
 def daily_slices(feed: DataFrame, messages: DataFrame, first: dt.date | None = None,
-                 last: dt.date | None = None, dimensions: list[str] | None = None) -> DataFrame:
-    """The nine-column slice rows for every date in ``[first, last]`` (default all)."""
+                 last: dt.date | None = None, dimensions: list[str] | None = None,
+                 delay: Column | None = None) -> DataFrame:
+    """The nine-column slice rows for every date in ``[first, last]`` (default all).
+
+    With ``delay``, the days from its date until a log row is known, there is a set of slices for each
+    delay of a date's rows, built from the rows known by then, and a column ``delay``.
+    """
+    if delay is not None:
+        days = dates.between_dates("time", first, last)
+        return slices_from_changes(activity.user_day_changes(feed.where(days), messages.where(days), delay), dimensions)
     return slices_from_activity(activity.user_day_activity(feed, messages, first, last),
                                 dimensions)
 

@@ -14,7 +14,6 @@ replace each other's dates.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,8 +159,7 @@ def slice_load_history(spark: SparkSession, data_dir: str, until: dt.date | None
 
     The run of a date sees the rows that happened and arrived before it, and appends the slices of every day that
     it sees a new row of, built from all rows seen so far.  Runs up to ``until`` (default: all) that
-    are not in the history yet are added in one job: rows of equal delay are seen the same number of days
-    after their date, so there is one pass per delay and not one per run.
+    are not in the history yet are added in one job, which reads the logs once for all of them.
     """
     location = output_dir or session.default_output_dir(spark, "slice_load_history", data_dir)
     session.make_folder(spark, location)
@@ -171,18 +169,16 @@ def slice_load_history(spark: SparkSession, data_dir: str, until: dt.date | None
     stored = sinks.stored_partitions(spark, location, "run_date")
     # One row per date and delay, however many rows the logs have.
     loads = feed.select(day.alias("day"), delay.alias("delay")).union(messages.select(day, delay)).distinct().collect()
-    wanted: dict[int, list[dt.date]] = {}
-    for load in loads:
-        run = load.day + dt.timedelta(days=load.delay)
-        if str(run) not in stored and (until is None or run <= dates.as_date(until)):
-            wanted.setdefault(load.delay, []).append(load.day)
-    runs = []
-    for days_after, days in sorted(wanted.items()):
-        seen = (delay <= days_after) & day.isin(days)
-        rows = slices.daily_slices(feed.where(seen), messages.where(seen), min(days), max(days))
-        runs.append(rows.withColumn("run_date", F.date_add("event_date", days_after)))
-    if runs:
-        sinks.append_partitions(reduce(DataFrame.unionByName, runs), location, "run_date")
+    runs = {(load.day, load.day + dt.timedelta(days=load.delay)) for load in loads}
+    if until is not None:
+        runs = {(date, run) for date, run in runs if run <= dates.as_date(until)}
+    days = sorted({date for date, run in runs if str(run) not in stored})
+    if days:
+        last_run = max(run for _, run in runs)
+        seen = day.isin(days) & (F.date_add(day, delay) <= F.lit(last_run))
+        rows = slices.daily_slices(feed.where(seen), messages.where(seen), days[0], days[-1], delay=delay)
+        sinks.append_partitions(rows.withColumn("run_date", F.date_add("event_date", F.col("delay"))).drop("delay"),
+                                location, "run_date")
     columns = T.StructType([*schemas.DAILY_SLICES, T.StructField("run_date", T.DateType())])
     return spark.read.schema(columns).parquet(location).select("run_date", *slices.SLICE_COLUMNS)
 

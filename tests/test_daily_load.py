@@ -146,3 +146,26 @@ def test_slice_history_keeps_what_each_run_knew(spark, sf001, scratch):
         again = daily_load.slice_load_history(spark, sf001, until, stepwise)
     assert again.exceptAll(history).count() == history.exceptAll(again).count() == 0
     history.unpersist()
+
+
+def test_slice_history_reads_the_logs_once_however_late_rows_are(spark, tmp_path, monkeypatch):
+    at = lambda days: DAY + dt.timedelta(days=days)
+    # Late rows give user 1 another first feed row, and user 2 a first one at all; user 4 only gets messages.
+    feed = [(user, 1, action, DAY, gender, age, "c", "t", os, "ads", 1, at(late))
+            for user, action, gender, age, os, late in [
+                (1, "view", 1, 30, "iOS", 0), (1, "like", 0, 30, "iOS", 2), (1, None, 0, None, None, 9),
+                (2, "view", None, 20, "Android", 4), (3, "view", 2, 0, None, 1), (3, "view", 2, 0, None, 4)]]
+    messages = [(1, 2, DAY, at(0)), (1, 2, DAY, at(3)), (2, 4, DAY, at(1)), (2, None, DAY, at(2)), (4, 4, DAY, at(6)), (3, 1, DAY, at(9))]
+    feed = spark.createDataFrame(feed, schemas.FEED_ACTIONS)
+    messages = spark.createDataFrame(messages, schemas.MESSAGE_ACTIONS)
+    feed.write.parquet(f"{tmp_path}/feed_actions.parquet")
+    messages.write.parquet(f"{tmp_path}/message_actions.parquet")
+    made, plain = [], slices.daily_slices
+    monkeypatch.setattr(slices, "daily_slices", lambda *args, **more: made.append(1) or plain(*args, **more))
+    history = daily_load.slice_load_history(spark, str(tmp_path), output_dir=f"{tmp_path}/history").collect()
+    assert len(made) == 1
+    for late in (2, 4, 9):
+        known = [log.where(F.col("inserted_at") <= F.lit(at(late))) for log in (feed, messages)]
+        run = at(late + 1).date()
+        assert sorted(tuple(r)[1:] for r in history if r.run_date == run) == sorted(map(tuple, plain(*known).collect()))
+    assert len({r.run_date for r in history}) == 7
