@@ -12,14 +12,18 @@ from feedlens.sources import sinks, tables
 #: Columns that tell one event from another: all but the time of delivery.
 EVENT_COLUMNS = [name for name in schemas.FEED_ACTIONS.fieldNames() if name != "inserted_at"]
 
+#: Log rows that one task folds together.  Nearly all are events of their own, so a task remembers about as many.
+TASK_ROWS = 500_000
+
 
 def distinct_events(feed: DataFrame) -> DataFrame:
     """One row per event with its first and last delivery and their number.
 
     Rows that agree in every column but ``inserted_at`` are deliveries of one event;
-    NULL agrees with NULL.
+    NULL agrees with NULL.  The number of tasks follows the rows of the log, so that the memory of a task does not.
     """
-    return feed.groupBy(*EVENT_COLUMNS).agg(
+    tasks = feed.count() // TASK_ROWS + 1
+    return feed.repartition(tasks, *EVENT_COLUMNS).groupBy(*EVENT_COLUMNS).agg(
         F.min("inserted_at").alias("first_inserted_at"), F.max("inserted_at").alias("last_inserted_at"),
         F.count("*").alias("deliveries"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import damped_trend, experiments, forecast as fc
 from feedlens.plans import daily_load, experiment_jobs
-from feedlens.sources import events
+from feedlens.sources import events, tables
 from oracle import assert_same
 
 KEYS = ["os", "source"]
@@ -91,3 +91,11 @@ def test_stored_events_and_late_rows_match_sql(spark, data_root, folder, tmp_pat
     for _ in range(2):
         assert_same(daily_load.late_rows_slice_reload(spark, data_dir, output_dir=f"{tmp_path}/slices"), data_dir,
                     daily_load.LATE_ROWS_SLICE_RELOAD_SQL)
+
+
+def test_more_tasks_fold_deliveries_of_a_longer_log(spark, sf001, monkeypatch):
+    feed = tables.scan_feed(spark, sf001).limit(1000).persist()
+    monkeypatch.setattr(events, "TASK_ROWS", 100)
+    assert events.distinct_events(feed).rdd.getNumPartitions() == 11
+    assert events.distinct_events(feed.limit(250)).rdd.getNumPartitions() == 3
+    feed.unpersist()
