@@ -101,3 +101,22 @@ def test_empty_table_and_texts_without_tokens(spark):
     assert alignment_report(frame(spark).limit(0)).count() == aligned_tokens(frame(spark).limit(0)).count() == 0
     rows = alignment_report(frame(spark).where("doc_id < 2")).collect()
     assert sorted(map(tuple, rows)) == [(0, *[0] * 6, ""), (1, *[0] * 6, "")]
+
+
+def test_tasks_follow_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "TASK_BLOCKS", 1)
+    docs = spark.createDataFrame([(k, f"text number {k}") for k in range(70)], "doc_id long, text string")
+    report = alignment_report(docs.repartition(7))
+    assert report.rdd.getNumPartitions() == 8
+    assert report.count() == 70
+
+
+def test_a_changed_part_spoils_no_other():
+    parts = ["plain", "a▁b", "words", "end ", "more", "x▁", "漢字", "last"]
+    joined, single = (token_alignment.PartAligner(byte_model(), piece_model()) for _ in range(2))
+    places = joined.places(parts)
+    for part in parts:
+        single.places([part])
+    assert joined.counts.tolist() == single.counts.tolist()
+    assert joined.groups == single.groups and joined.pairs_of(places)[0].tolist() == single.pairs_of(places)[0].tolist()
+    assert [part for part, found in zip(parts, joined.counts[:, 0]) if not found] == ["a▁b", "x▁"]
